@@ -1,6 +1,8 @@
 """Column expressions shared by the jobs."""
 
 from windlytics.functions.scalars import (
+    DECIMAL_TEXT,
+    INTEGER_TEXT,
     clean_int,
     clean_wind,
     decimal_or_null,

@@ -14,6 +14,8 @@ from windlytics.functions import clean_wind
 from windlytics.operators import archive, daily, stations
 from windlytics.operators.dimensions import bounded_broadcast
 from windlytics.operators.scoring import wind_moments, with_stoke
+from windlytics.session import new_work_path
+from windlytics.sinks.documents import merge_daily_documents, read_documents
 from windlytics.sources.tables import HOURLY_LINES, STATION_LINES, read_table
 
 EIGHT_DIGITS = r"^[0-9]{8}$"
@@ -195,3 +197,27 @@ def approx_wind_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
               F.percentile_approx("wind", [0.5, 0.9, 0.99], 10000).alias("p")))
     return g.select("lon", "lat", "n", F.col("p")[0].cast("int").alias("p50"),
                     F.col("p")[1].cast("int").alias("p90"), F.col("p")[2].cast("int").alias("p99"))
+
+
+# Objects of months up to this one form the initial load of the document store.
+INITIAL_LOAD_LAST_MONTH = "201606"
+
+
+def archive_daily_upsert(spark: SparkSession, tables_dir: str,
+                         initial_last_month: str = INITIAL_LOAD_LAST_MONTH) -> DataFrame:
+    """Keep the daily document store current as archive objects arrive.
+
+    The store is loaded from the objects of months up to ``initial_last_month``, then the
+    later objects are merged in as a second batch: days they touch (late corrections
+    included) gain their readings, other days stay as they were. The second batch is then
+    applied once more, which changes nothing. Returns the final store.
+    """
+    store = new_work_path(spark, "archive_daily_store")
+    lines = _hourly(spark, tables_dir)
+    catalog = _catalog(spark, tables_dir)
+    month = F.substring("file_name", 1, 6)
+    batches = [lines.filter(month <= initial_last_month), lines.filter(month > initial_last_month)]
+    for batch_id, batch in [(0, batches[0]), (1, batches[1]), (1, batches[1])]:
+        located = archive.attach_coordinates(archive.hourly_readings(batch), catalog)
+        merge_daily_documents(daily.keep_dated(located), store, batch_id)
+    return read_documents(spark, store)

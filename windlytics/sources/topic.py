@@ -26,16 +26,19 @@ def read_topic(spark: SparkSession, path: str | None = None, kafka_options: dict
     return spark.read.schema(WIND_MESSAGES_DDL).parquet(path)
 
 
-def stream_topic(spark: SparkSession, path: str | None = None, kafka_options: dict | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_topic(spark: SparkSession, folder: str | None = None, kafka_options: dict | None = None,
+                 file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a streaming DataFrame with a fixed schema.
 
     ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe`` ...) selects the broker;
-    otherwise ``path`` is a Parquet file or folder of the landed form.
+    otherwise ``folder`` holds Parquet files of the landed form, optionally only those whose
+    name matches ``file_glob``. New files in the folder are picked up as they arrive.
     """
     if kafka_options:
         return _from_kafka(spark.readStream.format("kafka").options(**kafka_options).load())
     reader = spark.readStream.schema(WIND_MESSAGES_DDL)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
