@@ -219,5 +219,5 @@ def archive_daily_upsert(spark: SparkSession, tables_dir: str,
     batches = [lines.filter(month <= initial_last_month), lines.filter(month > initial_last_month)]
     for batch_id, batch in [(0, batches[0]), (1, batches[1]), (1, batches[1])]:
         located = archive.attach_coordinates(archive.hourly_readings(batch), catalog)
-        merge_daily_documents(daily.keep_dated(located), store, batch_id)
+        merge_daily_documents(daily.keep_dated(located), store, batch_id, granularity="month")
     return read_documents(spark, store)

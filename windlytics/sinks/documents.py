@@ -1,61 +1,81 @@
-"""The daily document store: Parquet partitioned by ``date``, merged by (location, date).
+"""The daily document store, merged by (location, date) one batch at a time.
 
-Writes use dynamic partition overwrite, so a run replaces exactly the days it covers and a
-rerun never duplicates. :func:`merge_daily_documents` folds a batch of new readings into the
-store: only the days in the batch are read and rewritten, a day's documents gain the new
-readings, and each document records the last batch merged into it, which makes re-applying a
-batch a no-op even after a failure half-way through a write.
+Documents are stored as Parquet partitioned by a period of their date: the day for a store
+fed by the live stream, or the month for a store fed by monthly archive uploads, so that a
+batch rewrites the few partitions it touches and nothing else. Writes use dynamic partition
+overwrite: a run replaces exactly the partitions it covers and a rerun never duplicates.
+
+:func:`merge_daily_documents` folds a batch of new readings into the store: only the touched
+partitions are read and rewritten, a touched document gains the new readings, and every
+document records the last batch merged into it, which makes re-applying a batch a no-op even
+after a failure half-way through a write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlytics.operators.daily import DAILY_KEY, daily_series_columns, documents_to_readings
 from windlytics.sinks.paths import exists
 
-STORE_DDL = ("lon double, lat double, maxWS int, times array<string>, winds array<int>, "
-             "last_batch bigint, date string")
+STORE_DDL = ("lon double, lat double, date string, maxWS int, times array<string>, winds array<int>, "
+             "last_batch bigint, period string")
+STORE_COLUMNS = ["lon", "lat", "date", "maxWS", "times", "winds", "last_batch", "period"]
+PERIOD_LENGTH = {"day": 8, "month": 6}
+
+
+def _period(granularity: str) -> Column:
+    return F.substring("date", 1, PERIOD_LENGTH[granularity])
 
 
-def _dynamic_overwrite(df: DataFrame, path: str) -> None:
-    # Cluster by day first so each day is written by one task: one file per day and batch.
-    (df.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+def _dynamic_overwrite(df: DataFrame, path: str, column: str) -> None:
+    # Cluster by partition first so each partition is written by one task.
+    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
 
 
 def write_daily_documents(docs: DataFrame, path: str) -> None:
-    """Write documents ``location, date, maxWS, times, winds``, replacing whole days."""
-    _dynamic_overwrite(docs.select("location", "maxWS", "times", "winds", "date"), path)
+    """Write documents ``location, date, maxWS, times, winds`` partitioned by ``date``,
+    replacing whole days."""
+    _dynamic_overwrite(docs.select("location", "maxWS", "times", "winds", "date"), path, "date")
+
+
+def read_daily_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents written by :func:`write_daily_documents`."""
+    ddl = "location array<double>, maxWS int, times array<string>, winds array<int>, date string"
+    return spark.read.schema(ddl).parquet(path).select("location", "date", "maxWS", "times", "winds")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store's raw rows (``lon, lat, date, maxWS, times, winds, last_batch``)."""
+    """The merged store's raw rows (see :data:`STORE_COLUMNS`)."""
     if not exists(spark, path):
         return spark.createDataFrame([], STORE_DDL)
     return spark.read.schema(STORE_DDL).parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The stored documents ``location, date, maxWS, times, winds``."""
+    """The merged store's documents ``location, date, maxWS, times, winds``."""
     s = read_store(spark, path)
     return s.select(F.array("lon", "lat").alias("location"), "date", "maxWS", "times", "winds")
 
 
-def merge_daily_documents(readings: DataFrame, path: str, batch_id: int, precombine: bool = False) -> None:
+def merge_daily_documents(readings: DataFrame, path: str, batch_id: int, granularity: str = "day",
+                          precombine: bool = False) -> None:
     """Fold ``readings`` (``lon, lat, date, time, wind``) into the store at ``path``.
 
-    Days not in the batch are neither read nor written. Documents already carrying
+    ``granularity`` (``day`` or ``month``) is the store's partition period. Partitions the
+    batch does not touch are neither read nor written. Documents already carrying
     ``batch_id`` or a later batch are left as they are, so applying a batch twice changes
     nothing.
     """
     spark = readings.sparkSession
     new = readings.select("lon", "lat", "date", "time", F.col("wind").cast("int").alias("wind"))
-    days = new.select("date").distinct()
-    existing = read_store(spark, path).join(F.broadcast(days), "date", "left_semi")
+    new = new.withColumn("period", _period(granularity))
+    periods = new.select("period").distinct()
+    existing = read_store(spark, path).join(F.broadcast(periods), "period", "left_semi")
     applied = existing.filter(F.col("last_batch") >= F.lit(batch_id)).select(*DAILY_KEY)
-    fresh = new.join(applied, DAILY_KEY, "left_anti")
+    fresh = new.join(applied, DAILY_KEY, "left_anti").drop("period")
     touched = fresh.select(*DAILY_KEY).distinct()
     untouched = existing.join(touched, DAILY_KEY, "left_anti")
     reopened = documents_to_readings(
@@ -63,8 +83,9 @@ def merge_daily_documents(readings: DataFrame, path: str, batch_id: int, precomb
         .select(F.array("lon", "lat").alias("location"), "date", "times", "winds"))
     merged = (daily_series_columns(reopened.unionByName(fresh), precombine)
               .withColumn("maxWS", F.col("maxWS").cast("int"))
-              .withColumn("last_batch", F.lit(batch_id).cast("bigint")))
-    result = untouched.select(*merged.columns).unionByName(merged)
-    # Cut the lineage before overwriting the days the result was read from.
-    frozen = result.checkpoint(eager=True)
-    _dynamic_overwrite(frozen.select("lon", "lat", "maxWS", "times", "winds", "last_batch", "date"), path)
+              .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+              .withColumn("period", _period(granularity)))
+    result = untouched.select(*STORE_COLUMNS).unionByName(merged.select(*STORE_COLUMNS))
+    # Cut the lineage before overwriting the partitions the result was read from.
+    frozen = result.repartition("period").checkpoint(eager=True)
+    _dynamic_overwrite(frozen, path, "period")

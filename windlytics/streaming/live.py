@@ -105,7 +105,7 @@ def start_daily_upkeep(topic: DataFrame, store_path: str, checkpoint_dir: str,
     obs = messages.parse_messages(topic).select("lon", "lat", "date", "time", "wind")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_daily_documents(batch, store_path, batch_id, precombine=True)
+        merge_daily_documents(batch, store_path, batch_id, granularity="day", precombine=True)
 
     return _writer(obs, f"{checkpoint_dir}/daily", trigger).foreachBatch(each_batch).start()
 
