@@ -10,7 +10,7 @@ from windlytics.functions import clean_wind, decimal_or_null, instant_from_text,
 
 def test_clean_wind_accepts_sign_padding_and_zeros(spark):
     cases = [(" 5 ", 5), ("+5", 5), ("-3", -3), ("007", 7), ("5.0", None), ("1e1", None), ("M", None),
-             ("", None), ("3000000000", None), (None, None), ("12", 12)]
+             ("", None), ("3000000000", None), (None, None), ("12", 12), ("\t12\r", 12)]
     df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
     got = [r[0] for r in df.select(clean_wind("s")).collect()]
     assert got == [e for _, e in cases]

@@ -26,7 +26,8 @@ def trim_white(c: Column | str) -> Column:
 
 def strip_trailing_cr(c: Column | str) -> Column:
     """Drop one carriage return at the very end of a line, as left by CRLF files."""
-    return F.regexp_replace(_col(c), "\\r\\z", "")
+    c = _col(c)
+    return F.when(c.endswith("\r"), F.substring(c, 1, F.length(c) - 1)).otherwise(c)
 
 
 def clean_int(c: Column | str, default: int | None = None) -> Column:
@@ -37,7 +38,8 @@ def clean_int(c: Column | str, default: int | None = None) -> Column:
     values beyond int range.
     """
     c = _col(c)
-    value = F.when(c.rlike(INTEGER_TEXT), trim_white(c).try_cast("int"))
+    # The cast itself ignores surrounding white space; the pattern admits only sign and digits.
+    value = F.when(c.rlike(INTEGER_TEXT), c.try_cast("int"))
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
@@ -53,7 +55,7 @@ def decimal_or_null(c: Column | str) -> Column:
     give null.
     """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), trim_white(c).try_cast("double"))
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
 def instant_from_text(date: Column | str, time: Column | str) -> Column:

@@ -1,25 +1,23 @@
 """Small dimension tables used on the build side of joins.
 
-A dimension (archive layouts, the station catalog, per-location statistics) is materialised
-once in the shared checkpoint folder, counted, and broadcast only when the count is within a
-bound; above the bound the join falls back to a shuffle join. The fact side is then never
-shuffled for a dimension that fits in memory, and a dimension that grows with the data cannot
-break the executors.
+A dimension (archive layouts, the station catalog, per-location statistics) is computed once
+and kept (memory, spilling to disk; a lost block is recomputed from its lineage), counted, and
+broadcast only when the count is within a bound; above the bound the join falls back to a
+shuffle join. The fact side is then never shuffled for a dimension that fits in memory, and a
+dimension that grows with the data cannot break the executors.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windlytics.session import shared_dir
-
 # Upper bound on rows broadcast for a dimension; each row is a few short columns.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialised once, marked for broadcast when it has at most ``max_rows`` rows."""
-    shared_dir(df.sparkSession)
-    frozen = df.checkpoint(eager=True)
-    return F.broadcast(frozen) if frozen.count() <= max_rows else frozen
+    """``df`` computed once, marked for broadcast when it has at most ``max_rows`` rows."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
