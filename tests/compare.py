@@ -47,3 +47,19 @@ def assert_same(spark_df, con, sql: str, digits: int = 6):
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     for a, b in zip(got, expected):
         assert a == b, f"{a} != {b}"
+
+
+def assert_same_in_duck(spark_df, con, sql: str, folder: str, digits: int = 6):
+    """Compare large results inside DuckDB: multiset difference both ways, doubles rounded."""
+    path = f"{folder}/spark_result"
+    spark_df.write.mode("overwrite").parquet(path)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW got AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE OR REPLACE TEMP VIEW want AS {sql}")
+    cols = con.execute("DESCRIBE got").fetchall()
+    exprs = ", ".join(f'round("{c[0]}", {digits}) AS "{c[0]}"' if c[1] == "DOUBLE" else f'"{c[0]}"' for c in cols)
+    names = ", ".join(f'"{c[0]}"' for c in cols)
+    n_got, n_want = (con.execute(f"SELECT count(*) FROM {v}").fetchone()[0] for v in ("got", "want"))
+    assert n_got == n_want, f"row count {n_got} != {n_want}"
+    extra = con.execute(f"SELECT count(*) FROM (SELECT {exprs} FROM got EXCEPT ALL "
+                        f"SELECT {exprs} FROM (SELECT {names} FROM want))").fetchone()[0]
+    assert extra == 0, f"{extra} rows differ"

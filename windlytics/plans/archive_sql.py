@@ -68,7 +68,8 @@ hourly_heads AS (
   WHERE split_part(h.line, ',', 1) NOT IN ('WBAN', 'wban', 'Wban', ' WBAN', ' wban', 'Wban Number')
 ), readings AS (
   SELECT file_name, line_no, fields[wban_pos] AS wban, fields[date_pos] AS date, fields[time_pos] AS time,
-         CASE WHEN regexp_full_match(fields[wind_pos], '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(fields[wind_pos]) AS INTEGER) END AS wind
+         CASE WHEN regexp_full_match(fields[wind_pos], '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(fields[wind_pos]) AS INTEGER) END AS wind,
+         fields[wind_pos] AS wind_raw
   FROM hourly_body WHERE len(fields) >= greatest(wban_pos, date_pos, time_pos, wind_pos)
 )"""
 
@@ -136,3 +137,164 @@ GROUP BY wban, date""")
 ARCHIVE_DUPLICATE_READINGS_SQL = ("WITH" + READING_CTES + """
 SELECT wban, date, time, count(*) AS n_rows, list(wind ORDER BY wind NULLS FIRST) AS winds
 FROM readings GROUP BY wban, date, time HAVING count(*) >= 2""")
+
+
+ARCHIVE_DAILY_UPSERT_SQL = ARCHIVE_DAILY_SUMMARY_SQL
+
+SNAPSHOT_FILE_LAYOUTS_SQL = "WITH" + STATION_CTES + """
+SELECT l.file_name, substr(l.file_name, 1, 6) AS month,
+       CASE WHEN list_contains(h.names, 'WBAN') THEN 'WBAN' WHEN list_contains(h.names, 'Wban Number') THEN 'Wban Number'
+            WHEN list_contains(h.names, 'wban') THEN 'wban' END AS id_name,
+       l.id_pos, l.lat_pos, l.lon_pos, len(h.names) AS n_fields
+FROM station_layouts l JOIN station_heads h USING (file_name)"""
+
+STATION_SNAPSHOT_REJECTS_SQL = "WITH" + STATION_CTES + """
+SELECT v.file_name, v.line_no, f.line,
+       CASE WHEN NOT v.wide THEN 'too_few_fields' WHEN v.wban = '' THEN 'empty_id' ELSE 'bad_coordinate' END AS reason
+FROM station_values v JOIN station_files f USING (file_name, line_no)
+WHERE NOT v.wide OR v.wban = '' OR v.lat IS NULL OR v.lon IS NULL"""
+
+SNAPSHOT_MONTH_GAPS_SQL = "WITH" + STATION_CTES + """
+SELECT strftime(m, '%Y%m') AS month FROM generate_series(DATE '2007-06-01', DATE '2017-01-01', INTERVAL 1 MONTH) t(m)
+WHERE strftime(m, '%Y%m') NOT IN (SELECT month FROM station_files)"""
+
+STATION_COUNT_SQL = "WITH" + STATION_CTES + """
+SELECT count(DISTINCT wban) AS n_stations FROM station_rows WHERE month BETWEEN '200706' AND '201701'"""
+
+STATIONS_PER_MONTH_SQL = "WITH" + STATION_CTES + """
+SELECT month, count(*) AS n_lines,
+       count(*) FILTER (WHERE wide AND wban <> '' AND lat IS NOT NULL AND lon IS NOT NULL) AS n_accepted,
+       count(DISTINCT wban) FILTER (WHERE wide AND wban <> '' AND lat IS NOT NULL AND lon IS NOT NULL) AS n_stations
+FROM station_values GROUP BY month"""
+
+_MONTH_PAIRS = """
+, range_rows AS (SELECT DISTINCT month, wban FROM station_rows WHERE month BETWEEN '200706' AND '201701')
+, file_months AS (SELECT DISTINCT month FROM station_files WHERE month BETWEEN '200706' AND '201701')
+, pairs AS (SELECT month AS earlier_month, lead(month) OVER (ORDER BY month) AS later_month FROM file_months)"""
+
+RETIRED_STATIONS_SQL = "WITH" + STATION_CTES + _MONTH_PAIRS + """
+SELECT p.earlier_month, p.later_month, r.wban FROM pairs p JOIN range_rows r ON r.month = p.earlier_month
+WHERE p.later_month IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM range_rows x WHERE x.month = p.later_month AND x.wban = r.wban)"""
+
+NEW_STATIONS_SQL = "WITH" + STATION_CTES + _MONTH_PAIRS + """
+SELECT p.earlier_month, p.later_month, r.wban FROM pairs p JOIN range_rows r ON r.month = p.later_month
+WHERE p.later_month IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM range_rows x WHERE x.month = p.earlier_month AND x.wban = r.wban)"""
+
+STATION_RELOCATIONS_SQL = "WITH" + STATION_CTES + """
+, ordered AS (
+  SELECT wban, month, lat, lon, lag(month) OVER w AS from_month, lag(lat) OVER w AS old_lat, lag(lon) OVER w AS old_lon
+  FROM station_last WHERE month BETWEEN '200706' AND '201701' WINDOW w AS (PARTITION BY wban ORDER BY month)
+)
+SELECT wban, from_month, month AS to_month, old_lat, old_lon, lat AS new_lat, lon AS new_lon
+FROM ordered WHERE from_month IS NOT NULL AND (lat <> old_lat OR lon <> old_lon)"""
+
+STATION_CATALOG_HISTORY_SQL = "WITH" + STATION_CTES + """
+, ordered AS (
+  SELECT wban, month, lat, lon,
+         CASE WHEN lag(month) OVER w IS NULL OR lag(lat) OVER w <> lat OR lag(lon) OVER w <> lon THEN 1 ELSE 0 END AS starts
+  FROM station_last WHERE month BETWEEN '200706' AND '201701' WINDOW w AS (PARTITION BY wban ORDER BY month)
+), runs AS (SELECT *, sum(starts) OVER (PARTITION BY wban ORDER BY month) AS run FROM ordered)
+SELECT wban, any_value(lat) AS lat, any_value(lon) AS lon, min(month) AS first_month, max(month) AS last_month,
+       count(*) AS n_months
+FROM runs GROUP BY wban, run"""
+
+CO_LOCATED_STATIONS_SQL = "WITH" + STATION_CTES + """
+SELECT lat, lon, count(*) AS n_stations, list_sort(list(wban)) AS wbans FROM catalog GROUP BY lat, lon HAVING count(*) >= 2"""
+
+ARCHIVE_DROP_HEADERS_SQL = """
+SELECT file_name, line_no, line FROM hourly_lines
+WHERE split_part(line, ',', 1) NOT IN ('WBAN', 'wban', 'Wban', ' WBAN', ' wban', 'Wban Number')"""
+
+ARCHIVE_LINE_REJECTS_SQL = "WITH" + READING_CTES + """
+SELECT file_name, line_no, line FROM hourly_body WHERE len(fields) < greatest(wban_pos, date_pos, time_pos, wind_pos)"""
+
+ARCHIVE_OBJECT_INVENTORY_SQL = "WITH" + READING_CTES + """
+, classified AS (
+  SELECT h.file_name, l.header_sep,
+         split_part(h.line, ',', 1) IN ('WBAN', 'wban', 'Wban', ' WBAN', ' wban', 'Wban Number') AS is_header,
+         len(string_split(regexp_replace(h.line, '\r$', ''), ',')) >= greatest(l.wban_pos, l.date_pos, l.time_pos, l.wind_pos) AS complete,
+         suffix(h.line, chr(13)) AS crlf
+  FROM hourly_lines h JOIN hourly_layouts l USING (file_name)
+)
+SELECT file_name, any_value(header_sep) AS header_sep, count(*) AS n_lines, count(*) FILTER (WHERE is_header) AS n_headers,
+       count(*) FILTER (WHERE NOT is_header AND complete) AS n_readings,
+       count(*) FILTER (WHERE NOT is_header AND NOT complete) AS n_rejects, count(*) FILTER (WHERE crlf) AS n_crlf
+FROM classified GROUP BY file_name"""
+
+ARCHIVE_LATE_ROWS_SQL = "WITH" + READING_CTES + """
+SELECT file_name, line_no, wban, date, substr(file_name, 1, 6) AS file_month FROM readings
+WHERE regexp_full_match(date, '[0-9]{8}') AND substr(date, 1, 6) <> substr(file_name, 1, 6)"""
+
+WIND_TOKEN_PROFILE_SQL = "WITH" + READING_CTES + """
+SELECT wind_raw AS raw, any_value(wind) AS wind, count(*) AS n FROM readings GROUP BY wind_raw"""
+
+DAILY_WIND_SERIES_SQL = ("WITH" + STATION_CTES + "," + READING_CTES + """
+SELECT [c.lon, c.lat] AS location, r.date, list(r.time ORDER BY r.time, r.wind NULLS FIRST) AS times,
+       list(r.wind ORDER BY r.time, r.wind NULLS FIRST) AS winds
+FROM readings r JOIN catalog c USING (wban) GROUP BY c.lon, c.lat, r.date""")
+
+WINDIEST_LOCATION_DAYS_SQL = ("WITH" + STATION_CTES + "," + READING_CTES + """
+, days AS (
+  SELECT c.lon, c.lat, r.date, max(r.wind) AS maxWS FROM readings r JOIN catalog c USING (wban)
+  WHERE length(r.date) > 5 GROUP BY c.lon, c.lat, r.date
+)
+SELECT CAST(row_number() OVER (ORDER BY maxWS DESC, lon, lat, date) AS INTEGER) AS rank, [lon, lat] AS location, date, maxWS
+FROM days WHERE maxWS IS NOT NULL ORDER BY maxWS DESC, lon, lat, date LIMIT 100""")
+
+UNKNOWN_STATION_SUMMARY_SQL = ("WITH" + STATION_CTES + "," + READING_CTES + """
+SELECT wban, count(*) AS n_readings, count(DISTINCT file_name) AS n_objects, count(DISTINCT date) AS n_days,
+       min(date) FILTER (WHERE regexp_full_match(date, '[0-9]{8}')) AS first_date,
+       max(date) FILTER (WHERE regexp_full_match(date, '[0-9]{8}')) AS last_date
+FROM readings WHERE wban NOT IN (SELECT wban FROM catalog) GROUP BY wban""")
+
+STATIONS_WITHOUT_READINGS_SQL = ("WITH" + STATION_CTES + "," + READING_CTES + """
+SELECT wban, lat, lon FROM catalog WHERE wban NOT IN (SELECT wban FROM readings)""")
+
+ARCHIVE_DAILY_SUMMARY_ASOF_SQL = ("WITH" + STATION_CTES + "," + READING_CTES + """
+, in_range AS (SELECT * FROM station_last WHERE month BETWEEN '200706' AND '201701')
+, months AS (SELECT DISTINCT month FROM in_range)
+, dated AS (SELECT *, substr(date, 1, 6) AS reading_month FROM readings WHERE length(date) > 5)
+, as_of AS (
+  SELECT d.reading_month, max(m.month) AS file_month FROM (SELECT DISTINCT reading_month FROM dated) d
+  JOIN months m ON m.month <= d.reading_month GROUP BY d.reading_month
+)
+SELECT [s.lon, s.lat] AS location, r.date, max(r.wind) AS maxWS,
+       list(r.time ORDER BY r.time, r.wind NULLS FIRST) AS times, list(r.wind ORDER BY r.time, r.wind NULLS FIRST) AS winds
+FROM dated r JOIN as_of a USING (reading_month) JOIN in_range s ON s.month = a.file_month AND s.wban = r.wban
+GROUP BY s.lon, s.lat, r.date""")
+
+CATALOG_CTES = r"""
+catalog_entries AS (
+  SELECT file_name, written_at, k AS wban,
+         json_extract_string(content, '$."' || k || '"[0]') AS lat_text,
+         json_extract_string(content, '$."' || k || '"[1]') AS lon_text
+  FROM (SELECT file_name, written_at, content, unnest(json_keys(content)) AS k FROM catalog_files)
+), catalog_rows AS (
+  SELECT file_name, written_at, wban,
+         CASE WHEN regexp_full_match(lat_text, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+              THEN TRY_CAST(trim(lat_text) AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(lon_text, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+              THEN TRY_CAST(trim(lon_text) AS DOUBLE) END AS lon
+  FROM catalog_entries
+), newest AS (
+  SELECT * FROM catalog_rows WHERE file_name = (SELECT arg_max(file_name, written_at) FROM catalog_files)
+)"""
+
+CATALOG_FILE_READ_SQL = "WITH" + CATALOG_CTES + "\nSELECT file_name, written_at, wban, lat, lon FROM catalog_rows"
+
+CATALOG_VS_SNAPSHOTS_DIFF_SQL = "WITH" + STATION_CTES + "," + CATALOG_CTES + """
+SELECT coalesce(f.wban, c.wban) AS wban,
+       CASE WHEN c.wban IS NULL THEN 'only_in_file' WHEN f.wban IS NULL THEN 'only_in_snapshots'
+            WHEN f.lat IS NULL OR f.lon IS NULL THEN 'no_position' ELSE 'moved' END AS status,
+       f.lat AS file_lat, f.lon AS file_lon, c.lat, c.lon
+FROM newest f FULL OUTER JOIN catalog c ON f.wban = c.wban
+WHERE c.wban IS NULL OR f.wban IS NULL OR f.lat IS NULL OR f.lon IS NULL
+   OR abs(f.lat - c.lat) > 0.01 OR abs(f.lon - c.lon) > 0.01"""
+
+ARCHIVE_DAILY_FROM_CATALOG_FILE_SQL = "WITH" + CATALOG_CTES + "," + READING_CTES + """
+SELECT [c.lon, c.lat] AS location, r.date, max(r.wind) AS maxWS,
+       list(r.time ORDER BY r.time, r.wind NULLS FIRST) AS times, list(r.wind ORDER BY r.time, r.wind NULLS FIRST) AS winds
+FROM readings r JOIN (SELECT * FROM newest WHERE lat IS NOT NULL AND lon IS NOT NULL) c USING (wban)
+WHERE length(r.date) > 5 GROUP BY c.lon, c.lat, r.date"""
