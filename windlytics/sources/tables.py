@@ -29,6 +29,33 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Key columns of each landed table: hash-partitioning on them spreads rows evenly.
+TABLE_KEYS = {
+    STATION_LINES: ["file_name", "line_no"],
+    HOURLY_LINES: ["file_name", "line_no"],
+    CATALOG_FILES: ["file_name"],
+    API_RESPONSES: ["response_id"],
+    WIND_MESSAGES: ["partition", "offset"],
+    OBSERVATION_HITS: ["_id"],
+}
+
+
+def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the session can run at once.
+
+    A file with a single large row group is read by one task, which then also does all of the
+    per-row parsing. When the scan has fewer partitions than the default parallelism, the rows
+    are hash-partitioned on their key over that many partitions; a scan that already fills the
+    cluster is returned unchanged, so large inputs are never shuffled for this.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read table ``name`` from ``folder``, rebalanced if the scan is narrower than the cluster."""
+    df = spark.read.parquet(table_path(folder, name))
+    keys = TABLE_KEYS.get(name)
+    return spread_small_scan(df, keys) if keys else df

@@ -82,9 +82,10 @@ def start_scores(topic: DataFrame, scores_log: str, latest_table: str, checkpoin
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        append_version(batch, scores_log, batch_id)
-        upsert_latest(latest_candidates(batch), latest_table, batch_id, ["lon", "lat"],
-                      ["window_start"], LATEST_DDL)
+        if not batch.isEmpty():
+            append_version(batch, scores_log, batch_id)
+            upsert_latest(latest_candidates(batch), latest_table, batch_id, ["lon", "lat"],
+                          ["window_start"], LATEST_DDL)
         batch.unpersist()
 
     return _writer(scores, f"{checkpoint_dir}/scores", trigger, "update").foreachBatch(each_batch).start()
@@ -94,7 +95,10 @@ def start_windowed_log(aggregated: DataFrame, log_path: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Any watermarked windowed aggregate, its updated rows written per micro-batch to a log."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        append_version(batch, log_path, batch_id)
+        batch = batch.persist()
+        if not batch.isEmpty():
+            append_version(batch, log_path, batch_id)
+        batch.unpersist()
 
     return _writer(aggregated, checkpoint, trigger, "update").foreachBatch(each_batch).start()
 
@@ -105,7 +109,10 @@ def start_daily_upkeep(topic: DataFrame, store_path: str, checkpoint_dir: str,
     obs = messages.parse_messages(topic).select("lon", "lat", "date", "time", "wind")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_daily_documents(batch, store_path, batch_id, granularity="day", precombine=True)
+        batch = batch.persist()
+        if not batch.isEmpty():
+            merge_daily_documents(batch, store_path, batch_id, granularity="day", precombine=True)
+        batch.unpersist()
 
     return _writer(obs, f"{checkpoint_dir}/daily", trigger).foreachBatch(each_batch).start()
 
