@@ -47,4 +47,4 @@ def all_source_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   F.col("wind").cast("int").alias("wind"))
     docs = daily.keep_dated(observations.scan_documents(_hits(spark, tables_dir)))
     from_index = docs.select("lon", "lat", "date", "time", F.col("wind").cast("int").alias("wind"))
-    return daily.daily_documents(from_archive.unionByName(from_index))
+    return daily.daily_documents(from_archive.unionByName(from_index), precombine=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from windlytics.operators import archive, stations
 from windlytics.sources.tables import HOURLY_LINES, STATION_LINES, read_table
