@@ -14,6 +14,7 @@ CASES = [
     (messages.wind_stats_by_location, live_sql.WIND_STATS_BY_LOCATION_SQL),
     (messages.min_sample_scores, live_sql.MIN_SAMPLE_SCORES_SQL),
     (messages.wind_squared_deviations, live_sql.WIND_SQUARED_DEVIATIONS_SQL),
+    (messages.live_location_stations, live_sql.LIVE_LOCATION_STATIONS_SQL),
     (responses.api_response_rejects, live_sql.API_RESPONSE_REJECTS_SQL),
     (responses.api_wind_extract, live_sql.API_WIND_EXTRACT_SQL),
     (responses.station_down_report, live_sql.STATION_DOWN_REPORT_SQL),
@@ -31,6 +32,7 @@ STREAM_CASES = [
     (live.sliding_wind_sum_by_location, live_sql.SLIDING_WIND_SUM_SQL),
     (live.sliding_wind_sum_global, live_sql.SLIDING_WIND_SUM_GLOBAL_SQL),
     (live.live_daily_summary, live_sql.LIVE_DAILY_SUMMARY_SQL),
+    (live.latest_station_scores, live_sql.LATEST_STATION_SCORES_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windlytics.functions import decimal_or_null
+from windlytics.operators.dimensions import bounded_broadcast
 
 # Coordinates closer than this (degrees) count as the same position.
 SAME_POSITION_DEGREES = 0.01
@@ -59,3 +60,17 @@ def catalog_json(built: DataFrame) -> DataFrame:
     entries = built.select(entry.alias("e"))
     return entries.agg(F.concat(F.lit("{"), F.concat_ws(", ", F.collect_list("e")), F.lit("}")).alias("catalog"),
                        F.count("*").alias("n_stations"))
+
+
+def stations_by_position(built: DataFrame) -> DataFrame:
+    """Catalog ids per exact position: ``lon, lat, wbans`` (ids in text order)."""
+    return (built.groupBy("lon", "lat")
+            .agg(F.sort_array(F.collect_list("wban")).alias("wbans")))
+
+
+def locate_positions(positions: DataFrame, built: DataFrame) -> DataFrame:
+    """``positions`` (with ``lon, lat``) plus ``wbans``: the catalog ids at exactly that
+    position, empty when there are none. The catalog side is a bounded broadcast."""
+    by_position = bounded_broadcast(stations_by_position(built))
+    joined = positions.join(by_position, ["lon", "lat"], "left")
+    return joined.withColumn("wbans", F.coalesce("wbans", F.array().cast("array<string>")))

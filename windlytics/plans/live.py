@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlytics.operators import messages
+from windlytics.operators import catalog, messages, stations
 from windlytics.operators.scoring import sliding_wind_sum
 from windlytics.session import new_work_path
 from windlytics.sinks.documents import read_documents
 from windlytics.sinks.keyed import read_latest_table, read_latest_versions
-from windlytics.sources.tables import WIND_MESSAGES
+from windlytics.sources.tables import STATION_LINES, WIND_MESSAGES, read_table
 from windlytics.sources.topic import stream_topic
 from windlytics.streaming import live
 
@@ -112,3 +112,12 @@ def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     live.run_until_done(live.start_preview(_topic(spark, tables_dir), f"{work}/checkpoints",
                                            trigger=ONCE, on_batch=keep))
     return spark.read.schema("stream string, batch_id bigint, row string").parquet(f"{work}/printed/*/*")
+
+
+def latest_station_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest-score table keyed back to stations: each location's current score with the
+    catalog ids at exactly that position (messages carry only coordinates)."""
+    latest = latest_score_upsert(spark, tables_dir)
+    built = stations.build_catalog(read_table(spark, tables_dir, STATION_LINES))
+    located = catalog.locate_positions(latest, built)
+    return located.select("lon", "lat", "wbans", "window_start", "window_end", "stoke")

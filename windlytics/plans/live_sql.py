@@ -210,3 +210,19 @@ GRID_CELL_STOKE_SQL = "WITH" + MESSAGE_CTES + f"""
 SELECT window_start, CAST(x AS INTEGER) AS x, CAST(y AS INTEGER) AS y, x / 20.0 AS cell_lon, y / 20.0 AS cell_lat,
        n, mean_wind, sd_wind, {STOKE} AS stoke
 FROM stats"""
+
+LIVE_LOCATION_STATIONS_SQL = "WITH" + STATION_CTES + "," + MESSAGE_CTES + """
+, counts AS (SELECT lon, lat, count(*) AS n_messages FROM valid GROUP BY lon, lat)
+, positions AS (SELECT lon, lat, list_sort(list(wban)) AS wbans FROM catalog GROUP BY lon, lat)
+SELECT c.lon, c.lat, c.n_messages, coalesce(p.wbans, []) AS wbans FROM counts c LEFT JOIN positions p USING (lon, lat)"""
+
+LATEST_STATION_SCORES_SQL = "WITH" + STATION_CTES + "," + MESSAGE_CTES + ", scores AS (" + \
+    _sliding_stoke("valid", "broker_time") + """)
+, latest AS (
+  SELECT lon, lat, max(window_start) AS window_start, arg_max(window_end, window_start) AS window_end,
+         arg_max(stoke, window_start) AS stoke
+  FROM scores WHERE stoke IS NOT NULL GROUP BY lon, lat
+)
+, positions AS (SELECT lon, lat, list_sort(list(wban)) AS wbans FROM catalog GROUP BY lon, lat)
+SELECT l.lon, l.lat, coalesce(p.wbans, []) AS wbans, l.window_start, l.window_end, l.stoke
+FROM latest l LEFT JOIN positions p USING (lon, lat)"""
