@@ -60,3 +60,8 @@ GRID_CASES = [
 @pytest.mark.parametrize("job,sql", GRID_CASES, ids=[c[0].__name__ for c in GRID_CASES])
 def test_grid_jobs_match_reference_sql(spark, small_tables, scratch, job, sql):
     assert_same_in_duck(job(spark, small_tables), duck(small_tables), sql, scratch)
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_jobs_match_reference_sql_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), duck(odd_tables), sql)
