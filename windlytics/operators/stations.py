@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from windlytics.functions import decimal_or_null, strip_trailing_cr, trim_white
 from windlytics.operators.archive import first_position
-from windlytics.operators.dimensions import bounded_broadcast
 
 # Snapshot file names and the month they hold.
 SNAPSHOT_FILE = r"^([0-9]{6})station\.txt$"
@@ -69,7 +68,9 @@ def classify_snapshot_lines(station_lines: DataFrame) -> DataFrame:
     ``too_few_fields``, ``empty_id``, ``bad_coordinate``.
     """
     lines = snapshot_lines(station_lines)
-    layouts = bounded_broadcast(snapshot_layouts(station_lines).drop("month"))
+    # File names are YYYYMMstation.txt, so there is at most one layout per calendar month:
+    # a bounded table that is broadcast without counting it first.
+    layouts = F.broadcast(snapshot_layouts(station_lines).drop("month"))
     data = lines.filter(F.col("line_no") > 1).join(layouts, "file_name", "left")
     missing = F.concat(F.lit("station file without a header line: "), F.col("file_name"))
     fields = F.split(strip_trailing_cr(F.col("line")), r"\|")
