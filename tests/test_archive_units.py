@@ -12,6 +12,8 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, "file_name string, line_no int, line string")
 
 
+# Made-up snapshot files for the test, with deliberately broken lines (bad coordinate,
+# empty id, empty line) and a repeated id.
 SNAPSHOTS = {
     "200706station.txt": ["WBAN|Name|Latitude|Longitude|TimeZone", "00102|ALPHA|34.0|-93.0|-6",
                           "00108|BRAVO|61.85|-165.567|-9"],
@@ -21,6 +23,8 @@ SNAPSHOTS = {
     "201702station.txt": ["WBAN|Name|Latitude|Longitude|TimeZone", "00102|ALPHA|1.0|1.0|-6"],
 }
 
+# Made-up hourly archive objects for the test: a repeated header, bad winds, an unknown
+# station, a short date and a line cut short.
 HOURLY = {
     "a_hourly.txt": ["WBAN,Date,Time,StationType,WindSpeed,WindDirection", "00102,20170101,0253,11, 12,190",
                      "00102,20170101,0053,11,7,180", "00102,20170101,0153,11,M,180",

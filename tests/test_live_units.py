@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from windlytics.operators import daily, grid, messages, observations, responses, scoring
 
+# Made-up topic messages for the test, including deliberately malformed ones.
 MESSAGES = ["-93.06583,34.09972,10,20170201,120000", "-93.06583,34.09972,20,20170201,120200",
             "-93.06583,34.09972,30,20170201,120500", "-93.06583,34.09972,NA,20170201,120600",
             "-165.567,61.85,5,20170201,120100", "-165.567,61.85,5,20170201,120300", "not,a,message",
@@ -51,6 +52,7 @@ def test_sliding_stoke_by_event_time(spark):
     assert len(got) == 5
 
 
+# Made-up weather-service bodies for the test, including an error page and truncated JSON.
 RESPONSES = [
     ('{"currentobservation": {"Winds": "12"}}', 12, None), ('{"currentobservation": {"Winds": 12.7}}', 12, None),
     ('{"currentobservation": {"Winds": "12.7"}}', 0, None), ('{"currentobservation": {"Winds": "NA"}}', 0, None),
@@ -97,6 +99,7 @@ def test_response_rejects_match_python_json(spark, medium_tables):
     assert got == expected
 
 
+# Made-up index hits for the test: a repeated export, broken locations, a short date.
 HITS = [
     ("a", {"location": ["-165.567", "61.85"], "date": "20170201", "time": "120300", "wind": 9}),
     ("b", {"location": ["-165.567", "61.85"], "date": "20170201", "time": "120100", "wind": None}),

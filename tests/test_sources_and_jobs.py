@@ -17,6 +17,7 @@ from tests.compare import normalise, spark_rows
 
 
 def test_text_scan_numbers_lines_across_splits(spark, scratch):
+    # Made-up archive objects for the test, with CRLF ends and an empty line.
     files = {
         "a_hourly.txt": ["WBAN,Date,Time,StationType,WindSpeed,WindDirection"]
         + [f"00102,20170101,{h:02d}53,11,{h},180\r" for h in range(24)] * 40,
@@ -44,6 +45,7 @@ def test_catalog_files_from_storage(spark, scratch):
     folder = os.path.join(scratch, "catalogs")
     os.makedirs(folder)
     with open(os.path.join(folder, "all_stations_20170101.json"), "w") as fh:
+        # A made-up catalog file for the test, with an extra and a missing coordinate.
         json.dump({"00102": [34.09972, -93.06583], "00108": [61.85, -165.567, 3.0], "00109": [None, None]}, fh)
     from windlytics.operators.catalog import read_catalog_entries
     rows = {r.wban: (r.lat, r.lon) for r in read_catalog_entries(scan_small_text_files(spark, folder)).collect()}

@@ -59,6 +59,7 @@ def test_upsert_store_equals_one_pass_summary(spark, small_tables):
 
 
 def test_merge_is_idempotent_and_leaves_other_days(spark, scratch):
+    # Made-up readings for the test: a second batch brings a late reading with no wind.
     rows = [(1.0, 2.0, "20170101", "0100", 5), (1.0, 2.0, "20170102", "0100", 6)]
     first = spark.createDataFrame(rows, "lon double, lat double, date string, time string, wind int")
     late = spark.createDataFrame([(1.0, 2.0, "20170101", "0000", None)], first.schema)

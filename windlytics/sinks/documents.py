@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlytics.operators.daily import DAILY_KEY, daily_series_columns, documents_to_readings
+from windlytics.session import shared_dir
 from windlytics.sinks.paths import exists
 
 STORE_DDL = ("lon double, lat double, date string, maxWS int, times array<string>, winds array<int>, "
@@ -70,6 +71,7 @@ def merge_daily_documents(readings: DataFrame, path: str, batch_id: int, granula
     nothing.
     """
     spark = readings.sparkSession
+    shared_dir(spark)
     new = readings.select("lon", "lat", "date", "time", F.col("wind").cast("int").alias("wind"))
     new = new.withColumn("period", _period(granularity))
     periods = new.select("period").distinct()
