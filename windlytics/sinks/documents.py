@@ -74,6 +74,10 @@ def merge_daily_documents(readings: DataFrame, path: str, batch_id: int, granula
     shared_dir(spark)
     new = readings.select("lon", "lat", "date", "time", F.col("wind").cast("int").alias("wind"))
     new = new.withColumn("period", _period(granularity))
+    if not exists(spark, path):
+        # First batch: nothing stored yet, so the documents are written as they are.
+        _dynamic_overwrite(_documents(new.drop("period"), batch_id, granularity, precombine), path, "period")
+        return
     periods = new.select("period").distinct()
     existing = read_store(spark, path).join(F.broadcast(periods), "period", "left_semi")
     applied = existing.filter(F.col("last_batch") >= F.lit(batch_id)).select(*DAILY_KEY)
@@ -83,11 +87,16 @@ def merge_daily_documents(readings: DataFrame, path: str, batch_id: int, granula
     reopened = documents_to_readings(
         existing.join(touched, DAILY_KEY, "left_semi")
         .select(F.array("lon", "lat").alias("location"), "date", "times", "winds"))
-    merged = (daily_series_columns(reopened.unionByName(fresh), precombine)
-              .withColumn("maxWS", F.col("maxWS").cast("int"))
-              .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-              .withColumn("period", _period(granularity)))
-    result = untouched.select(*STORE_COLUMNS).unionByName(merged.select(*STORE_COLUMNS))
+    merged = _documents(reopened.unionByName(fresh), batch_id, granularity, precombine)
+    result = untouched.select(*STORE_COLUMNS).unionByName(merged)
     # Cut the lineage before overwriting the partitions the result was read from.
-    frozen = result.repartition("period").checkpoint(eager=True)
+    frozen = result.checkpoint(eager=True)
     _dynamic_overwrite(frozen, path, "period")
+
+
+def _documents(readings: DataFrame, batch_id: int, granularity: str, precombine: bool) -> DataFrame:
+    return (daily_series_columns(readings, precombine)
+            .withColumn("maxWS", F.col("maxWS").cast("int"))
+            .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+            .withColumn("period", _period(granularity))
+            .select(*STORE_COLUMNS))
