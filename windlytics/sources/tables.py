@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windlytics.sinks.paths import total_bytes
+
 STATION_LINES = "station_lines"
 CATALOG_FILES = "catalog_files"
 HOURLY_LINES = "hourly_lines"
@@ -40,22 +42,29 @@ TABLE_KEYS = {
 }
 
 
-def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the session can run at once.
+# Stored bytes per partition when a narrow scan is spread out (compressed Parquet).
+BYTES_PER_PARTITION = 256 << 10
+
+
+def spread_small_scan(df: DataFrame, keys: list[str], stored_bytes: int) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than its size deserves.
 
     A file with a single large row group is read by one task, which then also does all of the
-    per-row parsing. When the scan has fewer partitions than the default parallelism, the rows
-    are hash-partitioned on their key over that many partitions; a scan that already fills the
-    cluster is returned unchanged, so large inputs are never shuffled for this.
+    per-row parsing. The target is one partition per ``BYTES_PER_PARTITION`` stored bytes,
+    capped at the default parallelism; when the scan has fewer partitions than that, rows are
+    hash-partitioned on their key. Large inputs already have enough partitions and tiny ones
+    need no more than one, so neither is shuffled for this.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    target = min(parallelism, max(1, -(-stored_bytes // BYTES_PER_PARTITION)))
+    if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(parallelism, *keys)
+    return df.repartition(target, *keys)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``, rebalanced if the scan is narrower than the cluster."""
-    df = spark.read.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    df = spark.read.parquet(path)
     keys = TABLE_KEYS.get(name)
-    return spread_small_scan(df, keys) if keys else df
+    return spread_small_scan(df, keys, total_bytes(spark, path)) if keys else df
