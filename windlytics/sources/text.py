@@ -3,6 +3,8 @@
 ``spark.read.text`` gives no line numbers. :func:`scan_text_lines` restores them without
 moving whole files: every scan split counts its lines, a running sum over the splits of each
 file gives each split's first line number, and each row adds its position inside the split.
+This costs a second scan of the text (for the per-split counts) but never a shuffle of the
+lines themselves.
 The result has the same shape as the landed line tables, ``(file_name, line_no, line)``, so
 every operator works on either.
 """
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from windlytics.operators.dimensions import bounded_broadcast
+
 
 def scan_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """All lines of all text objects under ``path`` (any Hadoop URI), numbered from 1.
@@ -31,7 +35,8 @@ def scan_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> Dat
     offsets = splits.select(
         "file_name", "block_start", "first_row_id",
         (F.sum("n_lines").over(file_order) - F.col("n_lines")).alias("lines_before"))
-    numbered = raw.join(F.broadcast(offsets), ["file_name", "block_start"])
+    # One row per scan split: it grows with the data, so it is broadcast only within the bound.
+    numbered = raw.join(bounded_broadcast(offsets), ["file_name", "block_start"])
     return numbered.select(
         "file_name",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).cast("int").alias("line_no"),
