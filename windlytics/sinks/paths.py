@@ -30,3 +30,15 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     if not fs.exists(p):
         return 0
     return int(fs.getContentSummary(p).getLength())
+
+
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number of files and bytes under ``path``, which may be a glob."""
+    p, fs = _fs(spark, path)
+    statuses = fs.globStatus(p) or []
+    files = size = 0
+    for status in statuses:
+        summary = fs.getContentSummary(status.getPath())
+        files += int(summary.getFileCount())
+        size += int(summary.getLength())
+    return files, size

@@ -14,7 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windlytics.operators.dimensions import bounded_broadcast
+from windlytics.operators.dimensions import MAX_BROADCAST_ROWS
+from windlytics.sinks.paths import files_and_bytes
+
+
+_SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _bytes_setting(spark: SparkSession, key: str, default: str) -> int:
+    text = str(spark.conf.get(key, default)).strip().lower()
+    digits = text.rstrip("abcdefghijklmnopqrstuvwxyz")
+    return int(digits) * _SIZE_UNITS[text[len(digits):]]
+
+
+def split_bound(spark: SparkSession, path: str) -> int:
+    """An upper bound on the number of scan splits of the text files under ``path``."""
+    files, size = files_and_bytes(spark, path)
+    smallest = min(_bytes_setting(spark, "spark.sql.files.maxPartitionBytes", "128mb"),
+                   _bytes_setting(spark, "spark.sql.files.openCostInBytes", "4mb"))
+    return files + size // max(1, smallest) + 1
 
 
 def scan_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
@@ -35,8 +53,11 @@ def scan_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> Dat
     offsets = splits.select(
         "file_name", "block_start", "first_row_id",
         (F.sum("n_lines").over(file_order) - F.col("n_lines")).alias("lines_before"))
-    # One row per scan split: it grows with the data, so it is broadcast only within the bound.
-    numbered = raw.join(bounded_broadcast(offsets), ["file_name", "block_start"])
+    # One row per scan split. The split count is bounded before reading anything: at most one
+    # per file plus one per smallest split size of stored bytes. Within the broadcast bound the
+    # offsets are broadcast inside this same plan (so they always match its own splits).
+    numbered = raw.join(F.broadcast(offsets) if split_bound(spark, path) <= MAX_BROADCAST_ROWS else offsets,
+                        ["file_name", "block_start"])
     return numbered.select(
         "file_name",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).cast("int").alias("line_no"),
