@@ -140,11 +140,17 @@ def archive_daily_summary_asof(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def archive_duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station-times reported more than once, with all their winds in ascending order."""
+    """Station-times reported more than once, with all their winds in ascending order.
+
+    Identical readings are counted on the map side first, so a station-time repeated many
+    times ships one counted row per distinct wind; the full list is built only in the result.
+    """
     r = archive.hourly_readings(_hourly(spark, tables_dir))
-    g = (r.groupBy("wban", "date", "time")
-         .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_list(F.struct("wind"))).alias("w")))
-    return g.filter(F.col("n_rows") >= 2).select("wban", "date", "time", "n_rows", F.col("w.wind").alias("winds"))
+    counted = r.groupBy("wban", "date", "time", "wind").agg(F.count("*").alias("c"))
+    g = (counted.groupBy("wban", "date", "time")
+         .agg(F.sum("c").alias("n_rows"), F.sort_array(F.collect_list(F.struct("wind", "c"))).alias("w")))
+    winds = F.flatten(F.transform("w", lambda x: F.array_repeat(x["wind"], x["c"].cast("int"))))
+    return g.filter(F.col("n_rows") >= 2).select("wban", "date", "time", "n_rows", winds.alias("winds"))
 
 
 def archive_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
