@@ -109,3 +109,13 @@ def test_results_do_not_depend_on_partitioning(spark):
         return sorted(map(tuple, daily.daily_documents(located).collect()), key=repr)
 
     assert docs(lines) == docs(lines.repartition(5, F.rand(7)))
+
+
+def test_object_without_header_line_fails(spark):
+    # Made-up lines for the test: object b.txt has lost its first line.
+    lines = spark.createDataFrame(
+        [("a.txt", 1, "WBAN,Date,Time,StationType,WindSpeed,WindDirection"), ("a.txt", 2, "00102,20170101,0253,11,12,190"),
+         ("b.txt", 2, "00102,20170101,0353,11,12,190")], "file_name string, line_no int, line string")
+    cat = spark.createDataFrame([("00102", 1.0, 2.0)], "wban string, lat double, lon double")
+    with pytest.raises(PySparkException, match="without a header line"):
+        daily.daily_documents(daily.keep_dated(archive.attach_coordinates(archive.hourly_readings(lines), cat))).collect()

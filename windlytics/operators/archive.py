@@ -48,10 +48,15 @@ def archive_layouts(lines: DataFrame) -> DataFrame:
     """One row per object: the separator of its header and the 1-based column positions.
 
     The header (line 1) splits on ``", "`` if that gives more than five fields, else on
-    ``","`` if that does; names are trimmed. The job fails on a header that splits neither
-    way or lacks an id, date, time or wind column.
+    ``","`` if that does; names are trimmed. The job fails on an object without a line 1 and
+    on a header that splits neither way or lacks an id, date, time or wind column. Every
+    object named in ``lines`` gets a row, so the check does not depend on how later joins are
+    planned.
     """
-    head = lines.filter(F.col("line_no") == 1).select("file_name", "line")
+    objects = lines.select("file_name").distinct()
+    headers = lines.filter(F.col("line_no") == 1).select("file_name", "line")
+    head = objects.join(headers, "file_name", "left").select(
+        "file_name", F.when(F.col("line").isNull(), F.raise_error(F.concat(F.lit("archive object without a header line: "), F.col("file_name")))).otherwise(F.col("line")).alias("line"))
     by_comma_space = F.split("line", ", ")
     by_comma = F.split("line", ",")
     sep = (F.when(F.size(by_comma_space) > 5, F.lit(", "))

@@ -46,9 +46,13 @@ def snapshot_layouts(station_lines: DataFrame) -> DataFrame:
     """One row per snapshot file: month, id alias found, 1-based positions, header width.
 
     The header is line 1 split on ``|`` with names trimmed (a trailing carriage return does
-    not matter). The job fails on a header lacking an id, latitude or longitude column.
+    not matter). The job fails on a file without a line 1 and on a header lacking an id,
+    latitude or longitude column.
     """
-    head = snapshot_lines(station_lines).filter(F.col("line_no") == 1)
+    files = snapshot_lines(station_lines).select("file_name", "month").distinct()
+    headers = snapshot_lines(station_lines).filter(F.col("line_no") == 1).select("file_name", "line")
+    head = files.join(headers, "file_name", "left").select(
+        "file_name", "month", F.when(F.col("line").isNull(), F.raise_error(F.concat(F.lit("station file without a header line: "), F.col("file_name")))).otherwise(F.col("line")).alias("line"))
     names = F.transform(F.split("line", r"\|"), trim_white)
     bound = head.select("file_name", "month", names.alias("names"))
     return bound.select(
