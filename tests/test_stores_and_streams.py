@@ -95,3 +95,18 @@ def test_catalog_json_parses_back_to_the_build(spark, small_tables):
 
 def test_topic_table_reads_in_batch(spark, small_tables):
     assert read_table(spark, small_tables, WIND_MESSAGES).count() > 0
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    from windlytics.sinks.keyed import append_version, compact_versions, read_latest_versions
+    ddl = "k int, v int"
+    path = f"{scratch}/log"
+    batches = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21), (3, 31)]]
+    for i, rows in enumerate(batches):
+        append_version(spark.createDataFrame(rows, ddl), path, i)
+        if i == 1:
+            compact_versions(spark, path, ["k"], ddl, 1)
+    got = sorted(map(tuple, read_latest_versions(spark, path, ["k"], ddl).collect()))
+    assert got == [(1, 11), (2, 21), (3, 31)]
+    as_of = sorted(map(tuple, read_latest_versions(spark, path, ["k"], ddl, through_batch=2).collect()))
+    assert as_of == [(1, 11), (2, 20), (3, 30)]

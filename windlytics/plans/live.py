@@ -81,7 +81,8 @@ def _windowed_sum(spark: SparkSession, tables_dir: str, keys: list[str], length_
     work = new_work_path(spark, "wind_sum")
     obs = messages.parse_messages(_topic(spark, tables_dir)).withWatermark("broker_time", live.ARRIVAL_WATERMARK)
     agg = sliding_wind_sum(obs, "broker_time", keys, length_s, slide_s)
-    live.run_until_done([live.start_windowed_log(agg, f"{work}/log", f"{work}/checkpoints", ONCE)])
+    live.run_until_done([live.start_windowed_log(agg, f"{work}/log", f"{work}/checkpoints",
+                                                 [*keys, "window_start"], ddl, ONCE)])
     return read_latest_versions(spark, f"{work}/log", [*keys, "window_start"], ddl)
 
 

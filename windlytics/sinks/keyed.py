@@ -3,7 +3,8 @@
 Two forms, both idempotent per micro-batch (a replayed batch rewrites its own folder):
 
 * a **versioned log**: each batch's updated rows go to ``batch_id=N``; readers take, per key,
-  the row of the greatest batch. Used for windowed aggregates in update mode.
+  the row of the greatest batch. Used for windowed aggregates in update mode. Periodic
+  compaction folds old batches into a base snapshot so that reads stay cheap.
 * a **latest-value table**: each batch writes a full snapshot ``v=N`` built from the newest
   complete snapshot below ``N`` and the batch's candidates; readers take the newest complete
   snapshot. Used for the current score per location, a table of one row per location.
@@ -22,14 +23,49 @@ def append_version(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_latest_versions(spark: SparkSession, path: str, keys: list[str], ddl: str) -> DataFrame:
-    """Per key, the row written by the greatest batch; empty with ``ddl`` before any batch."""
-    if not exists(spark, path) or not [n for n in child_names(spark, path) if n.startswith("batch_id=")]:
+def _complete_bases(spark: SparkSession, path: str) -> list[int]:
+    base = f"{path}_base"
+    return sorted(int(n[len("through="):]) for n in child_names(spark, base)
+                  if n.startswith("through=") and exists(spark, f"{base}/{n}/_SUCCESS"))
+
+
+def read_latest_versions(spark: SparkSession, path: str, keys: list[str], ddl: str,
+                         through_batch: int | None = None) -> DataFrame:
+    """Per key, the row written by the greatest batch; empty with ``ddl`` before any batch.
+
+    Reading starts from the newest compacted base (see :func:`compact_versions`) and applies
+    only the batches written after it. ``through_batch`` reads the table as of that batch.
+    """
+    bases = [b for b in _complete_bases(spark, path) if through_batch is None or b <= through_batch]
+    has_log = exists(spark, path) and any(n.startswith("batch_id=") for n in child_names(spark, path))
+    parts = []
+    if bases:
+        parts.append(spark.read.schema(f"{ddl}, batch_id bigint").parquet(f"{path}_base/through={bases[-1]}"))
+    if has_log:
+        log = spark.read.schema(f"{ddl}, batch_id bigint").parquet(path)
+        if bases:
+            log = log.filter(F.col("batch_id") > bases[-1])
+        if through_batch is not None:
+            log = log.filter(F.col("batch_id") <= through_batch)
+        parts.append(log)
+    if not parts:
         return spark.createDataFrame([], ddl)
-    log = spark.read.schema(f"{ddl}, batch_id bigint").parquet(path)
-    cols = [c for c in log.columns if c not in keys and c != "batch_id"]
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
     best = F.max_by(F.struct(*cols), "batch_id")
-    return log.groupBy(*keys).agg(best.alias("b")).select(*keys, *[F.col(f"b.{c}").alias(c) for c in cols])
+    return rows.groupBy(*keys).agg(best.alias("b")).select(*keys, *[F.col(f"b.{c}").alias(c) for c in cols])
+
+
+def compact_versions(spark: SparkSession, path: str, keys: list[str], ddl: str, through_batch: int) -> None:
+    """Fold the log's batches up to ``through_batch`` into one base snapshot.
+
+    Later reads start from this base, so their cost stays proportional to the table plus the
+    batches written since. The batch folders stay where they are; they are simply no longer
+    read.
+    """
+    latest = read_latest_versions(spark, path, keys, ddl, through_batch=through_batch)
+    (latest.withColumn("batch_id", F.lit(through_batch).cast("bigint"))
+     .write.mode("overwrite").parquet(f"{path}_base/through={through_batch}"))
 
 
 def _complete_snapshots(spark: SparkSession, path: str) -> list[int]:

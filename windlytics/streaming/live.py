@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from windlytics.operators import messages
 from windlytics.operators.scoring import sliding_stoke
 from windlytics.sinks.documents import merge_daily_documents
-from windlytics.sinks.keyed import append_version, upsert_latest
+from windlytics.sinks.keyed import append_version, compact_versions, upsert_latest
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 # Arrival-time windows: rows are at most this far behind the newest arrival already seen.
@@ -37,6 +37,8 @@ ARRIVAL_WATERMARK = "10 minutes"
 SCORE_DDL = ("lon double, lat double, window_start timestamp, window_end timestamp, n bigint, "
              "mean_wind double, sd_wind double, stoke double")
 LATEST_DDL = "lon double, lat double, window_start timestamp, window_end timestamp, stoke double"
+# Versioned logs are compacted into a base snapshot every this many micro-batches.
+COMPACT_EVERY = 100
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
@@ -87,18 +89,23 @@ def start_scores(topic: DataFrame, scores_log: str, latest_table: str, checkpoin
             upsert_latest(latest_candidates(batch), latest_table, batch_id, ["lon", "lat"],
                           ["window_start"], LATEST_DDL)
         batch.unpersist()
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact_versions(batch.sparkSession, scores_log, ["lon", "lat", "window_start"], SCORE_DDL, batch_id)
 
     return _writer(scores, f"{checkpoint_dir}/scores", trigger, "update").foreachBatch(each_batch).start()
 
 
-def start_windowed_log(aggregated: DataFrame, log_path: str, checkpoint: str,
+def start_windowed_log(aggregated: DataFrame, log_path: str, checkpoint: str, keys: list[str], ddl: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Any watermarked windowed aggregate, its updated rows written per micro-batch to a log."""
+    """Any watermarked windowed aggregate, its updated rows written per micro-batch to a log
+    keyed by ``keys`` (``ddl`` describes a row), compacted every :data:`COMPACT_EVERY` batches."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if not batch.isEmpty():
             append_version(batch, log_path, batch_id)
         batch.unpersist()
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact_versions(batch.sparkSession, log_path, keys, ddl, batch_id)
 
     return _writer(aggregated, checkpoint, trigger, "update").foreachBatch(each_batch).start()
 
