@@ -23,10 +23,17 @@ def append_version(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _complete_bases(spark: SparkSession, path: str) -> list[int]:
-    base = f"{path}_base"
-    return sorted(int(n[len("through="):]) for n in child_names(spark, base)
-                  if n.startswith("through=") and exists(spark, f"{base}/{n}/_SUCCESS"))
+def _newest_complete(spark: SparkSession, folder: str, prefix: str, below: int | None = None) -> int | None:
+    """Greatest id of a ``{prefix}{id}`` child of ``folder`` that has a ``_SUCCESS`` marker.
+
+    One listing, then markers are checked from the newest down, so the cost does not grow
+    with the number of earlier versions. ``below`` limits the ids to those not above it.
+    """
+    ids = sorted((int(n[len(prefix):]) for n in child_names(spark, folder) if n.startswith(prefix)), reverse=True)
+    for i in ids:
+        if (below is None or i <= below) and exists(spark, f"{folder}/{prefix}{i}/_SUCCESS"):
+            return i
+    return None
 
 
 def read_latest_versions(spark: SparkSession, path: str, keys: list[str], ddl: str,
@@ -36,7 +43,8 @@ def read_latest_versions(spark: SparkSession, path: str, keys: list[str], ddl: s
     Reading starts from the newest compacted base (see :func:`compact_versions`) and applies
     only the batches written after it. ``through_batch`` reads the table as of that batch.
     """
-    bases = [b for b in _complete_bases(spark, path) if through_batch is None or b <= through_batch]
+    base = _newest_complete(spark, f"{path}_base", "through=", through_batch)
+    bases = [] if base is None else [base]
     has_log = exists(spark, path) and any(n.startswith("batch_id=") for n in child_names(spark, path))
     parts = []
     if bases:
@@ -68,20 +76,12 @@ def compact_versions(spark: SparkSession, path: str, keys: list[str], ddl: str,
      .write.mode("overwrite").parquet(f"{path}_base/through={through_batch}"))
 
 
-def _complete_snapshots(spark: SparkSession, path: str) -> list[int]:
-    ids = []
-    for name in child_names(spark, path):
-        if name.startswith("v=") and exists(spark, f"{path}/{name}/_SUCCESS"):
-            ids.append(int(name[2:]))
-    return sorted(ids)
-
-
 def read_latest_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The newest complete snapshot of a latest-value table (empty with ``ddl`` before any)."""
-    ids = _complete_snapshots(spark, path)
-    if not ids:
+    newest = _newest_complete(spark, path, "v=")
+    if newest is None:
         return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(f"{path}/v={ids[-1]}")
+    return spark.read.schema(ddl).parquet(f"{path}/v={newest}")
 
 
 def upsert_latest(candidates: DataFrame, path: str, batch_id: int, keys: list[str], order: list[str],
@@ -92,8 +92,8 @@ def upsert_latest(candidates: DataFrame, path: str, batch_id: int, keys: list[st
     the old one. Keys never expire.
     """
     spark = candidates.sparkSession
-    earlier = [i for i in _complete_snapshots(spark, path) if i < batch_id]
-    previous = (spark.read.schema(ddl).parquet(f"{path}/v={earlier[-1]}") if earlier
+    earlier = _newest_complete(spark, path, "v=", batch_id - 1)
+    previous = (spark.read.schema(ddl).parquet(f"{path}/v={earlier}") if earlier is not None
                 else spark.createDataFrame([], ddl))
     rows = (previous.withColumn("_rank", F.lit(0))
             .unionByName(candidates.select(*previous.columns).withColumn("_rank", F.lit(1))))
