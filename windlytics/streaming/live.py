@@ -13,8 +13,8 @@ restart resumes where the last committed micro-batch ended:
   message updates its day, however late it is.
 * :func:`start_windowed_log` runs any windowed aggregate in update mode into a versioned log.
 
-``trigger`` is passed to ``DataStreamWriter.trigger``: ``{"processingTime": "1 second"}`` for a
-running job, ``{"availableNow": True}`` to process what is there and stop.
+``trigger`` is passed to ``DataStreamWriter.trigger``: by default every second (every minute
+for the daily upkeep), or ``{"availableNow": True}`` to process what is there and stop.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ from windlytics.sinks.documents import merge_daily_documents
 from windlytics.sinks.keyed import append_version, compact_versions, upsert_latest
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
+# The daily upkeep rewrites the day partitions it touches; a minute of messages per rewrite
+# keeps that affordable when a day's documents are large.
+DAILY_UPKEEP_TRIGGER = {"processingTime": "1 minute"}
 # Arrival-time windows: rows are at most this far behind the newest arrival already seen.
 ARRIVAL_WATERMARK = "10 minutes"
 
@@ -121,7 +124,7 @@ def start_daily_upkeep(topic: DataFrame, store_path: str, checkpoint_dir: str,
             merge_daily_documents(batch, store_path, batch_id, granularity="day", precombine=True)
         batch.unpersist()
 
-    return _writer(obs, f"{checkpoint_dir}/daily", trigger).foreachBatch(each_batch).start()
+    return _writer(obs, f"{checkpoint_dir}/daily", trigger or DAILY_UPKEEP_TRIGGER).foreachBatch(each_batch).start()
 
 
 def start_preview(topic: DataFrame, checkpoint_dir: str, rows: int = 10, trigger: dict | None = None,
