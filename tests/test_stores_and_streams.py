@@ -110,3 +110,36 @@ def test_compacted_log_reads_the_same(spark, scratch):
     assert got == [(1, 11), (2, 21), (3, 31)]
     as_of = sorted(map(tuple, read_latest_versions(spark, path, ["k"], ddl, through_batch=2).collect()))
     assert as_of == [(1, 11), (2, 20), (3, 30)]
+
+
+def test_live_jobs_over_several_micro_batches(spark, small_tables, scratch):
+    from windlytics.sinks.documents import read_documents
+    from windlytics.sinks.keyed import read_latest_table, read_latest_versions
+    from windlytics.sources.topic import stream_topic
+    from windlytics.streaming import live as live_jobs
+
+    topic = read_table(spark, small_tables, WIND_MESSAGES)
+    cuts = topic.approxQuantile("offset", [0.25, 0.5, 0.75], 0.0)
+    source = f"{scratch}/topic"
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        part = topic
+        if lo is not None:
+            part = part.filter(F.col("offset") > lo)
+        if hi is not None:
+            part = part.filter(F.col("offset") <= hi)
+        part.coalesce(1).write.mode("append").parquet(source)
+    once = {"availableNow": True}
+    stream = stream_topic(spark, source, max_files_per_trigger=1)
+    q = live_jobs.start_scores(stream, f"{scratch}/log", f"{scratch}/latest", f"{scratch}/ck", once)
+    d = live_jobs.start_daily_upkeep(stream_topic(spark, source, max_files_per_trigger=1),
+                                     f"{scratch}/daily", f"{scratch}/ck2", once)
+    live_jobs.run_until_done([q, d])
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 2
+
+    parsed = message_jobs.message_parse(spark, small_tables)
+    want_scores = scoring.sliding_stoke(parsed, "broker_time")
+    got_scores = read_latest_versions(spark, f"{scratch}/log", ["lon", "lat", "window_start"], live_jobs.SCORE_DDL)
+    _same(got_scores.select(*want_scores.columns), want_scores)
+    _same(read_latest_table(spark, f"{scratch}/latest", live_jobs.LATEST_DDL), live.latest_score_upsert(spark, small_tables))
+    _same(read_documents(spark, f"{scratch}/daily"), daily.daily_documents(parsed))
