@@ -143,3 +143,30 @@ def test_live_jobs_over_several_micro_batches(spark, small_tables, scratch):
     _same(got_scores.select(*want_scores.columns), want_scores)
     _same(read_latest_table(spark, f"{scratch}/latest", live_jobs.LATEST_DDL), live.latest_score_upsert(spark, small_tables))
     _same(read_documents(spark, f"{scratch}/daily"), daily.daily_documents(parsed))
+
+
+def test_event_time_scores_over_several_micro_batches(spark, medium_tables, scratch):
+    from windlytics.plans.live import EVENT_TIME_WATERMARK
+    from windlytics.sinks.keyed import read_latest_versions
+    from windlytics.sources.topic import stream_topic
+    from windlytics.streaming import live as live_jobs
+
+    topic = read_table(spark, medium_tables, WIND_MESSAGES)
+    source = f"{scratch}/topic"
+    cuts = topic.approxQuantile("offset", [0.2, 0.4, 0.6, 0.8], 0.0)
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        part = topic
+        if lo is not None:
+            part = part.filter(F.col("offset") > lo)
+        if hi is not None:
+            part = part.filter(F.col("offset") <= hi)
+        part.coalesce(1).write.mode("append").parquet(source)
+    q = live_jobs.start_scores(stream_topic(spark, source, max_files_per_trigger=1), f"{scratch}/log",
+                               f"{scratch}/latest", f"{scratch}/ck", {"availableNow": True},
+                               ts="event_time", watermark=EVENT_TIME_WATERMARK, max_delay_s=600)
+    live_jobs.run_until_done([q])
+    got = read_latest_versions(spark, f"{scratch}/log", ["lon", "lat", "window_start"], live_jobs.SCORE_DDL)
+    obs = messages.with_delay(message_jobs.message_parse(spark, medium_tables)).filter(F.col("delay_s") <= 600)
+    want = scoring.sliding_stoke(obs, "event_time")
+    _same(got.select(*want.columns), want)
