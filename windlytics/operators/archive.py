@@ -1,10 +1,10 @@
 """The hourly archive: per-object layouts, header removal, typed readings and rejects.
 
 Archive objects differ in column names and order, so each object is bound by its own first
-line. Layouts are one row per object: they are derived from the header lines alone,
-materialised once and broadcast to the scan of the data lines (a shuffle join only if the
-object count exceeds the broadcast bound). All objects are processed in one pass; nothing is
-done per file on the driver.
+line. Layouts are one row per object, built from the object names and their line 1,
+computed once and broadcast to the scan of the data lines (a shuffle join only if the object
+count exceeds the broadcast bound). All objects are processed in one pass; nothing is done
+per file on the driver.
 """
 
 from __future__ import annotations
