@@ -101,3 +101,24 @@ def test_published_messages_parse_back(spark, small_tables, scratch):
     assert parsed.count() == summary["n_messages"]
     assert messages.message_rejects(topic).count() == 0
     assert topic.filter(F.col("topic") == "wind_obs").count() == summary["n_messages"]
+
+
+def test_archive_job_over_text_objects_equals_the_table_job(spark, small_tables, scratch):
+    def write_text_files(table, folder):
+        os.makedirs(folder)
+        rows = read_table(spark, small_tables, table).orderBy("file_name", "line_no").collect()
+        by_file = {}
+        for r in rows:
+            by_file.setdefault(r.file_name, []).append(r.line)
+        for name, lines in by_file.items():
+            with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as fh:
+                fh.write("\n".join(lines) + "\n")
+
+    write_text_files("hourly_lines", os.path.join(scratch, "hourly"))
+    write_text_files("station_lines", os.path.join(scratch, "stations"))
+    out = os.path.join(scratch, "out")
+    jobs.roll_up_archive_objects(spark, os.path.join(scratch, "hourly"), os.path.join(scratch, "stations"), out)
+    got = normalise(spark_rows(read_daily_documents(spark, f"{out}/daily")))
+    assert got == normalise(spark_rows(archive_jobs.archive_daily_summary(spark, small_tables)))
+    rejects = spark.read.parquet(f"{out}/line_rejects")
+    assert normalise(spark_rows(rejects)) == normalise(spark_rows(archive_jobs.archive_line_rejects(spark, small_tables)))

@@ -16,6 +16,7 @@ from windlytics.session import build_session
 MODULES = [archive, catalog, live, messages, observations, responses, stations]
 JOBS = {f.__name__: f for f in [jobs.build_station_catalog, jobs.roll_up_archive, jobs.compact_observations,
                                jobs.publish_api_winds]}
+# Jobs over text objects take other arguments; they are run from Python.
 
 
 def reports() -> dict:

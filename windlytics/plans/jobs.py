@@ -11,6 +11,7 @@ from windlytics.sinks.catalog import write_catalog
 from windlytics.sinks.documents import write_daily_documents
 from windlytics.sinks.topic import publish_messages
 from windlytics.sources.tables import API_RESPONSES, HOURLY_LINES, OBSERVATION_HITS, STATION_LINES, read_table
+from windlytics.sources.text import scan_text_lines
 
 
 def build_station_catalog(spark: SparkSession, tables_dir: str, out_dir: str, strict: bool = False,
@@ -69,3 +70,21 @@ def publish_api_winds(spark: SparkSession, tables_dir: str, out_dir: str, kafka_
     msgs = responses.extract_wind_messages(landed)
     publish_messages(msgs, path=None if kafka_options else f"{out_dir}/topic", kafka_options=kafka_options)
     return {"topic": f"{out_dir}/topic", "n_messages": msgs.count()}
+
+
+def roll_up_archive_objects(spark: SparkSession, archive_path: str, stations_path: str, out_dir: str) -> dict:
+    """:func:`roll_up_archive` over text objects straight from storage.
+
+    ``archive_path`` and ``stations_path`` are folders or globs of hourly objects and of
+    ``YYYYMMstation.txt`` snapshot files (any Hadoop URI); lines are numbered per file by a
+    distributed count, so the same operators apply.
+    """
+    lines = scan_text_lines(spark, archive_path)
+    catalog = stations.build_catalog(scan_text_lines(spark, stations_path))
+    readings = archive.hourly_readings(lines)
+    archive.line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/line_rejects")
+    archive.unknown_station_readings(readings, catalog).write.mode("overwrite").parquet(
+        f"{out_dir}/unknown_station_readings")
+    docs = daily.daily_documents(daily.keep_dated(archive.attach_coordinates(readings, catalog)))
+    write_daily_documents(docs, f"{out_dir}/daily")
+    return {"daily": f"{out_dir}/daily"}
