@@ -139,10 +139,10 @@ SELECT response_id, http_status, CASE WHEN body IS NULL THEN 'no_body' ELSE 'not
 FROM resp_wind WHERE NOT readable"""
 
 API_WIND_EXTRACT_SQL = "WITH" + RESPONSE_CTES + """
-SELECT response_id, lon, lat, coalesce(reported, 0) AS wind, strftime(fetched_at, '%Y%m%d') AS date,
-       strftime(fetched_at, '%H%M%S') AS time,
+SELECT response_id, lon, lat, coalesce(reported, 0) AS wind, strftime(fetched_at AT TIME ZONE 'UTC', '%Y%m%d') AS date,
+       strftime(fetched_at AT TIME ZONE 'UTC', '%H%M%S') AS time,
        CAST(lon AS VARCHAR) || ',' || CAST(lat AS VARCHAR) || ',' || CAST(coalesce(reported, 0) AS VARCHAR) || ','
-         || strftime(fetched_at, '%Y%m%d') || ',' || strftime(fetched_at, '%H%M%S') AS value
+         || strftime(fetched_at AT TIME ZONE 'UTC', '%Y%m%d') || ',' || strftime(fetched_at AT TIME ZONE 'UTC', '%H%M%S') AS value
 FROM resp_wind WHERE readable"""
 
 STATION_DOWN_REPORT_SQL = "WITH" + RESPONSE_CTES + """
