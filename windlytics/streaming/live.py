@@ -13,8 +13,9 @@ restart resumes where the last committed micro-batch ended:
   message updates its day, however late it is.
 * :func:`start_windowed_log` runs any windowed aggregate in update mode into a versioned log.
 
-``trigger`` is passed to ``DataStreamWriter.trigger``: by default every second (every minute
-for the daily upkeep), or ``{"availableNow": True}`` to process what is there and stop.
+``trigger`` is passed to ``DataStreamWriter.trigger``: by default every second for documents,
+every 300 s (one window slide) for scores and every minute for the daily upkeep, or
+``{"availableNow": True}`` to process what is there and stop.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ DEFAULT_TRIGGER = {"processingTime": "1 second"}
 # The daily upkeep rewrites the day partitions it touches; a minute of messages per rewrite
 # keeps that affordable when a day's documents are large.
 DAILY_UPKEEP_TRIGGER = {"processingTime": "1 minute"}
+# Scores are refreshed once per window slide: every 300 s of arrival time.
+SCORE_TRIGGER = {"processingTime": "300 seconds"}
 # Arrival-time windows: rows are at most this far behind the newest arrival already seen.
 ARRIVAL_WATERMARK = "10 minutes"
 
@@ -95,7 +98,8 @@ def start_scores(topic: DataFrame, scores_log: str, latest_table: str, checkpoin
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             compact_versions(batch.sparkSession, scores_log, ["lon", "lat", "window_start"], SCORE_DDL, batch_id)
 
-    return _writer(scores, f"{checkpoint_dir}/scores", trigger, "update").foreachBatch(each_batch).start()
+    return (_writer(scores, f"{checkpoint_dir}/scores", trigger or SCORE_TRIGGER, "update")
+            .foreachBatch(each_batch).start())
 
 
 def start_windowed_log(aggregated: DataFrame, log_path: str, checkpoint: str, keys: list[str], ddl: str,
