@@ -16,14 +16,19 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "windlytics", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured for these jobs: AQE on, UTC clock, UI off."""
+    """A session configured for these jobs: AQE on, UTC clock, UI off, RocksDB state store."""
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               # Window state lives in RocksDB on local disk rather than in executor memory,
+               # and each micro-batch checkpoints only its changes.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
