@@ -119,3 +119,12 @@ def test_object_without_header_line_fails(spark):
     cat = spark.createDataFrame([("00102", 1.0, 2.0)], "wban string, lat double, lon double")
     with pytest.raises(PySparkException, match="without a header line"):
         daily.daily_documents(daily.keep_dated(archive.attach_coordinates(archive.hourly_readings(lines), cat))).collect()
+
+
+def test_release_dimensions(spark):
+    from windlytics.operators.dimensions import bounded_broadcast, release_dimensions
+    release_dimensions()
+    dim = bounded_broadcast(spark.range(5).withColumnRenamed("id", "k"))
+    assert spark.range(10).withColumnRenamed("id", "k").join(dim, "k").count() == 5
+    assert release_dimensions() == 1
+    assert release_dimensions() == 0

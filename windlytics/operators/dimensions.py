@@ -16,8 +16,20 @@ from pyspark.sql import functions as F
 # Upper bound on rows broadcast for a dimension; each row is a few short columns.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Dimensions kept by this process, so a long-running application can release them.
+_kept: list[DataFrame] = []
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` computed once, marked for broadcast when it has at most ``max_rows`` rows."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _kept.append(kept)
     return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+def release_dimensions() -> int:
+    """Unpersist every dimension kept so far (call between jobs); returns how many."""
+    n = len(_kept)
+    while _kept:
+        _kept.pop().unpersist()
+    return n
