@@ -81,3 +81,40 @@ def test_no_python_in_plans_and_catalog_is_broadcast(spark, small_tables):
         plan = _plan(job(spark, small_tables))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
     assert "BroadcastHashJoin" in _plan(archive.archive_known_station_readings(spark, small_tables))
+
+
+READINGS = st.lists(
+    st.tuples(st.sampled_from([(1.0, 2.0), (1.0, 2.5), (-3.25, 4.0)]), st.sampled_from(["20170101", "20170102"]),
+              st.sampled_from(["0000", "0100", "0153", "2359"]), st.one_of(st.none(), st.integers(0, 40))),
+    min_size=1, max_size=40)
+
+
+def _readings_frame(spark, rows):
+    return spark.createDataFrame([(lon, lat, d, t, w) for (lon, lat), d, t, w in rows],
+                                 "lon double, lat double, date string, time string, wind int")
+
+
+@settings(max_examples=15, deadline=None)
+@given(READINGS)
+def test_precombined_documents_equal_plain(spark, rows):
+    from windlytics.operators import daily
+    df = _readings_frame(spark, rows)
+    plain = sorted(map(tuple, daily.daily_documents(df).collect()), key=repr)
+    assert plain == sorted(map(tuple, daily.daily_documents(df, precombine=True).collect()), key=repr)
+
+
+@settings(max_examples=6, deadline=None)
+@given(READINGS, st.lists(st.integers(0, 2), min_size=40, max_size=40))
+def test_batched_merge_equals_one_pass(spark, rows, batch_of):
+    import tempfile
+
+    from windlytics.operators import daily
+    from windlytics.sinks.documents import merge_daily_documents, read_documents
+    store = tempfile.mkdtemp(prefix="windlytics-merge-") + "/store"
+    for b in range(3):
+        part = [r for r, k in zip(rows, batch_of) if k == b]
+        if part:
+            merge_daily_documents(_readings_frame(spark, part), store, b, granularity="month")
+    got = sorted(map(tuple, read_documents(spark, store).collect()), key=repr)
+    want = sorted(map(tuple, daily.daily_documents(_readings_frame(spark, rows)).collect()), key=repr)
+    assert got == want
