@@ -122,3 +122,11 @@ def test_archive_job_over_text_objects_equals_the_table_job(spark, small_tables,
     assert got == normalise(spark_rows(archive_jobs.archive_daily_summary(spark, small_tables)))
     rejects = spark.read.parquet(f"{out}/line_rejects")
     assert normalise(spark_rows(rejects)) == normalise(spark_rows(archive_jobs.archive_line_rejects(spark, small_tables)))
+
+
+def test_strict_catalog_build_fails_on_missing_months(spark, small_tables, scratch):
+    import pytest
+    if not stations.snapshot_month_gaps(spark, small_tables).take(1):
+        pytest.skip("no month is missing in this table set")
+    with pytest.raises(ValueError, match="missing for months"):
+        jobs.build_station_catalog(spark, small_tables, os.path.join(scratch, "strict"), strict=True)
