@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlytics.llm.tables import broadcast_if_small, map_columns, read_corpus_table, stored
+from windlytics.llm.tables import map_columns, read_corpus_table, stored
 
 CORE = 100  # bytes of an anchor string
 SEGMENT = 1 << 18  # window starts handled at once
@@ -153,14 +153,14 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     cores = blocks.groupBy("core").agg(
         F.min(place).alias("a"), F.max(place).alias("b"), F.min("block").alias("c"), F.max("block").alias("d")).where(
         "a <> b").select("core", F.expr("c <> d").alias("contested"))
-    cores, path = stored(cores, "repeated-anchors")
-    shared, _ = stored(blocks.join(broadcast_if_small(cores, path), "core"), "shared-blocks")
+    cores, _ = stored(cores, "repeated-anchors")
+    shared, _ = stored(blocks.join(cores, "core"), "shared-blocks")
 
     # One copy of each contested block is cut out of its text and sorted.
     copies = shared.where("contested").groupBy("core", "block").agg(
         F.min(F.struct("row", "text_key", "at", "windows")).alias("copy"), (F.min(place) != F.max(place)).alias("twice"))
     copies, _ = stored(copies, "contested-blocks")
-    wanted, path = stored(copies.groupBy("copy.row", "copy.text_key").agg(
+    wanted, _ = stored(copies.groupBy("copy.row", "copy.text_key").agg(
         F.collect_list(F.struct("core", "block", "copy.at", "copy.windows")).alias("blocks")), "contested-texts")
 
     def take(batches):
@@ -199,7 +199,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         if rows and (found := _sort_bucket(rows, length)):
             yield pack(found)
 
-    texts = docs.join(broadcast_if_small(wanted, path), ["row", "text_key"])
+    texts = docs.join(wanted, ["row", "text_key"])
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (texts.select("text", "blocks").mapInArrow(take, "core bigint, block bigint, windows int, lead binary, bytes binary")
                    .repartitionByRange(parts, "lead", "core", "block").sortWithinPartitions("lead", "core", "block")
@@ -210,11 +210,11 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     runs = found.where("window is null").select("core", "block", "first", "last").unionByName(
         edges.where("block is not null").join(across, ["core", "window"]).select("core", "block", "first", "last")).unionByName(
         copies.where("twice").select("core", "block", F.lit(0).alias("first"), (F.col("copy.windows") - 1).alias("last")))
-    ranges, path = stored(runs.groupBy("core", "block").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "repeated-ranges")
+    ranges, _ = stored(runs.groupBy("core", "block").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "repeated-ranges")
 
     span = lambda first, last: F.struct((F.col("at") + first).alias("start"), (F.col("at") + last + length).alias("end"))
     whole = shared.where("not contested").select("row", "text_key", span(F.lit(0), F.col("windows") - 1).alias("span"))
-    partly = shared.where("contested").join(broadcast_if_small(ranges, path), ["core", "block"]).select(
+    partly = shared.where("contested").join(ranges, ["core", "block"]).select(
         "row", "text_key", "at", F.explode("runs").alias("run")).select(
         "row", "text_key", span(F.col("run.first"), F.col("run.last")).alias("span"))
     return whole.unionByName(partly).groupBy("row", "text_key").agg(F.collect_list("span").alias("spans"))
@@ -230,10 +230,9 @@ def remove_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     names = [c for c in docs.columns if c not in ("row", "text_key", "spans", "copies")]
     keyed = docs.select(*names, F.xxhash64("doc_id", "text").alias("row"), F.xxhash64(F.lit(1), "text").alias("text_key"))
-    spans, path = stored(repeated_windows(keyed, length), "repeated-spans")
-    twice, twice_path = stored(keyed.groupBy("row", "text_key").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-rows")
-    marked = keyed.join(broadcast_if_small(spans, path), ["row", "text_key"], "left").join(
-        broadcast_if_small(twice, twice_path), ["row", "text_key"], "left")
+    twice = keyed.groupBy("row", "text_key").agg(F.count("*").alias("copies")).where("copies > 1")
+    removed, _ = stored(repeated_windows(keyed, length).join(twice, ["row", "text_key"], "full"), "repeated-spans")
+    marked = keyed.join(removed, ["row", "text_key"], "left")
 
     def cut(batch):
         out: list[tuple] = []
