@@ -52,13 +52,12 @@ def test_equals_a_count_of_all_windows(spark):
 
 
 def test_equal_windows_in_different_buckets(spark, monkeypatch):
-    """Tiny buckets split every group, so results come from comparing across."""
+    """Tiny groups split every anchor, so results come from comparing across."""
     rng = np.random.default_rng(4)
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(made_up_texts(rng))], "doc_id bigint, text string")
     whole = {r[0]: bytes(r[1]) for r in remove_repeated_text(frame).select("doc_id", "kept").collect()}
-    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 1500)
-    calls = repeated_text._sort_bucket.__globals__
-    assert calls["BUCKET_BYTES"] == 1500
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(repeated_text, "GROUP_BLOCKS", 2)
     parts = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "61")
     try:

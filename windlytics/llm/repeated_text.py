@@ -7,7 +7,8 @@ window's content only. Such a run of windows is a block. Equal windows have equa
  * a block that occurs twice byte for byte is repeated as a whole;
  * only where different blocks share an anchor are suffixes sorted: one copy of each such block
    goes to a bucket by its leading bytes, with splitters from a sample; a bucket sorts its
-   suffixes by multikey quicksort, and what may go on in the next bucket is compared across.
+   suffixes by multikey quicksort. An anchor with very many blocks is split over buckets, and
+   its windows are then compared across their boundaries too.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from windlytics.llm.tables import map_columns, read_corpus_table, stored
 
 CORE = 100  # bytes of an anchor string
 SEGMENT = 1 << 18  # window starts handled at once
-BUCKET_BYTES = 4 << 20  # bytes of blocks sorted at once
+BUCKET_BYTES = 4 << 20  # bytes of blocks sorted at once, but for a larger group
+GROUP_BLOCKS = 1 << 14  # most blocks with one anchor that are sorted together
 SMALL = 1024  # suffixes that are compared directly
 _POSITION = np.uint64((1 << 19) - 1)
 
@@ -92,12 +94,12 @@ def suffix_classes(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return classes
 
 
-def _sort_bucket(rows: list[tuple[int, int, int, bytes]], length: int) -> list[tuple]:
-    """Repeated windows among blocks (core, block, number of windows, bytes) ordered by core.
+def _sort_bucket(rows: list[tuple[int, int, int, bytes, bool]], length: int) -> list[tuple]:
+    """Repeated windows among blocks (core, block, number of windows, bytes, split).
 
     Returned are ``core, block, from, to, window``: a range of repeated windows of a block, or
-    with ``window`` set, one window of a core that the neighbouring buckets may share; without a
-    block it only bears witness.
+    with ``window`` set, one window of a core that is split over buckets; without a block it
+    only bears witness.
     """
     text = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
     sizes = np.array([r[2] for r in rows])
@@ -116,12 +118,11 @@ def _sort_bucket(rows: list[tuple[int, int, int, bytes]], length: int) -> list[t
     for a, b in zip(begins.tolist(), ends.tolist(), strict=True):
         core, block = rows[owner[a]][:2]
         out.append((core, block, int(place[a]), int(place[b]), None))
-    for core in {rows[0][0], rows[-1][0]}:
-        mine = np.array([r[0] == core for r in rows])[owner]
-        for i in np.flatnonzero(mine & (~repeated | (classes == np.arange(classes.size)))).tolist():
-            at = int(starts[i])
-            window = xxhash.xxh64_intdigest(text[at:at + length].tobytes()) - (1 << 63)
-            out.append((core, None if repeated[i] else rows[owner[i]][1], int(place[i]), int(place[i]), window))
+    split = np.array([r[4] for r in rows])[owner]
+    for i in np.flatnonzero(split & (~repeated | (classes == np.arange(classes.size)))).tolist():
+        at, (core, block, *_) = int(starts[i]), rows[owner[i]]
+        window = xxhash.xxh64_intdigest(text[at:at + length].tobytes()) - (1 << 63)
+        out.append((core, None if repeated[i] else block, int(place[i]), int(place[i]), window))
     return out
 
 
@@ -159,13 +160,15 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     # One copy of each contested block is cut out of its text and sorted.
     copies = shared.where("contested").groupBy("core", "block").agg(
         F.min(F.struct("row", "text_key", "at", "windows")).alias("copy"), (F.min(place) != F.max(place)).alias("twice"))
-    copies, _ = stored(copies, "contested-blocks")
+    # An anchor's blocks stay together up to a bound; more are dealt into parts by their hash.
+    parts = copies.groupBy("core").agg(F.ceil(F.count("*") / GROUP_BLOCKS).alias("parts"))
+    copies, _ = stored(copies.join(parts, "core"), "contested-blocks")
     wanted, _ = stored(copies.groupBy("copy.row", "copy.text_key").agg(
-        F.collect_list(F.struct("core", "block", "copy.at", "copy.windows")).alias("blocks")), "contested-texts")
+        F.collect_list(F.struct("core", "block", "parts", "copy.at", "copy.windows")).alias("blocks")), "contested-texts")
 
     def take(batches):
         for batch in batches:
-            out: dict[str, list] = {c: [] for c in ("core", "block", "windows", "lead", "bytes")}
+            out: dict[str, list] = {c: [] for c in ("core", "block", "windows", "parts", "lead", "bytes")}
             for text, blocks in zip(batch["text"], batch["blocks"].to_pylist(), strict=True):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 for b in blocks:
@@ -175,34 +178,38 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                     out["core"].append(b["core"])
                     out["block"].append(b["block"])
                     out["windows"].append(b["windows"])
+                    out["parts"].append(b["parts"])
                     out["lead"].append(part[anchor:anchor + 16])
                     out["bytes"].append(part)
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("core", pa.int64()), ("block", pa.int64()), ("windows", pa.int32()), ("lead", pa.binary()), ("bytes", pa.binary())]))
+                ("core", pa.int64()), ("block", pa.int64()), ("windows", pa.int32()), ("parts", pa.int64()),
+                ("lead", pa.binary()), ("bytes", pa.binary())]))
 
     def sort(batches):
-        rows, held, last = [], 0, None
+        rows, held, last, group = [], 0, None, None
         schema = pa.schema([("core", pa.int64()), ("block", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("window", pa.int64())])
         pack = lambda found: pa.RecordBatch.from_arrays(
             [pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), schema, strict=True)], schema=schema)
         for batch in batches:
-            for core, block, windows, data in zip(*(batch[c].to_pylist() for c in ("core", "block", "windows", "bytes")), strict=True):
+            columns = (batch[c].to_pylist() for c in ("core", "block", "windows", "bytes", "parts", "part"))
+            for core, block, windows, data, parts, part in zip(*columns, strict=True):
                 if (core, block) == last:
                     continue  # repeated rows of one document bring a block twice
-                last = core, block
-                rows.append((core, block, windows, data))
-                held += len(data)
-                if held >= BUCKET_BYTES:
+                if held >= BUCKET_BYTES and (core, part) != group:
                     if found := _sort_bucket(rows, length):
                         yield pack(found)
                     rows, held = [], 0
+                last, group = (core, block), (core, part)
+                rows.append((core, block, windows, data, parts > 1))
+                held += len(data)
         if rows and (found := _sort_bucket(rows, length)):
             yield pack(found)
 
     texts = docs.join(wanted, ["row", "text_key"])
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (texts.select("text", "blocks").mapInArrow(take, "core bigint, block bigint, windows int, lead binary, bytes binary")
-                   .repartitionByRange(parts, "lead", "core", "block").sortWithinPartitions("lead", "core", "block")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = (texts.select("text", "blocks").mapInArrow(take, "core bigint, block bigint, windows int, parts bigint, lead binary, bytes binary")
+                   .withColumn("part", F.pmod("block", "parts"))
+                   .repartitionByRange(tasks, "lead", "core", "part").sortWithinPartitions("lead", "core", "part", "block")
                    .mapInArrow(sort, "core bigint, block bigint, first int, last int, window bigint"))
     found, _ = stored(sorted_rows, "sorted-suffixes")
     edges = found.where("window is not null")
