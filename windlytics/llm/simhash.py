@@ -178,15 +178,16 @@ def link_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     return routed.groupBy("leaf").applyInArrow(compare, "a bigint, b bigint")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, carry: tuple[str, ...] = ()) -> DataFrame:
     """Fingerprint and group of every row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``simhash``, ``group`` (one fingerprint of the group) and
     ``component_id``, the smallest ``doc_id`` reachable over links of at most ``distance``
     bits. Null and wordless texts share fingerprint zero and so a group. A repeated ``doc_id``
     gives a row each; null ids are linked too, but name a group only if it has no other.
+    Columns named in ``carry`` are returned too.
     """
-    prints, _ = stored(with_fingerprints(docs.select("doc_id", "text"), shingle, drop=("text",)), "fingerprints")
+    prints, _ = stored(with_fingerprints(docs.select("doc_id", "text", *carry), shingle, drop=("text",)), "fingerprints")
     # Copies share a fingerprint, so only distinct ones are indexed, compared and linked.
     distinct, _ = stored(prints.groupBy("simhash").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
     roots = connected_components(link_fingerprints(distinct, distance)).withColumnRenamed("node", "simhash")
@@ -194,7 +195,19 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
         "simhash", "least", F.coalesce("root", "simhash").alias("group"))
     named = grouped.join(grouped.groupBy("group").agg(F.min("least").alias("component_id")), "group")
     return prints.join(named.select("simhash", "group", "component_id"), "simhash").select(
-        "doc_id", "simhash", "group", "component_id")
+        "doc_id", *carry, "simhash", "group", "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """``docs`` without near duplicates: the row with the smallest ``doc_id`` of each group stays.
+
+    Where rows of a group repeat that id, one of them stays; so does one row of a group that
+    has null ids only.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed, shingle, distance, carry=("_key",))
+    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group").agg(F.min("_key").alias("_key"))
+    return keyed.join(chosen.select("_key"), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
