@@ -37,7 +37,7 @@ class TripleVectors:
     def __init__(self, seed: int = 7):
         self.seed, self.letters = seed, {}
         self.rows: dict[int, int] = {}
-        self.matrix = np.empty((self.MAX_ROWS, DIMENSIONS), dtype=np.float32)
+        self.matrix = np.empty((self.MAX_ROWS, DIMENSIONS), dtype=np.int8)
 
     def letter(self, code: int) -> np.ndarray:
         if code not in self.letters:
@@ -61,7 +61,7 @@ class TripleVectors:
                 self.matrix[len(self.rows)] = self.bound(t)
                 self.rows[t] = len(self.rows)
             at = np.fromiter(map(self.rows.__getitem__, some), np.int64, len(some))
-            total += counts[start:start + self.MAX_ROWS].astype(np.float32) @ self.matrix[at]
+            total += counts[start:start + self.MAX_ROWS].astype(np.float32) @ self.matrix[at].astype(np.float32)
         return total
 
 

@@ -14,6 +14,8 @@ from windlytics.session import new_work_path
 from windlytics.sinks.paths import total_bytes
 from windlytics.sources.tables import table_path
 
+# Rows of an Arrow batch that are worked on at once, which bounds the memory their values take.
+SLICE_ROWS = 1024
 # Stored bytes up to which a table may be broadcast to every executor.
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -58,10 +60,11 @@ def map_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list], new: s
     types = [arrow.field(f.name).type for f in fields]
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             made = [pa.array(c, type=t) if not isinstance(c, pa.Array) else c.cast(t)
                     for c, t in zip(compute(batch), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + made,
                                              names=names + [f.name for f in fields])
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)

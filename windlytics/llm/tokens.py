@@ -23,7 +23,7 @@ def _byte_characters() -> dict[int, int]:
 class WordIds(dict):
     """Ids of text pieces as little-endian unsigned 32-bit bytes, encoded when first asked for."""
 
-    MAX_WORDS = 1 << 19
+    MAX_WORDS = 1 << 18
     CHARACTERS = _byte_characters()
 
     def __init__(self, path: str):
