@@ -121,10 +121,28 @@ def test_object_without_header_line_fails(spark):
         daily.daily_documents(daily.keep_dated(archive.attach_coordinates(archive.hourly_readings(lines), cat))).collect()
 
 
-def test_release_dimensions(spark):
-    from windlytics.operators.dimensions import bounded_broadcast, release_dimensions
-    release_dimensions()
-    dim = bounded_broadcast(spark.range(5).withColumnRenamed("id", "k"))
-    assert spark.range(10).withColumnRenamed("id", "k").join(dim, "k").count() == 5
-    assert release_dimensions() == 1
-    assert release_dimensions() == 0
+def test_dimension_over_the_bound_is_not_broadcast(spark):
+    from windlytics.operators.dimensions import bounded_broadcast
+    numbers = spark.range(5).withColumnRenamed("id", "k")
+    for bound, count in ((1 << 20, 1), (0, 0)):
+        joined = spark.range(10).withColumnRenamed("id", "k").join(bounded_broadcast(numbers, bound), "k")
+        assert joined._jdf.queryExecution().analyzed().toString().count("ResolvedHint (strategy=broadcast)") == count
+        assert joined.count() == 5
+
+
+def test_files_landed_between_jobs_count(spark, scratch):
+    # Made-up lines for the test.
+    header = "WBAN,Date,Time,StationType,WindSpeed,WindDirection"
+    schema = "file_name string, line_no int, line string"
+    land = lambda name, wban: spark.createDataFrame(
+        [(name, 1, header), (name, 2, f"{wban},20170101,0253,11,12,190")], schema).write.mode("append").parquet(f"{scratch}/lines")
+    place = lambda wban: spark.createDataFrame([(wban, 1.0, 2.0)], "wban string, lat double, lon double").write.mode(
+        "append").parquet(f"{scratch}/stations")
+    located = lambda: archive.attach_coordinates(
+        archive.hourly_readings(spark.read.parquet(f"{scratch}/lines")), spark.read.parquet(f"{scratch}/stations")).count()
+    land("a.txt", "00102")
+    place("00102")
+    assert located() == 1
+    land("b.txt", "00103")
+    place("00103")
+    assert located() == 2

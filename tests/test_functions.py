@@ -57,3 +57,18 @@ def test_stoke_score(spark, sd, mean, expected):
     df = spark.createDataFrame([(None if sd is None else float(sd), None if mean is None else float(mean))],
                                "sd double, mean double")
     assert df.select(stoke_score("mean", "sd")).first()[0] == expected
+
+
+def test_infinite_decimals_and_clock_gaps(spark):
+    from pyspark.sql import functions as F
+
+    from windlytics.functions.scalars import decimal_or_null, stamp_date_time
+    assert [r[0] for r in spark.createDataFrame([("1e999",), ("-1e999",), ("1e3",)], "t string").select(decimal_or_null("t")).collect()] \
+        == [None, None, 1000.0]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        date, time = stamp_date_time(F.timestamp_seconds(F.lit(1489285800)))  # 02:30 UTC, a time New York skipped that day
+        assert tuple(spark.range(1).select(date, time).first()) == ("20170312", "023000")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -146,7 +146,6 @@ def test_live_jobs_over_several_micro_batches(spark, small_tables, scratch):
 
 
 def test_event_time_scores_over_several_micro_batches(spark, medium_tables, scratch):
-    from windlytics.plans.live import EVENT_TIME_WATERMARK
     from windlytics.sinks.keyed import read_latest_versions
     from windlytics.sources.topic import stream_topic
     from windlytics.streaming import live as live_jobs
@@ -164,9 +163,29 @@ def test_event_time_scores_over_several_micro_batches(spark, medium_tables, scra
         part.coalesce(1).write.mode("append").parquet(source)
     q = live_jobs.start_scores(stream_topic(spark, source, max_files_per_trigger=1), f"{scratch}/log",
                                f"{scratch}/latest", f"{scratch}/ck", {"availableNow": True},
-                               ts="event_time", watermark=EVENT_TIME_WATERMARK, max_delay_s=600)
+                               ts="event_time", watermark=None, max_delay_s=600)
     live_jobs.run_until_done([q])
     got = read_latest_versions(spark, f"{scratch}/log", ["lon", "lat", "window_start"], live_jobs.SCORE_DDL)
     obs = messages.with_delay(message_jobs.message_parse(spark, medium_tables)).filter(F.col("delay_s") <= 600)
     want = scoring.sliding_stoke(obs, "event_time")
     _same(got.select(*want.columns), want)
+
+
+def test_new_stream_on_an_old_store_keeps_its_readings(spark, scratch):
+    # Made-up readings for the test: batches 5 and 6 of one stream, then batches 0 of others.
+    store = f"{scratch}/renumbered"
+    reading = lambda time: spark.createDataFrame([(1.0, 2.0, "20170101", time, 9)], "lon double, lat double, date string, time string, wind int")
+    for time, batch, source in (("0100", 5, "a"), ("0200", 6, "a"), ("0300", 0, "b"), ("0400", 0, "c"), ("0400", 0, "c")):
+        merge_daily_documents(reading(time), store, batch, source=source)
+    assert read_documents(spark, store).first()["times"] == ["0100", "0200", "0300", "0400"]
+
+
+def test_topic_stored_as_a_folder_reads_the_same(spark, small_tables, scratch):
+    import os
+
+    from windlytics.plans import live
+    topic = spark.read.parquet(os.path.join(small_tables, "wind_messages.parquet"))
+    topic.repartition(3).write.parquet(f"{scratch}/wind_messages.parquet")
+    for job in (live.live_stoke_scores, live.event_time_stoke):
+        rows = lambda folder, job=job: sorted((r["lon"], r["lat"], r["window_start"], r["n"]) for r in job(spark, folder).collect())
+        assert rows(scratch) == rows(small_tables) != []

@@ -51,11 +51,12 @@ def clean_wind(c: Column | str, default: int | None = None) -> Column:
 def decimal_or_null(c: Column | str) -> Column:
     """A finite decimal number as a double, white space ignored; null for anything else.
 
-    ``34.1`` and ``34.10`` give the same double; ``M``, ``N/A``, ``NaN`` and the empty string
-    give null.
+    ``34.1`` and ``34.10`` give the same double; ``M``, ``N/A``, ``NaN``, the empty string and
+    numbers too large for a double (``1e999``) give null.
     """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def instant_from_text(date: Column | str, time: Column | str) -> Column:
@@ -71,14 +72,15 @@ def instant_from_text(date: Column | str, time: Column | str) -> Column:
     return F.when(well_formed, parsed)
 
 
-def _utc_wall_clock(ts: Column) -> Column:
-    return F.to_utc_timestamp(ts, F.current_timezone())
-
-
 def stamp_date_time(ts: Column | str) -> tuple[Column, Column]:
     """The UTC ``yyyyMMdd`` date and ``HHmmss`` time of an instant, fractions dropped."""
-    wall = _utc_wall_clock(_col(ts))
-    return F.date_format(wall, "yyyyMMdd"), F.date_format(wall, "HHmmss")
+    # From epoch seconds: a wall-clock time can be missing in the session's zone.
+    seconds = F.floor(F.unix_micros(_col(ts)) / 1_000_000)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    second = F.pmod(seconds, F.lit(86400))
+    parts = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
+    return (F.regexp_replace(day.cast("string"), "-", ""),
+            F.concat(*[F.lpad(p.cast("int").cast("string"), 2, "0") for p in parts]))
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:

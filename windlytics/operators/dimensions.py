@@ -1,35 +1,29 @@
 """Small dimension tables used on the build side of joins.
 
 A dimension (archive layouts, the station catalog, per-location statistics) is computed once
-and kept (memory, spilling to disk; a lost block is recomputed from its lineage), counted, and
-broadcast only when the count is within a bound; above the bound the join falls back to a
-shuffle join. The fact side is then never shuffled for a dimension that fits in memory, and a
-dimension that grows with the data cannot break the executors.
+and written under the shared folder, then broadcast when its files are within a size bound;
+above the bound the join falls back to a shuffle join. The fact side is then never shuffled for
+a dimension that fits in memory, and a dimension that grows with the data cannot break the
+executors. Every call takes the input as it is then: nothing is kept by path between jobs, so
+files that landed meanwhile count, and a lost executor takes no dimension with it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows broadcast for a dimension; each row is a few short columns.
-MAX_BROADCAST_ROWS = 2_000_000
+from windlytics.session import new_work_path
+from windlytics.sinks.paths import total_bytes
 
-# Dimensions kept by this process, so a long-running application can release them.
-_kept: list[DataFrame] = []
+# Upper bound on the stored bytes of a broadcast dimension.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` computed once, marked for broadcast when it has at most ``max_rows`` rows."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _kept.append(kept)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
-
-
-def release_dimensions() -> int:
-    """Unpersist every dimension kept so far (call between jobs); returns how many."""
-    n = len(_kept)
-    while _kept:
-        _kept.pop().unpersist()
-    return n
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` computed once, marked for broadcast when it is stored in at most ``max_bytes``."""
+    spark = df.sparkSession
+    path = new_work_path(spark, "dimension")
+    df.write.parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path)
+    return F.broadcast(kept) if total_bytes(spark, path) <= max_bytes else kept

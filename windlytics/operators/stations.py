@@ -145,7 +145,7 @@ def month_gaps(station_lines: DataFrame, first: str = FIRST_MONTH, last: str = L
 
 def require_no_gaps(station_lines: DataFrame, first: str = FIRST_MONTH, last: str = LAST_MONTH) -> None:
     """Raise when a month of the range has no snapshot file (the strict catalog build)."""
-    missing = [r.month for r in month_gaps(station_lines, first, last).orderBy("month").take(20)]
+    missing = [r.month for r in month_gaps(station_lines, first, last).orderBy("month").collect()]
     if missing:
         raise ValueError(f"station snapshots missing for months {', '.join(missing)}")
 

@@ -16,19 +16,21 @@ from windlytics.operators.scoring import sliding_wind_sum
 from windlytics.session import new_work_path
 from windlytics.sinks.documents import read_documents
 from windlytics.sinks.keyed import read_latest_table, read_latest_versions
-from windlytics.sources.tables import STATION_LINES, WIND_MESSAGES, read_table
+from windlytics.sinks.paths import is_folder
+from windlytics.sources.tables import STATION_LINES, WIND_MESSAGES, read_table, table_path
 from windlytics.sources.topic import stream_topic
 from windlytics.streaming import live
 
 ONCE = {"availableNow": True}
-# Event-time windows: drop nothing that arrived within ten minutes, though a message may carry
-# an event time up to five minutes after its arrival.
-EVENT_TIME_WATERMARK = "15 minutes"
 SUM_DDL = "lon double, lat double, window_start timestamp, window_end timestamp, n bigint, sum_wind bigint"
 GLOBAL_SUM_DDL = "window_start timestamp, window_end timestamp, n bigint, sum_wind bigint"
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed topic as a stream, stored as one file or as a folder of part files."""
+    path = table_path(tables_dir, WIND_MESSAGES)
+    if is_folder(spark, path):
+        return stream_topic(spark, path)
     return stream_topic(spark, tables_dir, file_glob=f"{WIND_MESSAGES}.parquet")
 
 
@@ -63,7 +65,7 @@ def latest_score_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_time_stoke(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding stoke by the readings' own event time, messages over ten minutes late dropped."""
-    log, _ = _scores(spark, tables_dir, ts="event_time", watermark=EVENT_TIME_WATERMARK, max_delay_s=600)
+    log, _ = _scores(spark, tables_dir, ts="event_time", watermark=None, max_delay_s=600)
     return read_latest_versions(spark, log, ["lon", "lat", "window_start"], live.SCORE_DDL) \
         .select("lon", "lat", "window_start", "window_end", "n", "mean_wind", "sd_wind", "stoke")
 

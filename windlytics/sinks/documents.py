@@ -7,8 +7,8 @@ overwrite: a run replaces exactly the partitions it covers and a rerun never dup
 
 :func:`merge_daily_documents` folds a batch of new readings into the store: only the touched
 partitions are read and rewritten, a touched document gains the new readings, and every
-document records the last batch merged into it, which makes re-applying a batch a no-op even
-after a failure half-way through a write.
+document records the last batch merged into it, by source and number, which makes re-applying
+the newest batch a no-op even after a failure half-way through a write.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ def _period(granularity: str) -> Column:
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, column: str) -> None:
-    # Cluster by partition first so each partition is written by one task.
-    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of a partition are brought together, but a large partition is spread over several tasks.
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 
@@ -62,41 +62,43 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_daily_documents(readings: DataFrame, path: str, batch_id: int, granularity: str = "day",
-                          precombine: bool = False) -> None:
+                          precombine: bool = False, source: str = "") -> None:
     """Fold ``readings`` (``lon, lat, date, time, wind``) into the store at ``path``.
 
     ``granularity`` (``day`` or ``month``) is the store's partition period. Partitions the
-    batch does not touch are neither read nor written. Documents already carrying
-    ``batch_id`` or a later batch are left as they are, so applying a batch twice changes
-    nothing.
+    batch does not touch are neither read nor written. A document whose last batch is this one
+    is left as it is, so applying the newest batch again changes nothing. ``source`` names where
+    batches are numbered (a stream's checkpoint): a new stream that starts again at 0 brings
+    new batches.
     """
     spark = readings.sparkSession
     shared_dir(spark)
+    batch = F.xxhash64(F.lit(source), F.lit(batch_id).cast("bigint"))
     new = readings.select("lon", "lat", "date", "time", F.col("wind").cast("int").alias("wind"))
     new = new.withColumn("period", _period(granularity))
     if not exists(spark, path):
         # First batch: nothing stored yet, so the documents are written as they are.
-        _dynamic_overwrite(_documents(new.drop("period"), batch_id, granularity, precombine), path, "period")
+        _dynamic_overwrite(_documents(new.drop("period"), batch, granularity, precombine), path, "period")
         return
     periods = new.select("period").distinct()
     existing = read_store(spark, path).join(F.broadcast(periods), "period", "left_semi")
-    applied = existing.filter(F.col("last_batch") >= F.lit(batch_id)).select(*DAILY_KEY)
+    applied = existing.filter(F.col("last_batch") == batch).select(*DAILY_KEY)
     fresh = new.join(applied, DAILY_KEY, "left_anti").drop("period")
     touched = fresh.select(*DAILY_KEY).distinct()
     untouched = existing.join(touched, DAILY_KEY, "left_anti")
     reopened = documents_to_readings(
         existing.join(touched, DAILY_KEY, "left_semi")
         .select(F.array("lon", "lat").alias("location"), "date", "times", "winds"))
-    merged = _documents(reopened.unionByName(fresh), batch_id, granularity, precombine)
+    merged = _documents(reopened.unionByName(fresh), batch, granularity, precombine)
     result = untouched.select(*STORE_COLUMNS).unionByName(merged)
     # Cut the lineage before overwriting the partitions the result was read from.
     frozen = result.checkpoint(eager=True)
     _dynamic_overwrite(frozen, path, "period")
 
 
-def _documents(readings: DataFrame, batch_id: int, granularity: str, precombine: bool) -> DataFrame:
+def _documents(readings: DataFrame, batch: Column, granularity: str, precombine: bool) -> DataFrame:
     return (daily_series_columns(readings, precombine)
             .withColumn("maxWS", F.col("maxWS").cast("int"))
-            .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+            .withColumn("last_batch", batch)
             .withColumn("period", _period(granularity))
             .select(*STORE_COLUMNS))

@@ -62,17 +62,22 @@ def start_observation_ingest(topic: DataFrame, docs_path: str, rejects_path: str
     return [q_docs, q_rej]
 
 
-def score_stream(topic: DataFrame, ts: str = "broker_time", watermark: str = ARRIVAL_WATERMARK,
+def score_stream(topic: DataFrame, ts: str = "broker_time", watermark: str | None = ARRIVAL_WATERMARK,
                  length_s: int = 600, slide_s: int = 300, max_delay_s: int | None = None) -> DataFrame:
     """Sliding stoke scores of valid messages over ``ts``.
 
     ``max_delay_s`` drops messages that arrived more than that many seconds after their event
     time, before any windowing, so which messages count never depends on batch boundaries.
+
+    ``ts`` set by the senders' clocks needs ``watermark=None``: one clock far ahead would else
+    close the windows of all other messages. The windows' state is then kept for good.
     """
     obs = messages.parse_messages(topic)
     if max_delay_s is not None:
         obs = messages.with_delay(obs).filter(F.col("delay_s") <= max_delay_s)
-    return sliding_stoke(obs.withWatermark(ts, watermark), ts, ["lon", "lat"], length_s, slide_s)
+    if watermark:
+        obs = obs.withWatermark(ts, watermark)
+    return sliding_stoke(obs, ts, ["lon", "lat"], length_s, slide_s)
 
 
 def latest_candidates(scores: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def start_daily_upkeep(topic: DataFrame, store_path: str, checkpoint_dir: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if not batch.isEmpty():
-            merge_daily_documents(batch, store_path, batch_id, granularity="day", precombine=True)
+            merge_daily_documents(batch, store_path, batch_id, granularity="day", precombine=True, source=checkpoint_dir)
         batch.unpersist()
 
     return _writer(obs, f"{checkpoint_dir}/daily", trigger or DAILY_UPKEEP_TRIGGER).foreachBatch(each_batch).start()
