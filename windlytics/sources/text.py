@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windlytics.operators.dimensions import MAX_BROADCAST_ROWS
+from windlytics.operators.dimensions import MAX_BROADCAST_BYTES
 from windlytics.sinks.paths import files_and_bytes
 
-
 _SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+# A generous size of one split's row: its file name and three numbers.
+SPLIT_BYTES = 128
 
 
 def _bytes_setting(spark: SparkSession, key: str, default: str) -> int:
@@ -56,7 +57,7 @@ def scan_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> Dat
     # One row per scan split. The split count is bounded before reading anything: at most one
     # per file plus one per smallest split size of stored bytes. Within the broadcast bound the
     # offsets are broadcast inside this same plan (so they always match its own splits).
-    numbered = raw.join(F.broadcast(offsets) if split_bound(spark, path) <= MAX_BROADCAST_ROWS else offsets,
+    numbered = raw.join(F.broadcast(offsets) if SPLIT_BYTES * split_bound(spark, path) <= MAX_BROADCAST_BYTES else offsets,
                         ["file_name", "block_start"])
     return numbered.select(
         "file_name",
