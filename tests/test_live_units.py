@@ -58,6 +58,10 @@ RESPONSES = [
     ('{"currentobservation": {"Winds": "12.7"}}', 0, None), ('{"currentobservation": {"Winds": "NA"}}', 0, None),
     ('{"currentobservation": {"Winds": null}}', 0, None), ("{}", 0, None), ("<html>", None, "not_json"),
     (None, None, "no_body"), ('{"currentobservation": {"Winds": 0}}', 0, None), ('{"currentobs', None, "not_json"),
+    ('{"currentobservation": {"Winds": 7}} trailing', None, "not_json"), ("{} {}", None, "not_json"),
+    ("{}, {}", None, "not_json"), ("1],[2", None, "not_json"), ("{'Winds': 7}", None, "not_json"), ("", None, "not_json"),
+    ('{"id": 1, "id": 2, "currentobservation": {"Winds": 3, "Winds": " +7"}}\n', 7, None), ("[1, 2]", 0, None),
+    ('{"currentobservation": "closed"}', 0, None), ('{"currentobservation": {"winds": 7}}', 0, None), ("null", 0, None),
 ]
 
 
@@ -78,7 +82,7 @@ def test_response_winds_and_rejects(spark):
     first = responses.extract_wind_messages(df).filter("response_id = 0").first()
     assert first.value == "-93.06583,34.09972,12,20170201,120000"
     report = responses.station_down_report(df).first()
-    assert (report.n_responses, report.n_rejected, report.n_defaulted) == (10, 3, 4)
+    assert (report.n_responses, report.n_rejected, report.n_defaulted) == (21, 9, 8)
 
 
 def test_response_rejects_match_python_json(spark, medium_tables):
