@@ -103,6 +103,18 @@ def test_published_messages_parse_back(spark, small_tables, scratch):
     assert topic.filter(F.col("topic") == "wind_obs").count() == summary["n_messages"]
 
 
+def test_publishing_again_adds_only_new_messages(spark, scratch):
+    from windlytics.sinks.topic import publish_messages
+    path = os.path.join(scratch, "topic")
+    ddl = "response_id bigint, value string"
+    publish_messages(spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], ddl), path)
+    for _ in range(2):
+        publish_messages(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], ddl), path)
+    rows = read_topic(spark, path).select("offset", "value").collect()
+    assert sorted(r.value for r in rows) == ["a", "a", "b", "c"]
+    assert len({r.offset for r in rows}) == 4
+
+
 def test_archive_job_over_text_objects_equals_the_table_job(spark, small_tables, scratch):
     def write_text_files(table, folder):
         os.makedirs(folder)
