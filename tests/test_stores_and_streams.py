@@ -112,6 +112,27 @@ def test_compacted_log_reads_the_same(spark, scratch):
     assert as_of == [(1, 11), (2, 20), (3, 30)]
 
 
+def test_new_stream_writes_after_the_versions_of_an_old_one(spark, small_tables, scratch):
+    from windlytics.sinks.keyed import first_version, read_latest_table, read_latest_versions, upsert_latest
+    from windlytics.sources.topic import stream_topic
+    from windlytics.streaming import live as live_jobs
+
+    # Made-up older score of a location that no message of the topic has, in version 7.
+    old = spark.sql("select 1D lon, 2D lat, timestamp'2016-01-01' window_start, timestamp'2016-01-01' window_end, 3D stoke")
+    upsert_latest(old, f"{scratch}/latest", 7, ["lon", "lat"], ["window_start"], live_jobs.LATEST_DDL)
+    topic = f"{scratch}/topic"
+    read_table(spark, small_tables, WIND_MESSAGES).write.parquet(topic)
+    for checkpoint in ("first", "second"):
+        live_jobs.run_until_done([live_jobs.start_scores(
+            stream_topic(spark, topic), f"{scratch}/log", f"{scratch}/latest", f"{scratch}/{checkpoint}", {"availableNow": True})])
+    assert first_version(spark, f"{scratch}/latest", "v=", f"{scratch}/first") == 8
+    assert first_version(spark, f"{scratch}/latest", "v=", f"{scratch}/second") > 8
+    _same(read_latest_table(spark, f"{scratch}/latest", live_jobs.LATEST_DDL),
+          live.latest_score_upsert(spark, small_tables).unionByName(old))
+    log = read_latest_versions(spark, f"{scratch}/log", ["lon", "lat", "window_start"], live_jobs.SCORE_DDL)
+    _same(log, live.live_stoke_scores(spark, small_tables).select(*log.columns))
+
+
 def test_live_jobs_over_several_micro_batches(spark, small_tables, scratch):
     from windlytics.sinks.documents import read_documents
     from windlytics.sinks.keyed import read_latest_table, read_latest_versions

@@ -12,12 +12,29 @@ Two forms, both idempotent per micro-batch (a replayed batch rewrites its own fo
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlytics.sinks.paths import child_names, exists
 
 
+def first_version(spark: SparkSession, path: str, prefix: str, source: str) -> int:
+    """The version that batch 0 of ``source`` has in the table at ``path``.
+
+    A stream with a new checkpoint numbers its batches from 0 again. Its versions follow all
+    that the table held when the stream first started, and a restart finds the same number.
+    ``prefix`` is that of the table's version folders, ``source`` the stream's checkpoint.
+    """
+    marker = f"{path}_sources/{hashlib.sha256(source.encode()).hexdigest()}"
+    if not exists(spark, f"{marker}/_SUCCESS"):
+        held = [int(n[len(prefix):]) for n in child_names(spark, path) if n.startswith(prefix)]
+        first = max(held, default=-1) + 1
+        spark.range(first, first + 1, 1, 1).write.mode("append").parquet(marker)
+    return spark.read.schema("id bigint").parquet(marker).agg(F.min("id")).first()[0]
+
+
 def append_version(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to the log at ``path`` (replacing a replay of it)."""
     batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

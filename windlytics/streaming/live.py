@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from windlytics.operators import messages
 from windlytics.operators.scoring import sliding_stoke
 from windlytics.sinks.documents import merge_daily_documents
-from windlytics.sinks.keyed import append_version, compact_versions, upsert_latest
+from windlytics.sinks.keyed import append_version, compact_versions, first_version, upsert_latest
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 # The daily upkeep rewrites the day partitions it touches; a minute of messages per rewrite
@@ -92,16 +92,19 @@ def start_scores(topic: DataFrame, scores_log: str, latest_table: str, checkpoin
                  trigger: dict | None = None, **score_args) -> StreamingQuery:
     """Windowed scores into a versioned log and the latest-score table, per micro-batch."""
     scores = score_stream(topic, **score_args)
+    log_start = first_version(topic.sparkSession, scores_log, "batch_id=", checkpoint_dir)
+    latest_start = first_version(topic.sparkSession, latest_table, "v=", checkpoint_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if not batch.isEmpty():
-            append_version(batch, scores_log, batch_id)
-            upsert_latest(latest_candidates(batch), latest_table, batch_id, ["lon", "lat"],
+            append_version(batch, scores_log, log_start + batch_id)
+            upsert_latest(latest_candidates(batch), latest_table, latest_start + batch_id, ["lon", "lat"],
                           ["window_start"], LATEST_DDL)
         batch.unpersist()
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            compact_versions(batch.sparkSession, scores_log, ["lon", "lat", "window_start"], SCORE_DDL, batch_id)
+            compact_versions(batch.sparkSession, scores_log, ["lon", "lat", "window_start"], SCORE_DDL,
+                             log_start + batch_id)
 
     return (_writer(scores, f"{checkpoint_dir}/scores", trigger or SCORE_TRIGGER, "update")
             .foreachBatch(each_batch).start())
@@ -111,13 +114,15 @@ def start_windowed_log(aggregated: DataFrame, log_path: str, checkpoint: str, ke
                        trigger: dict | None = None) -> StreamingQuery:
     """Any watermarked windowed aggregate, its updated rows written per micro-batch to a log
     keyed by ``keys`` (``ddl`` describes a row), compacted every :data:`COMPACT_EVERY` batches."""
+    start = first_version(aggregated.sparkSession, log_path, "batch_id=", checkpoint)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if not batch.isEmpty():
-            append_version(batch, log_path, batch_id)
+            append_version(batch, log_path, start + batch_id)
         batch.unpersist()
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            compact_versions(batch.sparkSession, log_path, keys, ddl, batch_id)
+            compact_versions(batch.sparkSession, log_path, keys, ddl, start + batch_id)
 
     return _writer(aggregated, checkpoint, trigger, "update").foreachBatch(each_batch).start()
 
