@@ -5,7 +5,7 @@ and carries a checksum, so blocks are read, checked and lost independently. For
 model first asks whether it is the one that last followed the two ids before, then whether it
 is the one that last followed the id before; both chances are mixed from how often either
 prediction held. What is left is coded with adaptive order-0 counts, four bits at a time.
-Hundreds of blocks are coded side by side, one id of each per step, in numpy arrays.
+Up to 2,048 blocks are coded side by side, one id of each per step, in numpy arrays.
 """
 
 from __future__ import annotations
@@ -24,117 +24,137 @@ from windlytics.llm.tokens import text_ids
 from windlytics.session import new_work_path
 
 BLOCK = 4096  # ids in a block
-LANES = 512  # blocks coded side by side
-SLOTS = 8192  # remembered successors per order
+LANES = 2048  # blocks coded side by side
+SLOTS = 4096  # remembered successors per order
 STEP = 14  # what an id adds to its order-0 counts; a block's total stays below 2^16
-SCALE = 4096  # total of a yes/no chance
-TOP, BOTTOM, WORD = np.uint64(1 << 24), np.uint64(1 << 16), np.uint64(0xFFFFFFFF)
-EIGHT = np.uint64(8)
-
-
-class _Coder:
-    """Carry-free 32-bit range coder over many blocks; without ``data`` it writes, else it reads."""
-
-    def __init__(self, lanes: int, data: list[bytes] | None = None):
-        self.low = np.zeros(lanes, np.uint64)
-        self.range = np.full(lanes, WORD)
-        self.at = np.zeros(lanes, np.int64)
-        self.reads = data is not None
-        if self.reads:
-            self.bytes = np.zeros((lanes, max(map(len, data), default=0) + 8), np.uint8)
-            for row, part in zip(self.bytes, data, strict=True):
-                row[:len(part)] = np.frombuffer(part, np.uint8)
-            self.code_value = self.bytes[:, :4].astype(np.uint64) @ np.array([1 << 24, 1 << 16, 1 << 8, 1], np.uint64)
-            self.at += 4
-        else:
-            self.bytes = np.zeros((lanes, 2 * BLOCK), np.uint8)
-
-    def code(self, lanes: np.ndarray, ends: np.ndarray, symbols: np.ndarray | None) -> np.ndarray:
-        """Code one symbol per lane; ``ends`` has the running totals of its counts, from 0."""
-        low, size = self.low[lanes], self.range[lanes] // ends[:, -1]
-        each = np.arange(lanes.size)
-        if self.reads:
-            found = (self.code_value[lanes] - low & WORD) // size
-            symbols = (ends[:, 1:-1] <= found[:, None]).sum(axis=1)
-        begin = ends[each, symbols].astype(np.uint64)
-        low = low + size * begin
-        size = size * (ends[each, symbols + 1] - begin)
-        while True:
-            settled = (low ^ low + size) < TOP
-            small = ~settled & (size < BOTTOM)
-            if small.any():
-                size[small] = (~low[small] + np.uint64(1)) & BOTTOM - np.uint64(1)
-            more = np.flatnonzero(settled | small)
-            if not more.size:
-                break
-            some = lanes[more]
-            if self.at[some].max() + 8 > self.bytes.shape[1]:
-                self.bytes = np.pad(self.bytes, ((0, 0), (0, self.bytes.shape[1])))
-            if self.reads:
-                self.code_value[some] = (self.code_value[some] << EIGHT | self.bytes[some, self.at[some]]) & WORD
-            else:
-                self.bytes[some, self.at[some]] = low[more] >> np.uint64(24) & np.uint64(255)
-            self.at[some] += 1
-            low[more] = low[more] << EIGHT & WORD
-            size[more] = size[more] << EIGHT & WORD
+DIGIT = 16  # bits the coder writes at once
+ONE = 1 << DIGIT  # a certain chance
+FULL, LOW = 1 << 3 * DIGIT, 1 << 2 * DIGIT  # the coder's range stays between these
+ADDED = np.where(np.arange(16) >= np.arange(16)[:, None], STEP, 0).astype(np.uint16)  # to running totals, by symbol
+SHARE = np.array([ONE // max(n, 1) for n in range(17)])
+
+
+class _Writer:
+    """Range coder over many blocks. A digit keeps the carries into it until the end."""
+
+    reads = False
+
+    def __init__(self, lanes: int):
+        self.low, self.range = np.zeros(lanes, np.int64), np.full(lanes, FULL)
+        self.digits, self.at = np.zeros((lanes, BLOCK), np.int32), np.zeros(lanes, np.int64)
+
+    def narrow(self, lanes, unit: np.ndarray, begin: np.ndarray, end: np.ndarray) -> None:
+        """Go on with the part from ``begin`` to ``end``, in units, of each lane's range."""
+        low, size = self.low[lanes] + begin * unit, (end - begin) * unit
+        short = np.flatnonzero(size < LOW)
+        if short.size:
+            rows = short if isinstance(lanes, slice) else lanes[short]
+            at, part = self.at[rows], low[short]
+            if at.max() + 2 > self.digits.shape[1]:
+                self.digits = np.pad(self.digits, ((0, 0), (0, self.digits.shape[1])))
+            self.digits[rows, at] = part >> 2 * DIGIT
+            self.at[rows] = at + 1
+            low[short] = (part & LOW - 1) << DIGIT
+            size[short] <<= DIGIT
         self.low[lanes], self.range[lanes] = low, size
-        return symbols
 
     def written(self) -> list[bytes]:
-        for shift in (24, 16, 8, 0):
-            self.bytes[np.arange(self.at.size), self.at] = self.low >> np.uint64(shift) & np.uint64(255)
-            self.at += 1
-        return [row[:n].tobytes() for row, n in zip(self.bytes, self.at.tolist(), strict=True)]
-
-
-def _run(coder: _Coder, sizes: np.ndarray, ids: np.ndarray) -> None:
-    """Code all blocks, the longest first; ``ids`` (block, place) is read or filled in."""
+        self.digits[np.arange(self.at.size), self.at] = self.low + LOW - 1 >> 2 * DIGIT  # zeros follow
+        while (carry := self.digits >> DIGIT).any():
+            self.digits &= ONE - 1
+            self.digits[:, :-1] += carry[:, 1:]
+        return [row[:n + 1].astype("<u2").tobytes() for row, n in zip(self.digits, self.at.tolist(), strict=True)]
+
+
+class _Reader:
+    """The reverse of :class:`_Writer`; ``ahead`` is how far into its range each lane's data points."""
+
+    reads = True
+
+    def __init__(self, data: list[bytes]):
+        self.digits = np.zeros((len(data), max(map(len, data), default=0) // 2 + 4), np.uint16)
+        for row, part in zip(self.digits, data, strict=True):
+            row[:len(part) // 2] = np.frombuffer(part, "<u2")
+        self.ahead = self.digits[:, :3].astype(np.int64) @ np.array([LOW, ONE, 1])
+        self.range, self.at = np.full(len(data), FULL), np.full(len(data), 3)
+
+    def narrow(self, lanes, unit: np.ndarray, begin: np.ndarray, end: np.ndarray) -> None:
+        ahead, size = self.ahead[lanes] - begin * unit, (end - begin) * unit
+        short = np.flatnonzero(size < LOW)
+        if short.size:
+            rows = short if isinstance(lanes, slice) else lanes[short]
+            at = self.at[rows]
+            ahead[short] = ahead[short] << DIGIT | self.digits[rows, np.minimum(at, self.digits.shape[1] - 1)]
+            self.at[rows] = at + 1
+            size[short] <<= DIGIT
+        self.ahead[lanes], self.range[lanes] = ahead, size
+
+
+def _run(coder: _Writer | _Reader, sizes: np.ndarray, ids: np.ndarray) -> None:
+    """Code all blocks, the longest first; ``ids`` (place, block) is read or filled in."""
     lanes = sizes.size
-    # Running totals of 16 counts for every prefix of 0, 4, 8 and 12 bits.
-    counts = np.tile(np.arange(17, dtype=np.uint16), (lanes, 1 + 16 + 256 + 4096, 1))
-    after = np.zeros((2, lanes, SLOTS), np.uint16)  # the id that last followed, by order
-    trust = np.zeros((2, lanes, SLOTS), np.uint8)  # how often in a row it did
-    chance = np.full((2, lanes, 2, 8), SCALE // 2, np.int64)  # that a prediction holds, by question, order and trust
-    before = np.zeros((2, lanes), np.int64)
-    above = np.arange(17)
-
-    for place in range(int(sizes.max(initial=0))):
-        live = np.arange(np.searchsorted(-sizes, -place, side="left"))
-        one, two = before[0, live], before[1, live]
-        slot = [(one * 40503 + two * 30011 >> 3) % SLOTS, one % SLOTS]
-        guess = [after[o, live, slot[o]].astype(np.int64) for o in (0, 1)]
-        sure = [trust[o, live, slot[o]] for o in (0, 1)]
-        truth = None if coder.reads else ids[live, place].astype(np.int64)
-        value = np.full(live.size, -1)
-        open_ = np.arange(live.size)
-        for question in (0, 1):
-            if question:
-                open_ = open_[guess[0][open_] != guess[1][open_]]
-            rows, weights = live[open_], [1 + sure[o][open_].astype(np.int64) for o in (0, 1)]
-            each = [chance[question, rows, o, sure[o][open_]] for o in (0, 1)]
-            mixed = (each[0] * weights[0] + each[1] * weights[1]) // (weights[0] + weights[1])
-            ends = np.zeros((open_.size, 3), np.uint64)
-            ends[:, 1], ends[:, 2] = mixed.clip(32, SCALE - 32), SCALE
-            no = coder.code(rows, ends, None if truth is None else (truth[open_] != guess[question][open_]).astype(np.int64))
-            for o in (0, 1):
-                chance[question, rows, o, sure[o][open_]] += ((1 - no) * SCALE - each[o]) >> 4
-            value[open_[no == 0]] = guess[question][open_[no == 0]]
-            open_ = np.flatnonzero(value < 0)
-        if open_.size:
-            rows = live[open_]
-            known = np.zeros(rows.size, np.int64)
-            for shift, first in ((12, 0), (8, 1), (4, 17), (0, 273)):
-                ends = counts[rows, first + known]
-                bits = coder.code(rows, ends.astype(np.uint64), None if truth is None else truth[open_] >> shift & 15)
-                counts[rows, first + known] = ends + np.uint16(STEP) * (above > bits[:, None]).astype(np.uint16)
-                known = known << 4 | bits
-            value[open_] = known
-        ids[live, place] = value
+    # Running totals of 16 counts for every prefix of 0, 4 and 8 bits; those of 12 bits share 1,024 places.
+    prefixes = 1 + 16 + 256 + 1024
+    counts = np.tile(np.arange(1, 17, dtype=np.uint16), lanes * prefixes).view("V32")
+    after = np.zeros((2, lanes * SLOTS), np.uint32)  # by order: 8 * the id that last followed + how often in a row it did
+    # By question and order: the chance that a prediction holds, for each trust in it and whether both orders agree.
+    chance = np.full((2, 2, lanes * 16), ONE // 2)
+    lane = np.arange(lanes)
+    one, two = np.zeros((2, lanes), np.int64)
+    ends = np.searchsorted(-sizes, -np.arange(int(sizes.max(initial=0))), side="left")
+
+    for place, n in enumerate(ends.tolist()):
+        live, one, two = slice(0, n), one[:n], two[:n]
+        slots = [lane[live] * SLOTS + ((one * 40503 + two * 30011 >> 3) & SLOTS - 1), lane[live] * SLOTS + (one & SLOTS - 1)]
+        known = [after[o].take(slots[o]).astype(np.int64) for o in (0, 1)]
+        guess, sure = [k >> 3 for k in known], [k & 7 for k in known]
+        agree = guess[0] == guess[1]
+        cells = [lane[live] * 16 + agree * 8 + s for s in sure]
+        share = SHARE.take(sure[0] + sure[1] + 2)
+        each = [[chance[q, o].take(cells[o]) for o in (0, 1)] for q in (0, 1)]
+        mixed = [np.minimum(np.maximum((e[0] * (sure[0] + 1) + e[1] * (sure[1] + 1)) * share >> DIGIT, 64), ONE - 64) for e in each]
+        # The id is the order-2 guess below `first`, else the order-1 guess below `second`, else neither.
+        first = mixed[0]
+        second = first + ((ONE - first) * mixed[1] >> DIGIT) * ~agree
+        unit = coder.range[live] >> DIGIT
+        if coder.reads:
+            found = coder.ahead[live] // unit
+            held, other = found < first, found < second
+        else:
+            truth = ids[place, live].astype(np.int64)
+            held = truth == guess[0]
+            other = held | (truth == guess[1])
+        coder.narrow(live, unit, np.where(held, 0, np.where(other, first, second)),
+                     np.where(held, first, np.where(other, second, ONE)))
+        asked = ~(held | agree)
+        for o in (0, 1):
+            chance[0, o][cells[o]] = each[0][o] + (held * ONE - each[0][o] >> 4)
+            chance[1, o][cells[o]] = each[1][o] + (other * ONE - each[1][o] >> 4) * asked
+        value = np.where(held, guess[0], guess[1])
+        rows = np.flatnonzero(~other)
+        if rows.size:
+            prefix = np.zeros(rows.size, np.int64)
+            row_starts, at = rows * prefixes, np.arange(rows.size) * 16
+            for shift, level in ((12, 0), (8, 1), (4, 17), (0, 273)):
+                cell = row_starts + level + (prefix & 1023)
+                totals = counts.take(cell).view(np.uint16).reshape(-1, 16)
+                unit = coder.range[rows] // totals[:, 15]
+                if coder.reads:
+                    found = np.minimum(coder.ahead[rows] // unit, totals[:, 15] - 1).astype(np.uint16)
+                    below = np.bitwise_count((totals <= found[:, None]).view(np.uint64))
+                    bits = (below[:, 0] + below[:, 1]).astype(np.int64)
+                else:
+                    bits = truth[rows] >> shift & 15
+                flat = totals.ravel()
+                coder.narrow(rows, unit, flat.take(at + bits - 1).astype(np.int64) * (bits > 0), flat.take(at + bits).astype(np.int64))
+                counts[cell] = (totals + ADDED.take(bits, axis=0)).view("V32").ravel()
+                prefix = prefix << 4 | bits
+            value[rows] = prefix
+        if coder.reads:
+            ids[place, live] = value
         for o in (0, 1):
-            held = guess[o] == value
-            trust[o, live, slot[o]] = np.where(held, np.minimum(sure[o] + 1, 7), 0)
-            after[o, live, slot[o]] = value
-        before[1, live], before[0, live] = one, value
+            after[o][slots[o]] = (value << 3 | np.minimum(sure[o] + 1, 7) * (guess[o] == value)).astype(np.uint32)
+        one, two = value, one
 
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
@@ -144,18 +164,18 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     ids = np.zeros((len(blocks), int(sizes.max(initial=0))), np.uint16)
     for row, i in zip(ids, order, strict=True):
         row[:blocks[i].size] = blocks[i]
-    coder = _Coder(len(blocks))
-    _run(coder, sizes, ids)
+    coder = _Writer(len(blocks))
+    _run(coder, sizes, np.ascontiguousarray(ids.T))
     return [data for _, data in sorted(zip(order, coder.written(), strict=True))]
 
 
 def decode_blocks(data: list[bytes], lengths: list[int]) -> list[np.ndarray]:
     order = sorted(range(len(data)), key=lambda i: -lengths[i])
     sizes = np.array([lengths[i] for i in order], np.int64)
-    ids = np.zeros((len(data), int(sizes.max(initial=0))), np.uint16)
-    _run(_Coder(len(data), [data[i] for i in order]), sizes, ids)
+    ids = np.zeros((int(sizes.max(initial=0)), len(data)), np.uint16)
+    _run(_Reader([data[i] for i in order]), sizes, ids)
     out: list = [None] * len(data)
-    for row, i in zip(ids, order, strict=True):
+    for row, i in zip(np.ascontiguousarray(ids.T), order, strict=True):
         out[i] = row[:lengths[i]]
     return out
 
