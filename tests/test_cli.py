@@ -10,7 +10,8 @@ def test_reports_cover_the_jobs():
     for expected in ["archive_daily_summary", "station_catalog_build", "live_stoke_scores", "grid_cell_stoke",
                      "observation_compaction", "api_wind_extract", "catalog_json_write"]:
         assert expected in names
-    assert set(JOBS) == {"build_station_catalog", "roll_up_archive", "compact_observations", "publish_api_winds"}
+    assert set(JOBS) == {"build_station_catalog", "roll_up_archive", "roll_up_archive_by_catalog_file",
+                         "compact_observations", "publish_api_winds"}
 
 
 def test_report_writes_parquet(spark, small_tables, scratch):

@@ -8,7 +8,12 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from windlytics.functions import clean_int, decimal_or_null
+from windlytics.operators import daily as daily_operators
+from windlytics.operators import observations as observation_operators
+from windlytics.operators import responses as response_operators
+from windlytics.operators import stations as station_operators
 from windlytics.plans import archive, catalog, messages, observations, responses, stations
+from windlytics.sources.tables import read_table
 
 INT_RE = re.compile(r"^\s*[+-]?[0-9]+\s*$")
 DEC_RE = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
@@ -69,6 +74,20 @@ BATCH_JOBS = [archive.archive_daily_summary, archive.archive_hourly_readings, ar
               responses.api_wind_extract, observations.observation_compaction, observations.all_source_daily_summary]
 
 
+# What the writing jobs store; the reports of the same results read finished files.
+def catalog_rows(spark, tables):
+    return station_operators.build_catalog(read_table(spark, tables, "station_lines"))
+
+
+def wind_messages(spark, tables):
+    return response_operators.extract_wind_messages(read_table(spark, tables, "api_responses"))
+
+
+def compacted_documents(spark, tables):
+    docs = observation_operators.scan_documents(read_table(spark, tables, "observation_hits"))
+    return daily_operators.daily_documents(daily_operators.keep_dated(docs), precombine=True)
+
+
 def _plan(df):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -77,7 +96,7 @@ def _plan(df):
 
 
 def test_no_python_in_plans_and_catalog_is_broadcast(spark, small_tables):
-    for job in BATCH_JOBS:
+    for job in [*BATCH_JOBS, catalog_rows, wind_messages, compacted_documents]:
         plan = _plan(job(spark, small_tables))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
     assert "BroadcastHashJoin" in _plan(archive.archive_known_station_readings(spark, small_tables))

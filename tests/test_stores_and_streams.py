@@ -6,7 +6,10 @@ from windlytics.operators import daily, messages, scoring
 from windlytics.plans import archive, catalog, live, stations
 from windlytics.plans import messages as message_jobs
 from windlytics.sinks.documents import merge_daily_documents, read_daily_documents, read_documents, write_daily_documents
+from windlytics.sinks.keyed import read_latest_table
 from windlytics.sources.tables import WIND_MESSAGES, read_table
+from windlytics.streaming.live import LATEST_DDL
+from windlytics.streaming.restart import live_paths, run_live_pipeline, start_live_pipeline
 from tests.compare import normalise, spark_rows
 
 
@@ -210,3 +213,24 @@ def test_topic_stored_as_a_folder_reads_the_same(spark, small_tables, scratch):
     for job in (live.live_stoke_scores, live.event_time_stoke):
         rows = lambda folder, job=job: sorted((r["lon"], r["lat"], r["window_start"], r["n"]) for r in job(spark, folder).collect())
         assert rows(scratch) == rows(small_tables) != []
+
+
+def test_live_pipeline_reads_the_topic_once_and_resumes(spark, small_tables, scratch):
+    topic = read_table(spark, small_tables, WIND_MESSAGES)
+    source, work = f"{scratch}/topic", f"{scratch}/live"
+    half = topic.agg(F.expr("percentile_approx(broker_time, 0.5)")).first()[0]
+    topic.filter(F.col("broker_time") <= half).write.parquet(source)
+    run_live_pipeline(spark, source, work, {"availableNow": True})
+    topic.filter(F.col("broker_time") > half).write.mode("append").parquet(source)
+    # The second run is a continuous one: all its queries run side by side until they are stopped.
+    queries = start_live_pipeline(spark, source, work, {"processingTime": "1 second"})
+    for q in queries:
+        q.processAllAvailable()
+    read_topic = [q for q in queries if any(s.description.endswith("/topic]") for s in q.lastProgress.sources)]
+    for q in queries:
+        q.stop()
+    assert len(read_topic) == 1
+    paths = live_paths(work)
+    want = live.live_observation_ingest(spark, small_tables)
+    _same(spark.read.parquet(paths["documents"]).select(*want.columns), want)
+    _same(read_latest_table(spark, paths["latest"], LATEST_DDL), live.latest_score_upsert(spark, small_tables))

@@ -20,8 +20,11 @@ def classify_messages(msgs: DataFrame) -> DataFrame:
     """Every message with its fields parsed and ``reason`` (null when valid).
 
     Reasons, the first that applies: ``null_value``, ``field_count`` (not exactly five
-    fields, the empty text included), ``bad_coordinate``, ``bad_time``.
+    fields, the empty text included), ``bad_coordinate``, ``bad_time``. Messages that were
+    classified before, as stored by the live intake, are returned as they are.
     """
+    if "reason" in msgs.columns:
+        return msgs
     fields = F.split(F.col("value"), ",")
     f = msgs.select("*", fields.alias("_f"))
     lon_text, lat_text = F.get("_f", 0), F.get("_f", 1)

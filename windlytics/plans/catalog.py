@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlytics.operators import archive, catalog, daily, stations
+from windlytics.operators import catalog, stations
+from windlytics.plans import jobs
 from windlytics.session import new_work_path
 from windlytics.sinks.catalog import write_catalog
-from windlytics.sources.tables import CATALOG_FILES, HOURLY_LINES, STATION_LINES, read_table
+from windlytics.sinks.documents import read_daily_documents
+from windlytics.sources.tables import CATALOG_FILES, STATION_LINES, read_table
 
 
 def catalog_file_read(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,11 +26,9 @@ def catalog_vs_snapshots_diff(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def archive_daily_from_catalog_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily archive documents located with the newest legacy catalog file."""
-    newest = catalog.newest_catalog(read_table(spark, tables_dir, CATALOG_FILES))
-    located_by = newest.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    readings = archive.hourly_readings(read_table(spark, tables_dir, HOURLY_LINES))
-    return daily.daily_documents(daily.keep_dated(archive.attach_coordinates(readings, located_by)))
+    """The stored daily archive documents located with the newest legacy catalog file."""
+    written = jobs.roll_up_archive_by_catalog_file(spark, tables_dir, new_work_path(spark, "archive-by-file"))
+    return read_daily_documents(spark, written["daily"])
 
 
 def catalog_json_write(spark: SparkSession, tables_dir: str) -> DataFrame:

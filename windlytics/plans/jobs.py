@@ -5,12 +5,14 @@ message publishing. Each reads a folder of landed tables and writes under ``out_
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from windlytics.operators import archive, daily, observations, responses, stations
+from windlytics.operators import archive, catalog, daily, observations, responses, stations
 from windlytics.sinks.catalog import write_catalog
 from windlytics.sinks.documents import write_daily_documents
 from windlytics.sinks.topic import publish_messages
-from windlytics.sources.tables import API_RESPONSES, HOURLY_LINES, OBSERVATION_HITS, STATION_LINES, read_table
+from windlytics.sources.tables import (
+    API_RESPONSES, CATALOG_FILES, HOURLY_LINES, OBSERVATION_HITS, STATION_LINES, read_table)
 from windlytics.sources.text import scan_text_lines
 
 
@@ -43,12 +45,25 @@ def roll_up_archive(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     missing from the catalog to ``unknown_station_readings/``. A rerun replaces whole days.
     """
     lines = read_table(spark, tables_dir, HOURLY_LINES)
-    catalog = stations.build_catalog(read_table(spark, tables_dir, STATION_LINES))
+    built = stations.build_catalog(read_table(spark, tables_dir, STATION_LINES))
     readings = archive.hourly_readings(lines)
     archive.line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/line_rejects")
-    archive.unknown_station_readings(readings, catalog).write.mode("overwrite").parquet(
+    archive.unknown_station_readings(readings, built).write.mode("overwrite").parquet(
         f"{out_dir}/unknown_station_readings")
-    docs = daily.daily_documents(daily.keep_dated(archive.attach_coordinates(readings, catalog)))
+    docs = daily.daily_documents(daily.keep_dated(archive.attach_coordinates(readings, built)))
+    write_daily_documents(docs, f"{out_dir}/daily")
+    return {"daily": f"{out_dir}/daily"}
+
+
+def roll_up_archive_by_catalog_file(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
+    """Turn the hourly archive into daily documents, located by the newest JSON catalog file.
+
+    Documents are partitioned by date; a rerun replaces whole days.
+    """
+    newest = catalog.newest_catalog(read_table(spark, tables_dir, CATALOG_FILES))
+    located_by = newest.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    readings = archive.hourly_readings(read_table(spark, tables_dir, HOURLY_LINES))
+    docs = daily.daily_documents(daily.keep_dated(archive.attach_coordinates(readings, located_by)))
     write_daily_documents(docs, f"{out_dir}/daily")
     return {"daily": f"{out_dir}/daily"}
 
@@ -80,11 +95,11 @@ def roll_up_archive_objects(spark: SparkSession, archive_path: str, stations_pat
     distributed count, so the same operators apply.
     """
     lines = scan_text_lines(spark, archive_path)
-    catalog = stations.build_catalog(scan_text_lines(spark, stations_path))
+    built = stations.build_catalog(scan_text_lines(spark, stations_path))
     readings = archive.hourly_readings(lines)
     archive.line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/line_rejects")
-    archive.unknown_station_readings(readings, catalog).write.mode("overwrite").parquet(
+    archive.unknown_station_readings(readings, built).write.mode("overwrite").parquet(
         f"{out_dir}/unknown_station_readings")
-    docs = daily.daily_documents(daily.keep_dated(archive.attach_coordinates(readings, catalog)))
+    docs = daily.daily_documents(daily.keep_dated(archive.attach_coordinates(readings, built)))
     write_daily_documents(docs, f"{out_dir}/daily")
     return {"daily": f"{out_dir}/daily"}

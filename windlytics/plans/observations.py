@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlytics.operators import archive, daily, observations, scoring, stations
+from windlytics.plans import jobs
+from windlytics.session import new_work_path
+from windlytics.sinks.documents import read_daily_documents
 from windlytics.sources.tables import HOURLY_LINES, OBSERVATION_HITS, STATION_LINES, read_table
 
 
@@ -24,9 +27,9 @@ def duplicate_observation_docs(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def observation_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored observations rolled up into daily documents per location and day."""
-    docs = daily.keep_dated(observations.scan_documents(_hits(spark, tables_dir)))
-    return daily.daily_documents(docs, precombine=True)
+    """Stored observations rolled up into a store of daily documents, read back."""
+    written = jobs.compact_observations(spark, tables_dir, new_work_path(spark, "compaction"))
+    return read_daily_documents(spark, written["daily"])
 
 
 def stored_observation_stoke(spark: SparkSession, tables_dir: str) -> DataFrame:

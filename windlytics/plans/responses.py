@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windlytics.operators import responses
+from windlytics.plans import jobs
+from windlytics.session import new_work_path
+from windlytics.sinks.topic import LANDED_DDL
 from windlytics.sources.tables import API_RESPONSES, read_table
 
 
@@ -13,8 +17,13 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_wind_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wind messages ``lon,lat,wind,date,time`` of every readable response."""
-    return responses.extract_wind_messages(_responses(spark, tables_dir))
+    """The message ``lon,lat,wind,date,time`` of every readable response, as published to a topic,
+    with its fields. Unreadable responses are quarantined."""
+    topic = jobs.publish_api_winds(spark, tables_dir, new_work_path(spark, "api-winds"))["topic"]
+    types = {"lon": "double", "lat": "double", "wind": "int", "date": "string", "time": "string"}
+    texts = F.split("value", ",")
+    fields = [F.nullif(texts[i], F.lit("")).try_cast(t).alias(name) for i, (name, t) in enumerate(types.items())]
+    return spark.read.schema(LANDED_DDL).parquet(topic).select(F.col("source_id").alias("response_id"), *fields, "value")
 
 
 def api_response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

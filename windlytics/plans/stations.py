@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windlytics.operators import archive, stations
+from windlytics.plans import jobs
+from windlytics.session import new_work_path
 from windlytics.sources.tables import HOURLY_LINES, STATION_LINES, read_table
 
 
@@ -33,8 +35,11 @@ def snapshot_last_line_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_catalog_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged catalog of each station's latest coordinates over 2007-06..2017-01."""
-    return stations.build_catalog(_lines(spark, tables_dir))
+    """The merged catalog of each station's latest coordinates over 2007-06..2017-01, as the
+    catalog job wrote it beside its JSON file, rejected lines and missing months."""
+    out = new_work_path(spark, "station-catalog")
+    jobs.build_station_catalog(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/catalog")
 
 
 def snapshot_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` where it does not exist."""
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     p, fs = _fs(spark, path)

@@ -3,6 +3,8 @@
 Every job is a Structured Streaming query over the topic with its own checkpoint, so a
 restart resumes where the last committed micro-batch ended:
 
+* :func:`start_intake` reads and parses the topic once into a store of messages, which the other
+  jobs can take in place of the topic.
 * :func:`start_observation_ingest` appends one observation document per valid message with
   the file sink (exactly-once through its commit log) and quarantines the rest.
 * :func:`start_scores` keeps sliding-window statistics in the state store (watermarked on
@@ -30,6 +32,7 @@ from windlytics.operators import messages
 from windlytics.operators.scoring import sliding_stoke
 from windlytics.sinks.documents import merge_daily_documents
 from windlytics.sinks.keyed import append_version, compact_versions, first_version, upsert_latest
+from windlytics.sinks.paths import make_folder
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 # The daily upkeep rewrites the day partitions it touches; a minute of messages per rewrite
@@ -52,6 +55,21 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "a
             .trigger(**(trigger or DEFAULT_TRIGGER)))
 
 
+def start_intake(topic: DataFrame, messages_path: str, checkpoint_dir: str,
+                 trigger: dict | None = None) -> tuple[StreamingQuery, DataFrame]:
+    """Parse the topic into ``messages_path``; the query, and the stored messages as a stream.
+
+    However many jobs take that stream, each message is read from the topic and parsed once. With
+    an ``availableNow`` trigger all messages there are stored on return.
+    """
+    spark, parsed = topic.sparkSession, messages.classify_messages(topic)
+    make_folder(spark, messages_path)  # a stream can't start from a missing folder
+    query = _writer(parsed, f"{checkpoint_dir}/intake", trigger).format("parquet").start(messages_path)
+    if trigger and trigger.get("availableNow"):
+        run_until_done([query])
+    return query, spark.readStream.schema(parsed.schema).parquet(messages_path)
+
+
 def start_observation_ingest(topic: DataFrame, docs_path: str, rejects_path: str, checkpoint_dir: str,
                              trigger: dict | None = None) -> list[StreamingQuery]:
     """Append observation documents and quarantined messages, each sink with its own checkpoint."""
@@ -167,8 +185,11 @@ def start_preview(topic: DataFrame, checkpoint_dir: str, rows: int = 10, trigger
 
 
 def run_until_done(queries: list[StreamingQuery]) -> None:
-    """Wait for ``availableNow`` queries to finish; re-raise a query's failure."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+    """Wait until all ``queries`` have ended. If one fails, stop the others and raise its failure."""
+    try:
+        while not all([q.awaitTermination(1) for q in queries]):
+            pass
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
