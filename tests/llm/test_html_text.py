@@ -37,3 +37,17 @@ def test_frame_of_a_site_is_removed(spark):
     assert got[3] == "Story 3 tells of 21\nCommon closing line"
     assert got[100] == "One page many times" and got[200] == "Without host" and got[201] == ""
     assert extract_main_text(frame.limit(0)).count() == 0
+
+
+def test_articles_copied_over_a_site_stay(spark):
+    story = lambda i: f"<h1>Title {i}</h1>" + "".join(f"<p>Part {k} of story {i} goes on for a while</p>" for k in range(6))
+    page = lambda n, i, more="": f"<body><!-- {n} --><div class=x7>Read on paper too</div><article>{story(i)}{more}</article></body>"
+    few = [(n, "http://few.example/", page(n, min(n, 1))) for n in range(5)]
+    many = [(100 + n, "http://many.example/", page(n, max(0, n - 40), "<div class=k2>Printed by us</div>")) for n in range(60)]
+    near = [(200 + n, "http://near.example/", page(n, max(0, n - 40), f"<p>Seen {n} times</p>")) for n in range(60)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(
+        spark.createDataFrame(few + many + near, "page_id bigint, url string, html string")).collect()}
+    whole = lambda i: "\n".join([f"Title {i}", *(f"Part {k} of story {i} goes on for a while" for k in range(6))])
+    assert all(got[n].endswith(whole(min(n, 1))) for n in range(5))
+    assert all(got[100 + n] == whole(max(0, n - 40)) for n in range(60))
+    assert all(got[200 + n].endswith(f"{whole(max(0, n - 40))}\nSeen {n} times") for n in range(60))

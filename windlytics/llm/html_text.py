@@ -95,6 +95,31 @@ def _key(path: tuple[str, ...]) -> int:
     return xxhash.xxh64_intdigest("/".join(path).encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+def _article_texts(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], list[str]]:
+    """Texts by path, of the paths in an article or main element, or of all if there is none."""
+    texts: dict[tuple[str, ...], list[str]] = {}
+    for path, text in blocks:
+        texts.setdefault(path, []).append(text)
+    return {path: some for path, some in texts.items() if any(s.split(".")[0] in ("article", "main") for s in path)} or texts
+
+
+def _page_nodes(page: str | None) -> list[tuple[int, int, bool, int]]:
+    """``page, branch, style, value`` for the style tree: the texts and block counts of each path.
+
+    A text's ``page`` is the company it keeps: the longest text of the fullest other path of the
+    article. So an article's own texts count once however often it is copied, also if the
+    copies differ in places, while frame stands beside another article each time.
+    """
+    blocks = page_blocks(page)
+    article = _article_texts(blocks)
+    fullest = sorted(article, key=lambda path: -sum(map(len, article[path])))[:2]
+    beside = {path: _key((max(article[path], key=len),)) for path in fullest}
+    company = lambda path: next((beside[other] for other in fullest if other != path), 0)
+    same = _key(tuple(text for some in article.values() for text in some))
+    found = [(company(path), _key(path), False, _key((text,))) for path, text in set(blocks)]
+    return found + [(same, _key(path), True, n) for path, n in Counter(path for path, _ in blocks).items()]
+
+
 def host_of(url: Column) -> Column:
     """Lower-case host of ``url``; null without one."""
     host = F.regexp_extract(F.lower(url), "^[a-z][a-z0-9+.-]*://([^/?#]+)", 1)
@@ -104,13 +129,13 @@ def host_of(url: Column) -> Column:
 def unimportant_branches(pages: DataFrame, threshold: float = 0.3, least_pages: int = 5, share: float = 0.2) -> DataFrame:
     """``host, low``: the branches of each host's style tree that are frame rather than article.
 
-    A branch is an element path with text. A text on c of a host's m different pages has entropy
-    log c / log m over them; the content importance is one minus the mean of that. The
+    A branch is an element path with text. A text beside c different articles of a host's m has
+    entropy log c / log m over them; the content importance is one minus the mean of that. The
     presentation importance is the entropy of how many blocks the branch has on a page, and
     counts for a tenth. An inner branch is frame when all below it is, so only paths with text
-    are judged. Judged are hosts with ``least_pages`` different pages, and branches with one
-    text on a ``share`` of them, which also bounds how many branches a host can list.
-    Copies of a page count once.
+    are judged. Judged are hosts with ``least_pages`` different articles, and branches with one
+    text beside a ``share`` of them, which also bounds how many branches a host can list.
+    Pages with the same article count once.
     """
     schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("branch", pa.int64()), ("style", pa.bool_()), ("value", pa.int64())])
 
@@ -118,17 +143,14 @@ def unimportant_branches(pages: DataFrame, threshold: float = 0.3, least_pages:
         for batch in batches:
             rows = []
             for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                digest = xxhash.xxh64_intdigest((page or "").encode("utf-8", "surrogatepass")) - (1 << 63)
-                found = [(_key(path), _key((text,))) for path, text in page_blocks(page)]
-                rows += [(host, digest, branch, False, text) for branch, text in set(found)]
-                rows += [(host, digest, branch, True, n) for branch, n in Counter(b for b, _ in found).items()]
+                rows += [(host, *node) for node in _page_nodes(page)]
             columns = list(zip(*rows, strict=True)) or [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host is not null")
     seen, _ = stored(hosted.mapInArrow(nodes, "host string, page bigint, branch bigint, style boolean, value bigint").distinct(),
                      "style-tree")
-    total, path = stored(seen.groupBy("host").agg(F.approx_count_distinct("page", 0.02).alias("pages")).where(
+    total, path = stored(seen.where("style").groupBy("host").agg(F.approx_count_distinct("page", 0.02).alias("pages")).where(
         F.col("pages") >= least_pages), "site-sizes")
     values = seen.groupBy("host", "branch", "style", "value").agg(F.count("*").alias("c")).withColumn("weight", F.col("c") * F.log("c"))
     content = lambda column: F.sum(F.when(~F.col("style"), F.col(column)))
