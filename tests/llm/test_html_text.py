@@ -26,6 +26,24 @@ def test_broken_and_empty_pages():
     assert len(texts("<div>" * 3000 + "deep")) == 1
 
 
+def test_article_in_a_noise_named_wrapper():
+    story = "<article><h1>Head</h1><p>A story</p><form><p>Mail</p></form></article>"
+    side = "<div class=sidebar><article><p>Teaser</p></article></div>"
+    for page in (f'<div class="content-sidebar-wrap"><p>Top</p>{story}{side}</div>', f'<div class="page no-sidebar">{story}</div>{side}',
+                 f"<form id=f><div>Menu</div>{story}</form>", f"<form><div class=menu>Menu</div><main>{story}</main></form>",
+                 f"<main><div class=no-sidebar>{story}</div></main>", f"<div class=has-comments><main>{story}</main></div>"):
+        assert texts(f"<body>{page}</body>") == ["Head", "A story"], page
+    assert texts(f"<div class=content-sidebar-wrap>{side}{story}</div>")[-2:] == ["Head", "A story"]
+    assert texts(f"<div class=menu>{story}<article>More</article></div>") == ["Head", "A story", "More"]
+
+
+def test_comments_built_of_articles_stay_out():
+    reply = "<article><p>Nice!</p></article>"
+    assert texts(f"<p>Text</p><div class=comments>{reply * 2}</div>") == ["Text"]
+    assert texts(f"<article>Text</article><section><article class='comment even'>{reply}</article></section>") == ["Text"]
+    assert texts(f"<div class=no-sidebar><article>Text</article><ol id=comments><li>{reply}</ol></div>") == ["Text"]
+
+
 def test_frame_of_a_site_is_removed(spark):
     rows = [(i, f"http://a.example/{i}", f"<body><div class=x7>Always the same words</div><div class=main><p>Story {i} tells of {i * 7}</p>"
              f"<p>Common closing line</p></div><div class=k2>Printed by the same press</div></body>", 0) for i in range(30)]

@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from windlytics.llm.tables import broadcast_if_small, map_columns, read_corpus_table, stored
 
 # Elements whose content is never article text.
-NOISE_TAGS = frozenset("head nav footer aside form noscript template iframe object svg canvas button select menu dialog".split())
+NOISE_TAGS = frozenset("head nav footer aside noscript template iframe object svg canvas button select menu dialog".split())
 # Elements whose content isn't markup.
 RAW_TAGS = "script|style|textarea|title|xmp"
-# Words of a class, id or role that mark such content.
+# Words of a class, id or role that mark such content, as does a form, unless it holds the page's article.
 NOISE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disclaimer disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup promo related "
-    "respond share sharing sidebar sponsor sponsored subscribe toolbar widget".split())
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies "
+    "disclaimer footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup promo related "
+    "share sharing sidebar sponsor sponsored subscribe toolbar widget".split())
+# Words that mark readers' comments, which can be article elements themselves.
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter output picture q rp "
     "rt ruby s samp small source span strike strong sub sup time track tt u var wbr".split())
@@ -43,10 +45,16 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
     """Text blocks in page order, each with the path of its block elements; noise is left out.
 
     Inline elements belong to the block around them; a line break is white space. Missing end
-    tags are supplied as browsers do for paragraphs, list items and table cells.
+    tags are supplied as browsers do for paragraphs, list items and table cells. A main element
+    is read also in a form or an element with a noise name; so are articles in the one that
+    holds the page's first article or most of its article text.
     """
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, its name in the path, noise
+    blocks: list[tuple[tuple[str, ...], str, int]] = []
+    # Tag, its name in the path, whether it is read, and the form or named element around it: its
+    # place in the page, 0 without one, or one of the two below.
+    stack: list[tuple[str, str, bool, int]] = []
+    never, comments = -1, -2
+    first = None  # what is around the first article
     parts: list[str] = []
     page = page or ""
 
@@ -54,8 +62,8 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
-            if text and not (stack and stack[-1][2]):
-                blocks.append((tuple(s[1] for s in stack), text))
+            if text and (not stack or stack[-1][2]):
+                blocks.append((tuple(s[1] for s in stack), text, stack[-1][3] if stack else 0))
 
     at = 0
     for match in _MARKUP.finditer(page):
@@ -82,13 +90,32 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
         names = {} if not match[4] else {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(match[4])}
         words = set(_WORD.split(" ".join(names.values()))) if names else set()
         inside = any(s[0] in ("article", "main") for s in stack)
-        noise = (bool(stack) and stack[-1][2]) or tag in NOISE_TAGS or tag == "header" and not inside or (
-            tag not in ("html", "body", "article", "main") and not words.isdisjoint(NOISE_NAMES))
-        stack.append((tag, f"{tag}.{names['class']}" if names.get("class") else tag, noise))
+        read, around = stack[-1][2:] if stack else (True, 0)
+        if around == never or tag in NOISE_TAGS or tag == "header" and not inside:
+            read, around = False, never
+        elif tag == "main":
+            read, around = True, 0
+        elif around == comments or tag not in ("html", "body") and not words.isdisjoint(COMMENT_NAMES) and (
+                tag != "article" or first is not None):
+            read, around = False, comments
+        elif tag == "article":
+            read, first = True, around if first is None else first
+        elif tag == "form" or tag not in ("html", "body") and not words.isdisjoint(NOISE_NAMES):
+            read, around = False, at
+        stack.append((tag, f"{tag}.{names['class']}" if names.get("class") else tag, read, around))
     if at < len(page):
         parts.append(page[at:])
     flush()
-    return blocks
+    sizes = Counter({0: 0})
+    for path, text, around in blocks:
+        if around or _in_article(path):
+            sizes[around] += len(text)
+    kept = {0, first, max(sizes, key=sizes.__getitem__)}
+    return [(path, text) for path, text, around in blocks if around in kept]
+
+
+def _in_article(path: tuple[str, ...]) -> bool:
+    return any(name.split(".")[0] in ("article", "main") for name in path)
 
 
 def _key(path: tuple[str, ...]) -> int:
@@ -100,7 +127,7 @@ def _article_texts(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str,
     texts: dict[tuple[str, ...], list[str]] = {}
     for path, text in blocks:
         texts.setdefault(path, []).append(text)
-    return {path: some for path, some in texts.items() if any(s.split(".")[0] in ("article", "main") for s in path)} or texts
+    return {path: some for path, some in texts.items() if _in_article(path)} or texts
 
 
 def _page_nodes(page: str | None) -> list[tuple[int, int, bool, int]]:
