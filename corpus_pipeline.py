@@ -28,8 +28,14 @@ def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
+    """Drop documents without a language: null texts and texts without a letter.
+
+    Without a label to learn from, languages stay unknown and all texts with a letter are kept.
+    """
     prototypes = train_prototypes(training_sample(docs))
+    if not prototypes:
+        lettered = lambda batch: [[any(map(str.isalpha, text.as_py() or "")) for text in batch["text"]]]
+        return map_columns(docs, lettered, "_lettered boolean").where("_lettered").select(*docs.columns)
     return identify_languages(docs, prototypes).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

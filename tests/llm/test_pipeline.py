@@ -1,6 +1,7 @@
 """The stages on a few documents made up for the test."""
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -35,6 +36,14 @@ def test_stages_take_effect(spark, tmp_path):
     assert {r["doc_id"] for r in packed} == {2, 5, 6, 7, 8} and len({r["sequence_id"] for r in packed}) == 1
 
 
+def test_texts_without_labels_stay(spark, tmp_path):
+    texts = [None, "", "12 !", "a", "Some words", "日本"]
+    for lang, ids in ((None, range(6)), ("en", [i for i in range(200) if zlib.crc32(str(i).encode()) % 5 == 0][:6])):
+        docs = spark.createDataFrame([(i, t, lang) for i, t in zip(ids, texts, strict=True)], "doc_id bigint, text string, lang string")
+        kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and {r["text"] for r in kept.collect()} == {"a", "Some words", "日本"}
+
+
 def test_one_row_of_repeated_and_null_ids_stays(spark):
     rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "A b c d e"), (None, "x y z"), (None, "x y z"), (1, "other words here now")]
     kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
