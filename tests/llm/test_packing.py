@@ -72,6 +72,16 @@ def test_local_search_empties_bins():
     assert len(bins) == 2 and sorted(i for b in bins for i in b) == list(range(5))
 
 
+def test_exchanges_among_all_bins():
+    lengths = [15, 19, 35, 37, 44, 45, 49, 51]
+    assert len(best_fit(lengths, 100)) == 4 and len(local_search(best_fit(lengths, 100), lengths, 100)) == 3
+    lengths = np.random.default_rng(1).integers(26, 50, 400).tolist()
+    bins = best_fit(lengths, 100)
+    after = local_search(bins, lengths, 100)
+    assert len(after) <= len(bins) - 4 and sorted(i for b in after for i in b) == list(range(400))
+    assert all(sum(lengths[i] for i in b) <= 100 for b in after)
+
+
 def test_search_never_adds_bins():
     rng = np.random.default_rng(0)
     for _ in range(30):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from bisect import bisect_right
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -74,68 +74,99 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _improve(full: list[int], poor: list[int], room: int, lengths: list[int]) -> int:
-    """Make the best exchange that fills ``full`` by at most ``room`` from ``poor``; the gain.
+def _takeable(some: list[int], lengths: list[int]) -> int:
+    """Bit n is set if one piece or two of ``some`` are n long together."""
+    one = two = 0
+    for i in some:
+        two |= one << lengths[i]
+        one |= 1 << lengths[i]
+    return one | two
 
-    Both lists are ordered by length. Tried are a move, one for one and two for one.
-    """
-    best, choice = 0, None
-    sizes = [lengths[i] for i in poor]
-    for out in [None, *full]:
-        spare = room + (lengths[out] if out is not None else 0)
-        floor = lengths[out] if out is not None else 0
-        k = bisect_right(sizes, spare) - 1
-        if k >= 0 and sizes[k] - floor > best:
-            best, choice = sizes[k] - floor, (out, (k,))
-        low, high = 0, len(sizes) - 1
-        while out is not None and low < high:
-            pair = sizes[low] + sizes[high]
-            if pair > spare:
-                high -= 1
-                continue
-            if pair - floor > best:
-                best, choice = pair - floor, (out, (low, high))
-            low += 1
-        if best == room:
+
+def _take(some: list[int], amount: int, lengths: list[int]) -> list[int]:
+    """Remove one piece or two that are ``amount`` long together; the pieces."""
+    seen: dict[int, int] = {}
+    taken: list[int] = []
+    for i in some:
+        if lengths[i] == amount:
+            taken = [i]
             break
-    if choice:
-        out, taken = choice
-        moved = [poor[k] for k in taken]
-        poor[:] = sorted([i for i in poor if i not in moved] + ([out] if out is not None else []), key=lengths.__getitem__)
-        full[:] = sorted([i for i in full if i != out] + moved, key=lengths.__getitem__)
-    return best
+        if not taken and amount - lengths[i] in seen:
+            taken = [seen[amount - lengths[i]], i]
+        seen[lengths[i]] = i
+    for i in taken:
+        some.remove(i)
+    return taken
+
+
+def _search_once(bins: list[list[int]], lengths: list[int], capacity: int, needed: int) -> bool:
+    """Fill each bin, the fullest first, from all that are no fuller; whether anything moved.
+
+    One piece or two come in, for one or none that goes out. The best gain is taken, from the
+    emptiest bin that offers it. Ends early when only ``needed`` bins are left.
+    """
+    bins.sort(key=lambda b: sum(lengths[i] for i in b))
+    fills = [sum(lengths[i] for i in b) for b in bins]
+    left, moved = len(bins), False
+    leaves = 1 << (left - 1).bit_length()
+    # A tree over the bins; each node has what can be taken from one of the bins below it.
+    tree = [0] * leaves + [_takeable(b, lengths) for b in bins] + [0] * (leaves - left)
+    for node in range(leaves - 1, 0, -1):
+        tree[node] = tree[2 * node] | tree[2 * node + 1]
+
+    def offer(at: int, amounts: int) -> None:
+        node = leaves + at
+        tree[node] = amounts
+        while node > 1:
+            node >>= 1
+            tree[node] = tree[2 * node] | tree[2 * node + 1]
+
+    waiting = [(-fill, at) for at, fill in enumerate(fills)]
+    heapify(waiting)
+    while waiting and left > needed:
+        fill, full = heappop(waiting)
+        if fill != -fills[full] or not fill:
+            continue  # it has given pieces since and waits with its new fill, or is empty
+        offer(full, 0)
+        while left > needed and (room := capacity - fills[full]):
+            gain, leaving = 0, None
+            for out in [None, *bins[full]]:
+                more = (tree[1] >> (lengths[out] if out is not None else 0) + 1 & (1 << room) - 1).bit_length()
+                if more > gain:
+                    gain, leaving = more, out
+                    if gain == room:
+                        break
+            if not gain:
+                break
+            amount, node = gain + (lengths[leaving] if leaving is not None else 0), 1
+            while node < leaves:
+                node = 2 * node + (not tree[2 * node] >> amount & 1)
+            poor = node - leaves
+            bins[full] += _take(bins[poor], amount, lengths)
+            if leaving is not None:
+                bins[full].remove(leaving)
+                bins[poor].append(leaving)
+            fills[full] += gain
+            fills[poor] -= gain
+            left -= not bins[poor]
+            moved = True
+            offer(poor, _takeable(bins[poor], lengths))
+            heappush(waiting, (-fills[poor], poor))
+    return moved
 
 
 def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Empty the least filled bins into the room of the others, by moves and swaps.
+    """Empty the least filled bins into the room of the others, by moves and swaps among all.
 
-    Ends when as few bins are left as their total needs, or when no exchange with the emptiest
-    bin is possible any more.
+    Every exchange raises the sum of squared fills. Ends when as few bins are left as their total
+    needs, or when no exchange is possible any more.
     """
     done = [b for b in bins if sum(lengths[i] for i in b) == capacity]
-    open_bins = [sorted(b, key=lengths.__getitem__) for b in bins if sum(lengths[i] for i in b) < capacity]
-    fills = [sum(lengths[i] for i in b) for b in open_bins]
-    needed = -(-sum(fills) // capacity)
-    order = sorted(range(len(open_bins)), key=fills.__getitem__)
-    left = len(order)
-    for poor in order:
-        if left <= needed:
-            break
-        changed = True
-        while open_bins[poor] and changed:
-            changed = False
-            for full in reversed(order):
-                if fills[poor] == 0:
-                    break
-                if full != poor and fills[poor] <= fills[full] < capacity:
-                    gain = _improve(open_bins[full], open_bins[poor], capacity - fills[full], lengths)
-                    fills[full] += gain
-                    fills[poor] -= gain
-                    changed |= gain > 0
-        if open_bins[poor]:
-            break
-        left -= 1
-    return done + [b for b in open_bins if b]
+    left = [list(b) for b in bins if sum(lengths[i] for i in b) < capacity]
+    needed = -(-sum(lengths[i] for b in left for i in b) // capacity)
+    while len(left) > needed and _search_once(left, lengths, capacity, needed):
+        left = [b for b in left if b]
+    return done + [b for b in left if b]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
