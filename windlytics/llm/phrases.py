@@ -19,13 +19,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windlytics.llm.tables import read_corpus_table, stored
 
 UNKNOWN_LANGUAGE = "und"
-BITS = 1 << 27  # 16 MB for each length
+BITS = 1 << 26  # 8 MB for each length
 BLOCK_WORDS = 1 << 21  # words of a block, which holds at least one text
 _TURN = 17  # bits by which a phrase's hash is turned before the next word's is added
 _BREAKS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
@@ -108,22 +109,27 @@ def _count_block(lang: str, words: list[bytes], numbers: np.ndarray, lengths: li
 
 
 def _scan(blocks: DataFrame, lengths: list[int], reached: dict, fresh: dict) -> DataFrame:
-    """``length, lang, phrase, n`` of one shard, summed within blocks only."""
+    """``length, lang, phrase, n`` of one shard, summed within blocks only, stored."""
     schema = pa.schema([("length", pa.int32()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
-    shared = blocks.sparkSession.sparkContext.broadcast((reached, fresh))
+    pack = lambda sets: {k: zstandard.compress(bits.tobytes()) for k, bits in sets.items()}
+    shared = blocks.sparkSession.sparkContext.broadcast((pack(reached), pack(fresh)))
 
     def count(batches):
+        sets = [{k: np.frombuffer(zstandard.decompress(bits), np.uint8) for k, bits in packed.items()} for packed in shared.value]
         for batch in batches:
             for lang, words, numbers in zip(batch["lang"].to_pylist(), batch["words"], batch["numbers"], strict=True):
                 listed = words.as_py().split(b" ") if len(words.as_py()) else []
-                found = _count_block(lang, listed, np.frombuffer(numbers.as_py(), np.int32), lengths, *shared.value)
+                found = _count_block(lang, listed, np.frombuffer(numbers.as_py(), np.int32), lengths, *sets)
                 for length, phrases, counts in found:
                     same = [pa.array([x], t).take(pa.array(np.zeros(len(counts), np.int8))) for x, t in ((length, pa.int32()), (lang, pa.string()))]
                     made = pa.RecordBatch.from_arrays([*same, phrases, pa.array(counts, pa.int64())], schema=schema)
                     yield from (made.slice(at, 1 << 16) for at in range(0, made.num_rows, 1 << 16))
             pa.default_memory_pool().release_unused()
 
-    return blocks.select("lang", "words", "numbers").mapInArrow(count, "length int, lang string, phrase string, n bigint")
+    counts, _ = stored(blocks.select("lang", "words", "numbers").mapInArrow(count, "length int, lang string, phrase string, n bigint"),
+                       "phrase-counts")
+    shared.destroy()
+    return counts
 
 
 def _totals(scans: dict[int, DataFrame], length: int, shards: int, min_count: int) -> DataFrame:
@@ -179,7 +185,7 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, shar
         reached = {k: _union(some, 0) for k, some in sets.items()}
         # A phrase whose parts were frequent a whole cycle ago has seen this shard since.
         fresh = {k: _union(some, scan - shards + 1) for k, some in sets.items()}
-        scans[scan], _ = stored(_scan(blocks.where(F.col("shard") == scan % shards), lengths, reached, fresh), "phrase-counts")
+        scans[scan] = _scan(blocks.where(F.col("shard") == scan % shards), lengths, reached, fresh)
         for length in lengths:
             totals = _totals({t: df for t, df in scans.items() if t >= length - 1}, length, shards, min_count)
             if scan == length * shards - 1:
