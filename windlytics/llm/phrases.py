@@ -1,8 +1,8 @@
 """Collocations by dynamic itemset counting: phrases of all lengths in the same cyclic scans.
 
 The corpus is cut into shards that are scanned in turn, over and over. Words are counted from the
-start. A longer phrase is counted from the scan after the one in which both phrases of one word less
-have reached the threshold, and until it has seen every shard once. So scans of different lengths
+start. A longer phrase is counted as soon as both phrases of one word less are found to have reached
+the threshold, and until it has seen every shard once. So scans of different lengths
 overlap, and a phrase is only counted if it can be frequent.
 
 Which phrases have reached the threshold is passed to the tasks as a bit set of fixed size. Phrases
@@ -132,18 +132,18 @@ def _scan(blocks: DataFrame, lengths: list[int], reached: dict, fresh: dict) ->
     return counts
 
 
-def _totals(scans: dict[int, DataFrame], length: int, shards: int, min_count: int) -> DataFrame:
+def _totals(scans: dict[int, DataFrame], length: int, shards: int, min_count: int, checks: list[int]) -> DataFrame:
     """``lang, phrase, n, reached`` over all ``scans`` so far; a shard that was scanned twice counts once.
 
-    ``reached`` is the first scan that finds the phrase with ``min_count`` counted before, null if there is none.
+    ``reached`` is the scan after the first of ``checks`` at which ``min_count`` were counted, null if there is none.
     """
     rows = [df.where(F.col("length") == length).select("lang", "phrase", "n", F.lit(t).alias("scan")) for t, df in scans.items()]
     sums = functools.reduce(DataFrame.unionByName, rows).groupBy("lang", "phrase").agg(
         *[F.sum(F.when(F.col("scan") == t, F.col("n")).otherwise(0)).alias(f"s{t}") for t in scans])
     of_shard = [[F.col(f"s{t}") for t in scans if t % shards == shard] for shard in range(shards)]
     n = sum((F.greatest(*some, F.lit(0)) for some in of_shard if some), F.lit(0))
-    so_far = list(accumulate(F.col(f"s{t}") for t in scans))
-    reached = F.coalesce(*[F.when(count >= min_count, t + 1) for t, count in zip(scans, so_far, strict=True)])
+    so_far = dict(zip(scans, accumulate(F.col(f"s{t}") for t in scans), strict=True))
+    reached = F.coalesce(*[F.when(so_far[t] >= min_count, t + 1) for t in checks])
     return sums.select("lang", "phrase", n.alias("n"), reached.alias("reached"))
 
 
@@ -187,7 +187,11 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, shar
         fresh = {k: _union(some, scan - shards + 1) for k, some in sets.items()}
         scans[scan] = _scan(blocks.where(F.col("shard") == scan % shards), lengths, reached, fresh)
         for length in lengths:
-            totals = _totals({t: df for t, df in scans.items() if t >= length - 1}, length, shards, min_count)
+            # Totals are taken after a length's first shard, after each cycle from there, and at its end.
+            checks = [t for t in range(length - 1, scan + 1) if (t - length + 1) % shards == 0 or t == length * shards - 1]
+            if scan not in checks:
+                continue
+            totals = _totals({t: df for t, df in scans.items() if t >= length - 1}, length, shards, min_count, checks)
             if scan == length * shards - 1:
                 totals, _ = stored(totals.where(F.col("n") >= min_count).withColumn("length", F.lit(length)), "phrases")
                 frequent.append(totals.drop("reached"))
