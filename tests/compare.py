@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ["station_lines", "catalog_files", "hourly_lines", "api_responses", "wind_messages", "observation_hits"]
+TABLES = ["station_lines", "catalog_files", "hourly_lines", "api_responses", "wind_messages", "observation_hits",
+          "text_objects", "published_messages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -14,11 +14,11 @@ from __future__ import annotations
 import argparse
 import json
 
-from windlytics.plans import archive, catalog, jobs, live, messages, observations, responses, stations
+from windlytics.plans import archive, catalog, insights, jobs, live, messages, observations, responses, stations
 from windlytics.session import build_session
 from windlytics.streaming.restart import run_live_pipeline
 
-MODULES = [archive, catalog, live, messages, observations, responses, stations]
+MODULES = [archive, catalog, insights, live, messages, observations, responses, stations]
 JOBS = {f.__name__: f for f in [jobs.build_station_catalog, jobs.roll_up_archive, jobs.roll_up_archive_by_catalog_file,
                                jobs.compact_observations, jobs.publish_api_winds]}
 # Jobs over text objects take other arguments; they are run from Python.

@@ -165,3 +165,30 @@ def unknown_station_readings(readings: DataFrame, stations: DataFrame) -> DataFr
     """Readings whose station id is in no catalog row (exact id text)."""
     dim = bounded_broadcast(stations.select("wban"))
     return readings.join(dim, "wban", "left_anti")
+
+
+def object_lines(objects: DataFrame) -> DataFrame:
+    """The lines of whole text objects (``file_name, content``) as ``file_name, line_no, line``.
+
+    A line ends at a line feed, the last one also at the end of the text; a carriage return stays in
+    its line. An empty text has no lines.
+    """
+    parts = F.split("content", "\n")
+    lines = F.slice(parts, F.lit(1), F.size(parts) - F.when(F.element_at(parts, -1) == "", 1).otherwise(0))
+    return (objects.select("file_name", F.posexplode(lines).alias("at", "line"))
+            .select("file_name", (F.col("at") + 1).alias("line_no"), "line"))
+
+
+def compare_readings(text: DataFrame, landed: DataFrame) -> DataFrame:
+    """Readings of two scans of the archive side by side, one row for each line with a reading in either.
+
+    ``status`` is ``same``, ``changed``, ``text_only`` or ``landed_only``; the values are those of ``text``
+    where it has the reading.
+    """
+    values = ["wban", "date", "time", "wind"]
+    side = lambda df, name: df.select("file_name", "line_no", F.struct(*values).alias(name))
+    both = side(text, "text").join(side(landed, "landed"), ["file_name", "line_no"], "full_outer")
+    status = (F.when(F.col("text").isNull(), "landed_only").when(F.col("landed").isNull(), "text_only")
+              .when(F.col("text") == F.col("landed"), "same").otherwise("changed"))
+    given = F.coalesce("text", "landed")
+    return both.select("file_name", "line_no", *[given[v].alias(v) for v in values], status.alias("status"))

@@ -8,7 +8,7 @@ location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windlytics.functions import clean_wind, decimal_or_null, instant_from_text, seconds_between
@@ -58,13 +58,21 @@ def with_delay(obs: DataFrame) -> DataFrame:
     return obs.withColumn("delay_s", seconds_between("broker_time", "event_time"))
 
 
+def plain_decimal(number: Column) -> Column:
+    """The shortest text that reads back as the double ``number``, without an exponent."""
+    text = number.cast("string")
+    spelled = F.regexp_replace(text.try_cast("decimal(38,24)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(spelled, text)).otherwise(text)
+
+
 def encode_messages(obs: DataFrame) -> DataFrame:
     """Observations rendered as message text ``lon,lat,wind,date,time`` in ``value``.
 
     Every field is cast to text and a null becomes the empty field, so the field count never
-    shifts. Doubles print in their shortest round-trip form.
+    shifts. Doubles print in their shortest round-trip form, as plain decimals.
     """
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ["lon", "lat", "wind", "date", "time"]]
+    texts = [plain_decimal(F.col(c)) for c in ["lon", "lat"]] + [F.col(c).cast("string") for c in ["wind", "date", "time"]]
+    parts = [F.coalesce(text, F.lit("")) for text in texts]
     return obs.withColumn("value", F.concat_ws(",", *parts))
 
 
@@ -79,3 +87,16 @@ def location_spellings(obs_with_text: DataFrame) -> DataFrame:
     g = (obs_with_text.groupBy("lon", "lat")
          .agg(F.sort_array(F.collect_set(spelling)).alias("spellings"), F.count("*").alias("n_messages")))
     return g.filter(F.size("spellings") >= 2)
+
+
+def reconcile_messages(expected: DataFrame, published: DataFrame) -> DataFrame:
+    """Each distinct ``value`` on either side: ``value, response_ids, n_messages, status``.
+
+    ``expected`` has ``response_id, value``, ``published`` the topic's ``value``; null values are one
+    value. Repeated messages are counted where they lie, so a burst of one message is no hot spot.
+    """
+    both = expected.select("value", "response_id").unionByName(
+        published.select("value", F.lit(True).alias("arrived")), allowMissingColumns=True)
+    merged = both.groupBy("value").agg(F.sort_array(F.collect_list("response_id")).alias("response_ids"), F.count("arrived").alias("n_messages"))
+    status = (F.when(F.col("n_messages") == 0, "unpublished").when(F.size("response_ids") == 0, "unbacked").otherwise("published"))
+    return merged.withColumn("status", status)

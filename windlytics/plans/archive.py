@@ -14,9 +14,10 @@ from windlytics.functions import clean_wind
 from windlytics.operators import archive, daily, stations
 from windlytics.operators.dimensions import bounded_broadcast
 from windlytics.operators.scoring import wind_moments, with_stoke
+from windlytics.plans import jobs
 from windlytics.session import new_work_path
-from windlytics.sinks.documents import merge_daily_documents, read_documents
-from windlytics.sources.tables import HOURLY_LINES, STATION_LINES, read_table
+from windlytics.sinks.documents import merge_daily_documents, read_daily_documents, read_documents
+from windlytics.sources.tables import HOURLY_LINES, STATION_LINES, TEXT_OBJECTS, read_table
 
 EIGHT_DIGITS = r"^[0-9]{8}$"
 
@@ -116,29 +117,36 @@ def windiest_location_days(spark: SparkSession, tables_dir: str, top: int = 100)
 def archive_daily_summary_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily documents where each reading takes the coordinates in force in its own month.
 
-    A reading of month ``m`` (first six characters of its date) is located by the snapshot of
-    the latest file month of the merge range not after ``m``. The month-to-snapshot map is
-    built from the two short month lists with one ordered scan, never a cross join.
+    They are those of the latest snapshot month that lists the station and isn't after the reading's
+    month (the first six characters of its date). A station's moves are one short array, in which each
+    reading looks up its own month.
     """
-    lines = read_table(spark, tables_dir, STATION_LINES)
-    per_file = stations.last_line_wins(stations.in_merge_range(stations.snapshot_rows(lines)))
+    history = stations.catalog_history(read_table(spark, tables_dir, STATION_LINES))
+    moves = history.groupBy("wban").agg(F.sort_array(F.collect_list(F.struct("first_month", "lat", "lon"))).alias("moves"))
     readings = daily.keep_dated(archive.hourly_readings(_hourly(spark, tables_dir)))
-    readings = readings.withColumn("reading_month", F.substring("date", 1, 6))
-    file_months = per_file.select(F.col("month").alias("m")).distinct().select("m", F.col("m").alias("file_month"))
-    reading_months = readings.select(F.col("reading_month").alias("m")).distinct() \
-        .select("m", F.lit(None).cast("string").alias("file_month"))
-    both = file_months.unionByName(reading_months)
-    w = Window.orderBy("m", F.col("file_month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
-    month_map = (both.select("m", F.last("file_month", ignorenulls=True).over(w).alias("as_of"))
-                 .groupBy("m").agg(F.max("as_of").alias("as_of"))
-                 .filter(F.col("as_of").isNotNull())
-                 .select(F.col("m").alias("reading_month"), "as_of"))
-    located = (readings.join(F.broadcast(month_map), "reading_month")
-               .join(bounded_broadcast(per_file.select(F.col("month").alias("as_of"), "wban", "lat", "lon")),
-                     ["as_of", "wban"]))
+    so_far = F.filter("moves", lambda move: move["first_month"] <= F.substring("date", 1, 6))
+    located = (readings.join(bounded_broadcast(moves), "wban").withColumn("place", F.get(so_far, F.size(so_far) - 1))
+               .where("place is not null").select("date", "time", "wind", "place.lat", "place.lon"))
     return daily.daily_documents(located)
 
 
+def archive_text_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive's readings from its raw text objects, each compared with that of the landed line table."""
+    objects = read_table(spark, tables_dir, TEXT_OBJECTS).where(~F.col("file_name").rlike(stations.SNAPSHOT_FILE))
+    return archive.compare_readings(archive.hourly_readings(archive.object_lines(objects)), archive.hourly_readings(_hourly(spark, tables_dir)))
+
+
+def daily_document_store_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily document store after runs with an old and with the rebuilt catalog, the second one repeated.
+
+    Each run replaces all dates of the archive, so nothing of the first one is left.
+    """
+    out = new_work_path(spark, "daily-documents")
+    jobs.roll_up_archive_by_catalog_file(spark, tables_dir, out)
+    jobs.roll_up_archive(spark, tables_dir, out)
+    return read_daily_documents(spark, jobs.roll_up_archive(spark, tables_dir, out)["daily"])
+
+
 def archive_duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-times reported more than once, with all their winds in ascending order.
 

@@ -254,15 +254,10 @@ SELECT wban, lat, lon FROM catalog WHERE wban NOT IN (SELECT wban FROM readings)
 
 ARCHIVE_DAILY_SUMMARY_ASOF_SQL = ("WITH" + STATION_CTES + "," + READING_CTES + """
 , in_range AS (SELECT * FROM station_last WHERE month BETWEEN '200706' AND '201701')
-, months AS (SELECT DISTINCT month FROM in_range)
-, dated AS (SELECT *, substr(date, 1, 6) AS reading_month FROM readings WHERE length(date) > 5)
-, as_of AS (
-  SELECT d.reading_month, max(m.month) AS file_month FROM (SELECT DISTINCT reading_month FROM dated) d
-  JOIN months m ON m.month <= d.reading_month GROUP BY d.reading_month
-)
+, dated AS (SELECT *, substr(date, 1, 6) AS month FROM readings WHERE length(date) > 5)
 SELECT [s.lon, s.lat] AS location, r.date, max(r.wind) AS maxWS,
        list(r.time ORDER BY r.time, r.wind NULLS FIRST) AS times, list(r.wind ORDER BY r.time, r.wind NULLS FIRST) AS winds
-FROM dated r JOIN as_of a USING (reading_month) JOIN in_range s ON s.month = a.file_month AND s.wban = r.wban
+FROM dated r ASOF JOIN in_range s ON s.wban = r.wban AND s.month <= r.month
 GROUP BY s.lon, s.lat, r.date""")
 
 CATALOG_CTES = r"""
@@ -298,3 +293,16 @@ SELECT [c.lon, c.lat] AS location, r.date, max(r.wind) AS maxWS,
        list(r.time ORDER BY r.time, r.wind NULLS FIRST) AS times, list(r.wind ORDER BY r.time, r.wind NULLS FIRST) AS winds
 FROM readings r JOIN (SELECT * FROM newest WHERE lat IS NOT NULL AND lon IS NOT NULL) c USING (wban)
 WHERE length(r.date) > 5 GROUP BY c.lon, c.lat, r.date"""
+
+
+# The readings of the text objects and those of the landed lines, by the same rules.
+ARCHIVE_TEXT_OBJECTS_SQL = "WITH" + READING_CTES + ", landed AS (SELECT * FROM readings), text AS (WITH text_lines AS (" + """
+  SELECT file_name, unnest(range(1, len(lines) + 1))::INT AS line_no, unnest(lines) AS line
+  FROM (SELECT file_name, string_split(regexp_replace(content, '\\n$', ''), chr(10)) AS lines FROM text_objects
+        WHERE content <> '' AND NOT regexp_full_match(file_name, '[0-9]{6}station.txt'))
+),""" + READING_CTES.replace("hourly_lines", "text_lines") + """ SELECT * FROM readings)
+SELECT file_name, line_no, if(t.file_name IS NULL, l.wban, t.wban) AS wban, if(t.file_name IS NULL, l.date, t.date) AS date,
+       if(t.file_name IS NULL, l.time, t.time) AS time, if(t.file_name IS NULL, l.wind, t.wind) AS wind,
+       CASE WHEN t.file_name IS NULL THEN 'landed_only' WHEN l.file_name IS NULL THEN 'text_only'
+            WHEN (t.wban, t.date, t.time, t.wind) IS NOT DISTINCT FROM (l.wban, l.date, l.time, l.wind) THEN 'same' ELSE 'changed' END AS status
+FROM text t FULL OUTER JOIN landed l USING (file_name, line_no)"""

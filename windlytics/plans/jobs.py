@@ -42,7 +42,7 @@ def roll_up_archive(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     """Turn the raw hourly archive into daily documents, partitioned by date.
 
     One pass over all objects; short lines go to ``line_rejects/`` and readings of stations
-    missing from the catalog to ``unknown_station_readings/``. A rerun replaces whole days.
+    missing from the catalog to ``unknown_station_readings/``. A rerun replaces all dates of the archive as a whole.
     """
     lines = read_table(spark, tables_dir, HOURLY_LINES)
     built = stations.build_catalog(read_table(spark, tables_dir, STATION_LINES))
@@ -50,8 +50,8 @@ def roll_up_archive(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     archive.line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/line_rejects")
     archive.unknown_station_readings(readings, built).write.mode("overwrite").parquet(
         f"{out_dir}/unknown_station_readings")
-    docs = daily.daily_documents(daily.keep_dated(archive.attach_coordinates(readings, built)))
-    write_daily_documents(docs, f"{out_dir}/daily")
+    dated = daily.keep_dated(readings)
+    write_daily_documents(daily.daily_documents(archive.attach_coordinates(dated, built)), f"{out_dir}/daily", dated)
     return {"daily": f"{out_dir}/daily"}
 
 
@@ -62,9 +62,8 @@ def roll_up_archive_by_catalog_file(spark: SparkSession, tables_dir: str, out_di
     """
     newest = catalog.newest_catalog(read_table(spark, tables_dir, CATALOG_FILES))
     located_by = newest.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    readings = archive.hourly_readings(read_table(spark, tables_dir, HOURLY_LINES))
-    docs = daily.daily_documents(daily.keep_dated(archive.attach_coordinates(readings, located_by)))
-    write_daily_documents(docs, f"{out_dir}/daily")
+    dated = daily.keep_dated(archive.hourly_readings(read_table(spark, tables_dir, HOURLY_LINES)))
+    write_daily_documents(daily.daily_documents(archive.attach_coordinates(dated, located_by)), f"{out_dir}/daily", dated)
     return {"daily": f"{out_dir}/daily"}
 
 
@@ -100,6 +99,6 @@ def roll_up_archive_objects(spark: SparkSession, archive_path: str, stations_pat
     archive.line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/line_rejects")
     archive.unknown_station_readings(readings, built).write.mode("overwrite").parquet(
         f"{out_dir}/unknown_station_readings")
-    docs = daily.daily_documents(daily.keep_dated(archive.attach_coordinates(readings, built)))
-    write_daily_documents(docs, f"{out_dir}/daily")
+    dated = daily.keep_dated(readings)
+    write_daily_documents(daily.daily_documents(archive.attach_coordinates(dated, built)), f"{out_dir}/daily", dated)
     return {"daily": f"{out_dir}/daily"}

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlytics.operators import responses
+from windlytics.operators import messages, responses
 from windlytics.plans import jobs
 from windlytics.session import new_work_path
 from windlytics.sinks.topic import LANDED_DDL
-from windlytics.sources.tables import API_RESPONSES, read_table
+from windlytics.sources.tables import API_RESPONSES, PUBLISHED_MESSAGES, read_table
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +34,9 @@ def api_response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_down_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per polled position: unreadable responses and winds that defaulted to 0."""
     return responses.station_down_report(_responses(spark, tables_dir))
+
+
+def api_topic_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which readable responses reached the topic they were published to, and which messages there have no response."""
+    expected = responses.extract_wind_messages(_responses(spark, tables_dir))
+    return messages.reconcile_messages(expected, read_table(spark, tables_dir, PUBLISHED_MESSAGES))

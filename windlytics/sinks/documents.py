@@ -36,16 +36,23 @@ def _dynamic_overwrite(df: DataFrame, path: str, column: str) -> None:
      .partitionBy(column).parquet(path))
 
 
-def write_daily_documents(docs: DataFrame, path: str) -> None:
-    """Write documents ``location, date, maxWS, times, winds`` partitioned by ``date``,
-    replacing whole days."""
-    _dynamic_overwrite(docs.select("location", "maxWS", "times", "winds", "date"), path, "date")
+def write_daily_documents(docs: DataFrame, path: str, dates: DataFrame | None = None) -> None:
+    """Write documents ``location, date, maxWS, times, winds`` partitioned by ``date``, replacing whole days.
+
+    Every ``date`` in ``dates`` is replaced too, also where the run has no document for it. Each of these has
+    a row without a location, which :func:`read_daily_documents` leaves out.
+    """
+    docs = docs.select("location", "maxWS", "times", "winds", "date")
+    if dates is not None:
+        docs = docs.unionByName(dates.select("date").distinct(), allowMissingColumns=True)
+    _dynamic_overwrite(docs, path, "date")
 
 
 def read_daily_documents(spark: SparkSession, path: str) -> DataFrame:
     """Documents written by :func:`write_daily_documents`."""
     ddl = "location array<double>, maxWS int, times array<string>, winds array<int>, date string"
-    return spark.read.schema(ddl).parquet(path).select("location", "date", "maxWS", "times", "winds")
+    return (spark.read.schema(ddl).parquet(path).where("location is not null")
+            .select("location", "date", "maxWS", "times", "winds"))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

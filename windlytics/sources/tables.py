@@ -16,6 +16,8 @@ HOURLY_LINES = "hourly_lines"
 API_RESPONSES = "api_responses"
 WIND_MESSAGES = "wind_messages"
 OBSERVATION_HITS = "observation_hits"
+TEXT_OBJECTS = "text_objects"
+PUBLISHED_MESSAGES = "published_messages"
 
 # Schemas of the landed tables, as DDL, for streaming reads that need them up front.
 LINES_DDL = "file_name string, line_no int, line string"
@@ -39,6 +41,8 @@ TABLE_KEYS = {
     API_RESPONSES: ["response_id"],
     WIND_MESSAGES: ["partition", "offset"],
     OBSERVATION_HITS: ["_id"],
+    TEXT_OBJECTS: ["file_name"],
+    PUBLISHED_MESSAGES: ["partition", "offset"],
 }
 
 
