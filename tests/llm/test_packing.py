@@ -13,7 +13,7 @@ from windlytics.llm.tokens import text_ids
 
 # Made-up texts with white space, marks and letters in unusual places.
 ODD = ["", " ", "a  b", "a   b", "a \n b", "a\n\nb\n", "it's. isn't, 12.5 x!!?\n", "a  ", " \té. Ok;\n\n\nx", "x\ty \t z", "¿Qué?  ",
-       "<|endoftext|> a", "Á b ́c", "A.\nB, c's 'S", "日本 語。 x", "Straße ÀÉ İ ŉ ǅ", "nul\0 byte", "fine,. .,", "  a b"]
+       "<|endoftext|> a", "end  <|endoftext|> a<|ENDOFTEXT|>.", "<|startoftext|>", "Á b ́c", "A.\nB, c's 'S", "日本 語。 x", "Straße ÀÉ İ ŉ ǅ", "nul\0 byte", "fine,. .,", "  a b"]
 
 
 @pytest.fixture(params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -24,9 +24,7 @@ def tokenizer(request):
 
 
 def whole(tokenizer, text):
-    plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
-    return plain.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(tokenizer).encode(text or "", add_special_tokens=False).ids
 
 
 def test_ids_equal_encoding_at_once(tokenizer):

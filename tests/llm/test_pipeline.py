@@ -48,3 +48,26 @@ def test_one_row_of_repeated_and_null_ids_stays(spark):
     rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "A b c d e"), (None, "x y z"), (None, "x y z"), (1, "other words here now")]
     kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[3], rows[5]], key=str)
+
+
+CLASHING = ["score", "kept", "row", "_key", "n_bytes", "spans", "items", "lang_pred", "document", "learn", "text_key", "copies"]
+
+
+def test_columns_with_the_names_of_results_come_back(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    rng = np.random.default_rng(1)
+    words = ["".join(rng.choice(list("abcdefghijklmno"), 6)) for _ in range(4000)]
+    shared, item = " ".join(words[:90]), " ".join(words[100:120])
+    texts = [None, *(" ".join(rng.choice(words, 80)) + (shared if i < 2 else item if i == 2 else "") for i in range(6))]
+    rows = [(i, t, "en", *(f"{c} {i}" for c in CLASHING)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, " + ", ".join(f"`{c}` string" for c in CLASHING))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for given in (docs, docs.limit(0)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, given, str(tmp_path))
+            assert kept.schema.names == docs.schema.names
+            for row in kept.collect():
+                assert [row[c] for c in CLASHING] == [f"{c} {row['doc_id']}" for c in CLASHING]
+        packed = corpus_pipeline.pack_sequences(spark, given, str(tmp_path))
+        assert packed.select("doc_id").distinct().count() == given.count()

@@ -92,3 +92,18 @@ def test_suffix_classes_equal_their_strings(monkeypatch):
     classes = suffix_classes(text, starts, 20)
     strings = [text[i:i + 20].tobytes() for i in starts]
     assert len(set(zip(strings, classes.tolist(), strict=True))) == len(set(strings)) == len(set(classes.tolist()))
+
+
+def test_passages_just_below_and_above_the_length(spark):
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrst"), 5)) for _ in range(9000)]
+    say = lambda n: " ".join(rng.choice(words, n))
+    # Made-up passages of over 50 words: with a mark on either side, 399 bytes are too short and 400 are cut.
+    passages = {size: say(80)[:size] for size in (310, 397, 398, 400, 470)}
+    texts = []
+    for size, passage in passages.items():
+        for end in "xy":
+            texts.append(f"{say(40)} {end}|{passage}|{end} {say(40)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["n_removed"] for r in remove_repeated_text(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == [0, 0, 0, 0, 400, 400, 402, 402, 472, 472]

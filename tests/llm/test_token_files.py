@@ -47,3 +47,8 @@ def test_no_documents(spark):
     write_token_files(spark.createDataFrame([], "doc_id bigint, text string"), files,
                       os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json"))
     assert read_token_files(spark, files).count() == 0
+
+
+def test_ids_that_do_not_fit_are_refused():
+    with pytest.raises(ValueError, match="65,536"):
+        encode_blocks([np.array([1, 2], np.uint32), np.array([70000], np.uint32)])

@@ -8,19 +8,16 @@ takes the language whose prototype has the largest cosine with it.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlytics.llm.tables import map_columns, read_corpus_table
+from windlytics.llm.tables import hold, map_columns, read_corpus_table, slices
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 
 
-@functools.cache
 def _letters() -> np.ndarray:
     """For every code point: itself if it is a letter, else a blank."""
     table = np.full(0x110000, 32, dtype=np.uint64)
@@ -65,20 +62,17 @@ class TripleVectors:
         return total
 
 
-_vectors = functools.cache(TripleVectors)
-
-
 def text_vector(text: str | None) -> np.ndarray | None:
     """The text's vector; None without a letter. Case is ignored, other characters part words."""
     if not text:
         return None
-    codes = _letters()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)]
+    codes = hold("language", _letters)[np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)]
     codes = codes[np.concatenate(([True], (codes[1:] != 32) | (codes[:-1] != 32)))]
     if codes.size < 3:
         return None
     triples, counts = np.unique(codes[:-2] << np.uint64(42) | codes[1:-1] << np.uint64(21) | codes[2:],
                                 return_counts=True)
-    return _vectors().bundle(triples, counts)
+    return hold("language", TripleVectors).bundle(triples, counts)
 
 
 def train_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
@@ -89,7 +83,7 @@ def train_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     """
     def bundle(batches):
         import pyarrow as pa
-        for batch in batches:
+        for batch in slices(batches):
             sums: dict[str, np.ndarray] = {}
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
                 if (vector := text_vector(text)) is not None:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlytics.llm.tables import read_corpus_table, stored
+from windlytics.llm.tables import read_corpus_table, slices, stored
 from windlytics.llm.tokens import text_ids
 
 GROUP_SIZE = 1 << 15  # pieces aimed at per group
@@ -36,7 +36,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id
               ("ids_crc32", pa.int64())] + [("ids", pa.binary())] * with_ids
 
     def cut(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 ids = memoryview(text_ids(text.as_py(), tokenizer) + end)

@@ -13,7 +13,6 @@ window's content only. Such a run of windows is a block. Equal windows have equa
 
 from __future__ import annotations
 
-import functools
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlytics.llm.tables import map_columns, read_corpus_table, stored
+from windlytics.llm.tables import hold, map_columns, read_corpus_table, slices, stored
 
 CORE = 100  # bytes of an anchor string
 SEGMENT = 1 << 18  # window starts handled at once
@@ -31,7 +30,6 @@ SMALL = 1024  # suffixes that are compared directly
 _POSITION = np.uint64((1 << 19) - 1)
 
 
-@functools.cache
 def _powers() -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2^64."""
     base = 0x9E3779B97F4A7C15
@@ -46,7 +44,7 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
 def anchor_blocks(data: bytes, length: int, core: int = CORE) -> list[tuple[int, int, int]]:
     """Blocks of a text: first window start, number of windows, anchor position."""
     blocks = []
-    power, inverse = _powers()
+    power, inverse = hold("repeated text", _powers)
     for base in range(0, max(0, len(data) - length + 1), SEGMENT):
         part = np.frombuffer(data, np.uint8)[base:base + SEGMENT + length - 1]
         windows = part.size - length + 1
@@ -134,7 +132,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     spark = docs.sparkSession
 
     def cut(batches):
-        for batch in batches:
+        for batch in slices(batches):
             out: dict[str, list] = {c: [] for c in ("row", "text_key", "at", "windows", "core", "block")}
             for row, key, text in zip(batch["row"].to_pylist(), batch["text_key"].to_pylist(), batch["text"], strict=True):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
@@ -167,7 +165,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         F.collect_list(F.struct("core", "block", "parts", "copy.at", "copy.windows")).alias("blocks")), "contested-texts")
 
     def take(batches):
-        for batch in batches:
+        for batch in slices(batches):
             out: dict[str, list] = {c: [] for c in ("core", "block", "windows", "parts", "lead", "bytes")}
             for text, blocks in zip(batch["text"], batch["blocks"].to_pylist(), strict=True):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")

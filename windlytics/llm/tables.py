@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,28 @@ SLICE_ROWS = 1024
 MAX_BROADCAST_BYTES = 16 << 20
 
 
+_held: dict[tuple, object] = {}
+
+
+def hold(owner: str, make: Callable, *args):
+    """``make(*args)``, made once in a Python worker and held until another ``owner`` needs something.
+
+    Workers are used again by later steps, which would else carry the tables of all earlier ones.
+    """
+    key = (make, args)
+    if (owner, *key) not in _held:
+        for other in [k for k in _held if k[0] != owner]:
+            del _held[other]
+        _held[(owner, *key)] = make(*args)
+    return _held[(owner, *key)]
+
+
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most :data:`SLICE_ROWS` rows."""
+    for batch in batches:
+        yield from (batch.slice(at, SLICE_ROWS) for at in range(0, batch.num_rows, SLICE_ROWS))
+
+
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -60,7 +82,7 @@ def map_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list], new: s
     types = [arrow.field(f.name).type for f in fields]
 
     def run(batches):
-        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
+        for batch in slices(batches):
             made = [pa.array(c, type=t) if not isinstance(c, pa.Array) else c.cast(t)
                     for c, t in zip(compute(batch), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + made,

@@ -158,7 +158,9 @@ def _run(coder: _Writer | _Reader, sizes: np.ndarray, ids: np.ndarray) -> None:
 
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
-    """Each block of ids below 65,536, coded on its own."""
+    """Each block of ids, coded on its own. Ids must be below 65,536."""
+    if any(block.max(initial=0) > 0xFFFF for block in blocks):
+        raise ValueError("token files hold ids below 65,536 only")
     order = sorted(range(len(blocks)), key=lambda i: -blocks[i].size)
     sizes = np.array([blocks[i].size for i in order], np.int64)
     ids = np.zeros((len(blocks), int(sizes.max(initial=0))), np.uint16)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from array import array
 
 from tokenizers import Tokenizer
 
+from windlytics.llm.tables import hold
+
 # Where runs of white space can't be cut before their last character without changing tokens.
 _LONG_SPACES = re.compile(r"\s\s(?:\s|\Z)")
 
@@ -28,10 +29,11 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
         self.merge = self.tokenizer.model.tokenize
         self.normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_blanks = self.encode(" a") != self.encode("a")
 
     def encode(self, text: str) -> bytes:
@@ -59,22 +61,17 @@ class WordIds(dict):
         return ids
 
 
-@functools.cache
-def word_ids(path: str) -> WordIds:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordIds(path)
-
-
 def text_ids(text: str | None, path: str) -> bytes:
     """The ids of a whole text, equal to encoding it at once; empty for a null one.
 
     For byte-level and word-end BPE, whose tokens never span the start of a blank, so pieces
-    cut there can be encoded apart. Texts with longer runs of white space are encoded whole.
+    cut there can be encoded apart. Texts with longer runs of white space or the name of a special
+    token, which becomes that token, are encoded whole.
     """
     if not text:
         return b""
-    words = word_ids(path)
-    if "\0" in text or _LONG_SPACES.search(text):
+    words = hold("tokens", WordIds, path)
+    if "\0" in text or _LONG_SPACES.search(text) or any(map(text.lower().__contains__, words.special)):
         return words.encode(text)
     pieces = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
     return b"".join([words[p] for p in pieces if p])
