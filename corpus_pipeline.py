@@ -20,44 +20,66 @@ from windlytics.llm.simhash import keep_one_of_each_group
 from windlytics.llm.tables import map_columns, read_corpus_table, stored
 
 
-def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """``rows`` with the columns of ``docs`` and the length of the changed text."""
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+def _carried(docs: DataFrame, *read: str) -> DataFrame:
+    """The columns that a stage reads beside whole rows in ``document``, so that no name can clash with its own."""
+    return docs.select(*read, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+
+
+def _given_back(rows: DataFrame, docs: DataFrame, new_text: bool = False) -> DataFrame:
+    """The documents in ``rows`` with the columns of ``docs``; with ``new_text``, their text and its length are new."""
+    new = {"text": F.col("text"), "n_chars": F.length("text")} if new_text else {}
+    return rows.select(*[new[f.name].cast(f.dataType).alias(f.name) if f.name in new else F.col("document")[f.name].alias(f.name)
+                         for f in docs.schema])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter.
 
     Without a label to learn from, languages stay unknown and all texts with a letter are kept.
+    Repeated rows are judged alike, and all columns come back as they were.
     """
     prototypes = train_prototypes(training_sample(docs))
-    if not prototypes:
-        lettered = lambda batch: [[any(map(str.isalpha, text.as_py() or "")) for text in batch["text"]]]
-        return map_columns(docs, lettered, "_lettered boolean").where("_lettered").select(*docs.columns)
-    return identify_languages(docs, prototypes).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    if prototypes:
+        return _given_back(identify_languages(_carried(docs, "text"), prototypes).where(F.col("lang_pred") != UNDETERMINED), docs)
+    lettered = lambda batch: [[any(map(str.isalpha, text.as_py() or "")) for text in batch["text"]]]
+    return _given_back(map_columns(_carried(docs, "text"), lettered, "lettered boolean").where("lettered"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return keep_one_of_each_group(docs)
+    """Keep one document of each group of near duplicates.
+
+    Of rows that repeat an id and text one stays. Texts without a word, null ones too, are near duplicates
+    of each other. All columns come back as they were.
+    """
+    return _given_back(keep_one_of_each_group(_carried(docs, "doc_id", "text")), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that repeat in the corpus out of the texts; a character cut in half goes too."""
+    """Cut passages that repeat in the corpus out of the texts; a character cut in half goes too.
+
+    No row is dropped. A null text becomes empty, as does that of rows repeated in full, if it is as long
+    as a passage. All columns but the text and its length come back as they were.
+    """
     decode = lambda batch: [[kept.decode("utf-8", "ignore") for kept in batch["kept"].to_pylist()]]
-    return _as_documents(map_columns(remove_repeated_text(docs), decode, "text string", drop=("kept",)), docs)
+    cut = map_columns(remove_repeated_text(_carried(docs, "doc_id", "text")), decode, "text string", drop=("kept",))
+    return _given_back(cut, docs, new_text=True)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of the benchmark out of the texts."""
-    found = find_contamination(docs, read_corpus_table(spark, tables_dir, "benchmark"))
-    return _as_documents(remove_contamination(found), docs)
+    """Cut passages of the benchmark out of the texts.
+
+    No row is dropped, repeated rows are treated alike and null texts stay null. All columns but the text
+    and its length come back as they were.
+    """
+    found = find_contamination(_carried(docs, "text"), read_corpus_table(spark, tables_dir, "benchmark"))
+    return _given_back(remove_contamination(found), docs, new_text=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenise the texts and pack them into sequences of 2048 ids."""
+    """Tokenise the texts and pack them into sequences of 2048 ids.
+
+    A null text is empty and has an end id only. Repeated rows are packed each time; other columns are not read.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
