@@ -27,6 +27,7 @@ CASES = [
 STREAM_CASES = [
     (live.live_observation_ingest, live_sql.LIVE_OBSERVATION_INGEST_SQL),
     (live.live_stoke_scores, live_sql.LIVE_STOKE_SCORES_SQL),
+    (live.stoke_alerts, live_sql.STOKE_ALERTS_SQL),
     (live.event_time_stoke, live_sql.EVENT_TIME_STOKE_SQL),
     (live.latest_score_upsert, live_sql.LATEST_SCORE_UPSERT_SQL),
     (live.sliding_wind_sum_by_location, live_sql.SLIDING_WIND_SUM_SQL),

@@ -6,9 +6,10 @@ from windlytics.operators import daily, messages, scoring
 from windlytics.plans import archive, catalog, live, stations
 from windlytics.plans import messages as message_jobs
 from windlytics.sinks.documents import merge_daily_documents, read_daily_documents, read_documents, write_daily_documents
-from windlytics.sinks.keyed import read_latest_table
+from windlytics.sinks.keyed import append_batch, read_newest
 from windlytics.sources.tables import WIND_MESSAGES, read_table
-from windlytics.streaming.live import LATEST_DDL
+from windlytics.streaming.alerts import SPELL_DDL, read_spells, start_alerts
+from windlytics.streaming.live import read_latest_scores, read_scores
 from windlytics.streaming.restart import live_paths, run_live_pipeline, start_live_pipeline
 from tests.compare import normalise, spark_rows
 
@@ -100,45 +101,57 @@ def test_topic_table_reads_in_batch(spark, small_tables):
     assert read_table(spark, small_tables, WIND_MESSAGES).count() > 0
 
 
-def test_compacted_log_reads_the_same(spark, scratch):
-    from windlytics.sinks.keyed import append_version, compact_versions, read_latest_versions
-    ddl = "k int, v int"
-    path = f"{scratch}/log"
-    batches = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21), (3, 31)]]
-    for i, rows in enumerate(batches):
-        append_version(spark.createDataFrame(rows, ddl), path, i)
-        if i == 1:
-            compact_versions(spark, path, ["k"], ddl, 1)
-    got = sorted(map(tuple, read_latest_versions(spark, path, ["k"], ddl).collect()))
-    assert got == [(1, 11), (2, 21), (3, 31)]
-    as_of = sorted(map(tuple, read_latest_versions(spark, path, ["k"], ddl, through_batch=2).collect()))
-    assert as_of == [(1, 11), (2, 20), (3, 30)]
+def test_newest_row_of_each_key(spark, scratch):
+    ddl, path = "k int, at int, v int", f"{scratch}/log"
+    assert read_newest(spark, path, ["k"], ddl).count() == 0
+    # The third batch is written twice, as after a failure; then another stream starts at 0 again.
+    for stream, number, rows in [("a", 0, [(1, 5, 10), (2, 5, 20)]), ("a", 1, [(1, 4, 11)]), ("a", 2, [(3, 1, 30)]), ("a", 2, [(3, 1, 30)]),
+                                 ("b", 0, [(2, 5, 21), (3, 0, 31)])]:
+        append_batch(spark.createDataFrame(rows, ddl), path, stream, number)
+    assert sorted(map(tuple, read_newest(spark, path, ["k"], ddl).collect())) == [(1, 4, 11), (2, 5, 21), (3, 0, 31)]
+    assert sorted(map(tuple, read_newest(spark, path, ["k"], ddl, order=("at",)).collect())) == [(1, 5, 10), (2, 5, 21), (3, 1, 30)]
 
 
-def test_new_stream_writes_after_the_versions_of_an_old_one(spark, small_tables, scratch):
-    from windlytics.sinks.keyed import first_version, read_latest_table, read_latest_versions, upsert_latest
+def test_new_stream_writes_after_an_old_one(spark, small_tables, scratch):
     from windlytics.sources.topic import stream_topic
     from windlytics.streaming import live as live_jobs
 
-    # Made-up older score of a location that no message of the topic has, in version 7.
+    # Made-up older score of a location that no message of the topic has, in batch 7 of another stream.
     old = spark.sql("select 1D lon, 2D lat, timestamp'2016-01-01' window_start, timestamp'2016-01-01' window_end, 3D stoke")
-    upsert_latest(old, f"{scratch}/latest", 7, ["lon", "lat"], ["window_start"], live_jobs.LATEST_DDL)
+    append_batch(old, f"{scratch}/latest", "old", 7)
     topic = f"{scratch}/topic"
     read_table(spark, small_tables, WIND_MESSAGES).write.parquet(topic)
     for checkpoint in ("first", "second"):
         live_jobs.run_until_done([live_jobs.start_scores(
             stream_topic(spark, topic), f"{scratch}/log", f"{scratch}/latest", f"{scratch}/{checkpoint}", {"availableNow": True})])
-    assert first_version(spark, f"{scratch}/latest", "v=", f"{scratch}/first") == 8
-    assert first_version(spark, f"{scratch}/latest", "v=", f"{scratch}/second") > 8
-    _same(read_latest_table(spark, f"{scratch}/latest", live_jobs.LATEST_DDL),
-          live.latest_score_upsert(spark, small_tables).unionByName(old))
-    log = read_latest_versions(spark, f"{scratch}/log", ["lon", "lat", "window_start"], live_jobs.SCORE_DDL)
+    _same(read_latest_scores(spark, f"{scratch}/latest"), live.latest_score_upsert(spark, small_tables).unionByName(old))
+    log = read_scores(spark, f"{scratch}/log")
     _same(log, live.live_stoke_scores(spark, small_tables).select(*log.columns))
 
 
+def test_alerts_go_on_after_a_restart(spark, medium_tables, scratch):
+    from windlytics.sources.topic import stream_topic
+    from windlytics.streaming import live as live_jobs
+
+    topic = read_table(spark, medium_tables, WIND_MESSAGES)
+    cuts = [None, *topic.selectExpr("unix_micros(broker_time) t").approxQuantile("t", [0.3, 0.5, 0.7], 0.0), None]
+    once = {"availableNow": True}
+    for low, high in zip(cuts, cuts[1:]):
+        at = F.unix_micros("broker_time")
+        part = topic.where((at > (low or 0)) & (at <= (high or 1e18)))
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        # Both queries stop here and start again from their checkpoints.
+        live_jobs.run_until_done([live_jobs.start_scores(stream_topic(spark, f"{scratch}/topic"), f"{scratch}/log", f"{scratch}/latest",
+                                                         f"{scratch}/ck", once)])
+        live_jobs.run_until_done([start_alerts(spark, f"{scratch}/log", live_jobs.SCORE_DDL, f"{scratch}/spells", f"{scratch}/ck/alerts", once)])
+    got = read_spells(spark, f"{scratch}/spells")
+    _same(got, live.stoke_alerts(spark, medium_tables))
+    raised = spark.read.schema(SPELL_DDL).parquet(f"{scratch}/spells").where("alert").groupBy("lon", "lat", "started_at").count()
+    assert raised.where("count > 1").isEmpty() and got.join(raised, ["lon", "lat", "started_at"], "left_anti").isEmpty()
+
+
 def test_live_jobs_over_several_micro_batches(spark, small_tables, scratch):
     from windlytics.sinks.documents import read_documents
-    from windlytics.sinks.keyed import read_latest_table, read_latest_versions
     from windlytics.sources.topic import stream_topic
     from windlytics.streaming import live as live_jobs
 
@@ -163,14 +176,13 @@ def test_live_jobs_over_several_micro_batches(spark, small_tables, scratch):
 
     parsed = message_jobs.message_parse(spark, small_tables)
     want_scores = scoring.sliding_stoke(parsed, "broker_time")
-    got_scores = read_latest_versions(spark, f"{scratch}/log", ["lon", "lat", "window_start"], live_jobs.SCORE_DDL)
+    got_scores = read_scores(spark, f"{scratch}/log")
     _same(got_scores.select(*want_scores.columns), want_scores)
-    _same(read_latest_table(spark, f"{scratch}/latest", live_jobs.LATEST_DDL), live.latest_score_upsert(spark, small_tables))
+    _same(read_latest_scores(spark, f"{scratch}/latest"), live.latest_score_upsert(spark, small_tables))
     _same(read_documents(spark, f"{scratch}/daily"), daily.daily_documents(parsed))
 
 
 def test_event_time_scores_over_several_micro_batches(spark, medium_tables, scratch):
-    from windlytics.sinks.keyed import read_latest_versions
     from windlytics.sources.topic import stream_topic
     from windlytics.streaming import live as live_jobs
 
@@ -189,7 +201,7 @@ def test_event_time_scores_over_several_micro_batches(spark, medium_tables, scra
                                f"{scratch}/latest", f"{scratch}/ck", {"availableNow": True},
                                ts="event_time", watermark=None, max_delay_s=600)
     live_jobs.run_until_done([q])
-    got = read_latest_versions(spark, f"{scratch}/log", ["lon", "lat", "window_start"], live_jobs.SCORE_DDL)
+    got = read_scores(spark, f"{scratch}/log")
     obs = messages.with_delay(message_jobs.message_parse(spark, medium_tables)).filter(F.col("delay_s") <= 600)
     want = scoring.sliding_stoke(obs, "event_time")
     _same(got.select(*want.columns), want)
@@ -233,4 +245,4 @@ def test_live_pipeline_reads_the_topic_once_and_resumes(spark, small_tables, scr
     paths = live_paths(work)
     want = live.live_observation_ingest(spark, small_tables)
     _same(spark.read.parquet(paths["documents"]).select(*want.columns), want)
-    _same(read_latest_table(spark, paths["latest"], LATEST_DDL), live.latest_score_upsert(spark, small_tables))
+    _same(read_latest_scores(spark, paths["latest"]), live.latest_score_upsert(spark, small_tables))

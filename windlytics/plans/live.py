@@ -15,11 +15,11 @@ from windlytics.operators import catalog, messages, stations
 from windlytics.operators.scoring import sliding_wind_sum
 from windlytics.session import new_work_path
 from windlytics.sinks.documents import read_documents
-from windlytics.sinks.keyed import read_latest_table, read_latest_versions
+from windlytics.sinks.keyed import read_newest
 from windlytics.sinks.paths import is_folder
 from windlytics.sources.tables import STATION_LINES, WIND_MESSAGES, read_table, table_path
 from windlytics.sources.topic import stream_topic
-from windlytics.streaming import live
+from windlytics.streaming import alerts, live
 
 ONCE = {"availableNow": True}
 SUM_DDL = "lon double, lat double, window_start timestamp, window_end timestamp, n bigint, sum_wind bigint"
@@ -53,20 +53,28 @@ def _scores(spark: SparkSession, tables_dir: str, **score_args) -> tuple[str, st
 def live_stoke_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final sliding 10-minute stoke scores per location over arrival time."""
     log, _ = _scores(spark, tables_dir)
-    return read_latest_versions(spark, log, ["lon", "lat", "window_start"], live.SCORE_DDL) \
+    return live.read_scores(spark, log) \
         .select("lon", "lat", "window_start", "window_end", "n", "mean_wind", "sd_wind", "stoke")
 
 
 def latest_score_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-score table after the whole topic: one current score per location."""
     _, latest = _scores(spark, tables_dir)
-    return read_latest_table(spark, latest, live.LATEST_DDL)
+    return live.read_latest_scores(spark, latest)
+
+
+def stoke_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each spell of scores above 0 at a location: when it turned on and went off, how long and how strong."""
+    scores, _ = _scores(spark, tables_dir)
+    work = new_work_path(spark, "alerts")
+    live.run_until_done([alerts.start_alerts(spark, scores, live.SCORE_DDL, f"{work}/spells", f"{work}/checkpoint", ONCE)])
+    return alerts.read_spells(spark, f"{work}/spells")
 
 
 def event_time_stoke(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding stoke by the readings' own event time, messages over ten minutes late dropped."""
     log, _ = _scores(spark, tables_dir, ts="event_time", watermark=None, max_delay_s=600)
-    return read_latest_versions(spark, log, ["lon", "lat", "window_start"], live.SCORE_DDL) \
+    return live.read_scores(spark, log) \
         .select("lon", "lat", "window_start", "window_end", "n", "mean_wind", "sd_wind", "stoke")
 
 
@@ -83,9 +91,8 @@ def _windowed_sum(spark: SparkSession, tables_dir: str, keys: list[str], length_
     work = new_work_path(spark, "wind_sum")
     obs = messages.parse_messages(_topic(spark, tables_dir)).withWatermark("broker_time", live.ARRIVAL_WATERMARK)
     agg = sliding_wind_sum(obs, "broker_time", keys, length_s, slide_s)
-    live.run_until_done([live.start_windowed_log(agg, f"{work}/log", f"{work}/checkpoints",
-                                                 [*keys, "window_start"], ddl, ONCE)])
-    return read_latest_versions(spark, f"{work}/log", [*keys, "window_start"], ddl)
+    live.run_until_done([live.start_windowed_log(agg, f"{work}/log", f"{work}/checkpoints", ONCE)])
+    return read_newest(spark, f"{work}/log", [*keys, "window_start"], ddl)
 
 
 def sliding_wind_sum_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -226,3 +226,14 @@ LATEST_STATION_SCORES_SQL = "WITH" + STATION_CTES + "," + MESSAGE_CTES + ", scor
 , positions AS (SELECT lon, lat, list_sort(list(wban)) AS wbans FROM catalog GROUP BY lon, lat)
 SELECT l.lon, l.lat, coalesce(p.wbans, []) AS wbans, l.window_start, l.window_end, l.stoke
 FROM latest l LEFT JOIN positions p USING (lon, lat)"""
+
+
+STOKE_ALERTS_SQL = f"""WITH scores AS (
+  SELECT *, sum((stoke = 0)::INT) OVER place AS run
+  FROM ({LIVE_STOKE_SCORES_SQL}) WHERE stoke IS NOT NULL
+  WINDOW place AS (PARTITION BY lon, lat ORDER BY window_start)
+)
+SELECT s.lon, s.lat, min(s.window_start) AS started_at,
+       (SELECT min(o.window_start) FROM scores o WHERE o.lon = s.lon AND o.lat = s.lat AND o.stoke = 0 AND o.run = s.run + 1) AS ended_at,
+       count(*) AS n_windows, max(s.stoke) AS peak_stoke
+FROM scores s WHERE s.stoke > 0 GROUP BY s.lon, s.lat, s.run"""

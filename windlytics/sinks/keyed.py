@@ -1,120 +1,35 @@
-"""Keyed result tables for streaming outputs, written once per micro-batch.
+"""Result tables of streaming jobs: plain appends, read back as the newest row of each key.
 
-Two forms, both idempotent per micro-batch (a replayed batch rewrites its own folder):
-
-* a **versioned log**: each batch's updated rows go to ``batch_id=N``; readers take, per key,
-  the row of the greatest batch. Used for windowed aggregates in update mode. Periodic
-  compaction folds old batches into a base snapshot so that reads stay cheap.
-* a **latest-value table**: each batch writes a full snapshot ``v=N`` built from the newest
-  complete snapshot below ``N`` and the batch's candidates; readers take the newest complete
-  snapshot. Used for the current score per location, a table of one row per location.
+Every micro-batch appends its rows with the stream it comes from (the checkpoint), its number there and
+the time. A batch that is written again after a failure only repeats its rows.
 """
 
 from __future__ import annotations
 
-import hashlib
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlytics.sinks.paths import child_names, exists
-
-
-def first_version(spark: SparkSession, path: str, prefix: str, source: str) -> int:
-    """The version that batch 0 of ``source`` has in the table at ``path``.
-
-    A stream with a new checkpoint numbers its batches from 0 again. Its versions follow all
-    that the table held when the stream first started, and a restart finds the same number.
-    ``prefix`` is that of the table's version folders, ``source`` the stream's checkpoint.
-    """
-    marker = f"{path}_sources/{hashlib.sha256(source.encode()).hexdigest()}"
-    if not exists(spark, f"{marker}/_SUCCESS"):
-        held = [int(n[len(prefix):]) for n in child_names(spark, path) if n.startswith(prefix)]
-        first = max(held, default=-1) + 1
-        spark.range(first, first + 1, 1, 1).write.mode("append").parquet(marker)
-    return spark.read.schema("id bigint").parquet(marker).agg(F.min("id")).first()[0]
-
-
-def append_version(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to the log at ``path`` (replacing a replay of it)."""
-    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+from windlytics.sinks.paths import child_names
 
+WRITTEN_DDL = "written_at timestamp, stream string, batch_id bigint"
 
-def _newest_complete(spark: SparkSession, folder: str, prefix: str, below: int | None = None) -> int | None:
-    """Greatest id of a ``{prefix}{id}`` child of ``folder`` that has a ``_SUCCESS`` marker.
 
-    One listing, then markers are checked from the newest down, so the cost does not grow
-    with the number of earlier versions. ``below`` limits the ids to those not above it.
-    """
-    ids = sorted((int(n[len(prefix):]) for n in child_names(spark, folder) if n.startswith(prefix)), reverse=True)
-    for i in ids:
-        if (below is None or i <= below) and exists(spark, f"{folder}/{prefix}{i}/_SUCCESS"):
-            return i
-    return None
+def append_batch(batch: DataFrame, path: str, stream: str, batch_id: int) -> None:
+    """Append a micro-batch's rows to the table at ``path``."""
+    (batch.withColumns({"written_at": F.lit(datetime.now(UTC)), "stream": F.lit(stream), "batch_id": F.lit(batch_id).cast("bigint")})
+     .write.mode("append").parquet(path))
 
 
-def read_latest_versions(spark: SparkSession, path: str, keys: list[str], ddl: str,
-                         through_batch: int | None = None) -> DataFrame:
-    """Per key, the row written by the greatest batch; empty with ``ddl`` before any batch.
+def read_newest(spark: SparkSession, path: str, keys: list[str], ddl: str, order: tuple[str, ...] = ()) -> DataFrame:
+    """Per key the row that is greatest by ``order``, and of these the one written last.
 
-    Reading starts from the newest compacted base (see :func:`compact_versions`) and applies
-    only the batches written after it. ``through_batch`` reads the table as of that batch.
+    ``ddl`` describes a row. Empty before the first batch.
     """
-    base = _newest_complete(spark, f"{path}_base", "through=", through_batch)
-    bases = [] if base is None else [base]
-    has_log = exists(spark, path) and any(n.startswith("batch_id=") for n in child_names(spark, path))
-    parts = []
-    if bases:
-        parts.append(spark.read.schema(f"{ddl}, batch_id bigint").parquet(f"{path}_base/through={bases[-1]}"))
-    if has_log:
-        log = spark.read.schema(f"{ddl}, batch_id bigint").parquet(path)
-        if bases:
-            log = log.filter(F.col("batch_id") > bases[-1])
-        if through_batch is not None:
-            log = log.filter(F.col("batch_id") <= through_batch)
-        parts.append(log)
-    if not parts:
+    if not any(name.endswith(".parquet") for name in child_names(spark, path)):
         return spark.createDataFrame([], ddl)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    best = F.max_by(F.struct(*cols), "batch_id")
-    return rows.groupBy(*keys).agg(best.alias("b")).select(*keys, *[F.col(f"b.{c}").alias(c) for c in cols])
-
-
-def compact_versions(spark: SparkSession, path: str, keys: list[str], ddl: str, through_batch: int) -> None:
-    """Fold the log's batches up to ``through_batch`` into one base snapshot.
-
-    Later reads start from this base, so their cost stays proportional to the table plus the
-    batches written since. The batch folders stay where they are; they are simply no longer
-    read.
-    """
-    latest = read_latest_versions(spark, path, keys, ddl, through_batch=through_batch)
-    (latest.withColumn("batch_id", F.lit(through_batch).cast("bigint"))
-     .write.mode("overwrite").parquet(f"{path}_base/through={through_batch}"))
-
-
-def read_latest_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """The newest complete snapshot of a latest-value table (empty with ``ddl`` before any)."""
-    newest = _newest_complete(spark, path, "v=")
-    if newest is None:
-        return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(f"{path}/v={newest}")
-
-
-def upsert_latest(candidates: DataFrame, path: str, batch_id: int, keys: list[str], order: list[str],
-                  ddl: str) -> None:
-    """Merge ``candidates`` into the latest-value table: per key the row greatest by ``order``.
-
-    Ties on ``order`` go to the newer batch, so an updated value of the same window replaces
-    the old one. Keys never expire.
-    """
-    spark = candidates.sparkSession
-    earlier = _newest_complete(spark, path, "v=", batch_id - 1)
-    previous = (spark.read.schema(ddl).parquet(f"{path}/v={earlier}") if earlier is not None
-                else spark.createDataFrame([], ddl))
-    rows = (previous.withColumn("_rank", F.lit(0))
-            .unionByName(candidates.select(*previous.columns).withColumn("_rank", F.lit(1))))
-    value_cols = [c for c in previous.columns if c not in keys]
-    best = F.max_by(F.struct(*value_cols), F.struct(*order, "_rank"))
-    merged = rows.groupBy(*keys).agg(best.alias("b")).select(*keys, *[F.col(f"b.{c}").alias(c) for c in value_cols])
-    merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    rows = spark.read.schema(f"{ddl}, {WRITTEN_DDL}").parquet(path)
+    values = [c for c in rows.columns if c not in (*keys, "written_at", "stream", "batch_id")]
+    newest = F.max_by(F.struct(*values), F.struct(*order, "written_at", "batch_id")).alias("newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")

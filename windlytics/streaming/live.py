@@ -9,11 +9,10 @@ restart resumes where the last committed micro-batch ended:
   the file sink (exactly-once through its commit log) and quarantines the rest.
 * :func:`start_scores` keeps sliding-window statistics in the state store (watermarked on
   the window's time column, so state stays bounded), and per micro-batch writes the updated
-  windows to a versioned log and the newest scored window per location to the latest-score
-  table.
+  windows to a log and the newest scored window per location to the latest-score table.
 * :func:`start_daily_upkeep` merges each micro-batch into the daily document store; a late
   message updates its day, however late it is.
-* :func:`start_windowed_log` runs any windowed aggregate in update mode into a versioned log.
+* :func:`start_windowed_log` runs any windowed aggregate in update mode into a log.
 
 ``trigger`` is passed to ``DataStreamWriter.trigger``: by default every second for documents,
 every 300 s (one window slide) for scores and every minute for the daily upkeep, or
@@ -31,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from windlytics.operators import messages
 from windlytics.operators.scoring import sliding_stoke
 from windlytics.sinks.documents import merge_daily_documents
-from windlytics.sinks.keyed import append_version, compact_versions, first_version, upsert_latest
+from windlytics.sinks.keyed import append_batch, read_newest
 from windlytics.sinks.paths import make_folder
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
@@ -46,8 +45,6 @@ ARRIVAL_WATERMARK = "10 minutes"
 SCORE_DDL = ("lon double, lat double, window_start timestamp, window_end timestamp, n bigint, "
              "mean_wind double, sd_wind double, stoke double")
 LATEST_DDL = "lon double, lat double, window_start timestamp, window_end timestamp, stoke double"
-# Versioned logs are compacted into a base snapshot every this many micro-batches.
-COMPACT_EVERY = 100
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
@@ -108,41 +105,34 @@ def latest_candidates(scores: DataFrame) -> DataFrame:
 
 def start_scores(topic: DataFrame, scores_log: str, latest_table: str, checkpoint_dir: str,
                  trigger: dict | None = None, **score_args) -> StreamingQuery:
-    """Windowed scores into a versioned log and the latest-score table, per micro-batch."""
+    """Windowed scores into a log and the latest-score table, appended per micro-batch."""
     scores = score_stream(topic, **score_args)
-    log_start = first_version(topic.sparkSession, scores_log, "batch_id=", checkpoint_dir)
-    latest_start = first_version(topic.sparkSession, latest_table, "v=", checkpoint_dir)
+    checkpoint = f"{checkpoint_dir}/scores"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if not batch.isEmpty():
-            append_version(batch, scores_log, log_start + batch_id)
-            upsert_latest(latest_candidates(batch), latest_table, latest_start + batch_id, ["lon", "lat"],
-                          ["window_start"], LATEST_DDL)
+            append_batch(batch, scores_log, checkpoint, batch_id)
+            append_batch(latest_candidates(batch), latest_table, checkpoint, batch_id)
         batch.unpersist()
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            compact_versions(batch.sparkSession, scores_log, ["lon", "lat", "window_start"], SCORE_DDL,
-                             log_start + batch_id)
 
-    return (_writer(scores, f"{checkpoint_dir}/scores", trigger or SCORE_TRIGGER, "update")
-            .foreachBatch(each_batch).start())
+    return _writer(scores, checkpoint, trigger or SCORE_TRIGGER, "update").foreachBatch(each_batch).start()
 
 
-def start_windowed_log(aggregated: DataFrame, log_path: str, checkpoint: str, keys: list[str], ddl: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Any watermarked windowed aggregate, its updated rows written per micro-batch to a log
-    keyed by ``keys`` (``ddl`` describes a row), compacted every :data:`COMPACT_EVERY` batches."""
-    start = first_version(aggregated.sparkSession, log_path, "batch_id=", checkpoint)
+def read_scores(spark: SparkSession, scores_log: str) -> DataFrame:
+    """The newest score of every window and location."""
+    return read_newest(spark, scores_log, ["lon", "lat", "window_start"], SCORE_DDL)
+
+
+def read_latest_scores(spark: SparkSession, latest_table: str) -> DataFrame:
+    """The current score of every location: that of its latest scored window."""
+    return read_newest(spark, latest_table, ["lon", "lat"], LATEST_DDL, order=("window_start",))
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if not batch.isEmpty():
-            append_version(batch, log_path, start + batch_id)
-        batch.unpersist()
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            compact_versions(batch.sparkSession, log_path, keys, ddl, start + batch_id)
 
-    return _writer(aggregated, checkpoint, trigger, "update").foreachBatch(each_batch).start()
+def start_windowed_log(aggregated: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Any watermarked windowed aggregate, its updated rows appended per micro-batch."""
+    return (_writer(aggregated, checkpoint, trigger, "update")
+            .foreachBatch(lambda batch, batch_id: append_batch(batch, log_path, checkpoint, batch_id)).start())
 
 
 def start_daily_upkeep(topic: DataFrame, store_path: str, checkpoint_dir: str,
