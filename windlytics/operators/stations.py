@@ -69,8 +69,11 @@ def classify_snapshot_lines(station_lines: DataFrame) -> DataFrame:
     """Every data line (``line_no > 1``) of every snapshot file with its parse and verdict.
 
     ``reason`` is null for an accepted line, else the first that applies:
-    ``too_few_fields``, ``empty_id``, ``bad_coordinate``.
+    ``too_few_fields``, ``empty_id``, ``bad_coordinate``. Lines that were classified before are returned
+    as they are, so that several outputs can share one parse.
     """
+    if "reason" in station_lines.columns:
+        return station_lines
     lines = snapshot_lines(station_lines)
     # File names are YYYYMMstation.txt, so there is at most one layout per calendar month:
     # a bounded table that is broadcast without counting it first.

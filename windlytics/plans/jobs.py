@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from windlytics.operators import archive, catalog, daily, observations, responses, stations
+from windlytics.session import new_work_path
 from windlytics.sinks.catalog import write_catalog
 from windlytics.sinks.documents import write_daily_documents
 from windlytics.sinks.topic import publish_messages
@@ -31,8 +32,11 @@ def build_station_catalog(spark: SparkSession, tables_dir: str, out_dir: str, st
     if strict and missing:
         raise ValueError(f"station snapshots missing for months {', '.join(missing)}")
     gaps.write.mode("overwrite").parquet(f"{out_dir}/missing_months")
-    stations.snapshot_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    built = stations.build_catalog(lines, first, last)
+    classified, path = stations.classify_snapshot_lines(lines), new_work_path(spark, "station-lines")
+    classified.write.parquet(path)
+    classified = spark.read.schema(classified.schema).parquet(path)
+    stations.snapshot_rejects(classified).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    built = stations.build_catalog(classified, first, last)
     write_catalog(built, f"{out_dir}/catalog_json", f"{out_dir}/catalog")
     n = spark.read.parquet(f"{out_dir}/catalog").count()
     return {"n_stations": n, "missing_months": missing}

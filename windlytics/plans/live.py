@@ -37,8 +37,9 @@ def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_observation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observation documents stored from the whole topic, one per valid message."""
     work = new_work_path(spark, "observation_ingest")
-    live.run_until_done(live.start_observation_ingest(
-        _topic(spark, tables_dir), f"{work}/documents", f"{work}/rejects", f"{work}/checkpoints", ONCE))
+    # The topic is read and parsed once for both the documents and the rejects.
+    _, stored = live.start_intake(_topic(spark, tables_dir), f"{work}/messages", f"{work}/checkpoints", ONCE)
+    live.run_until_done(live.start_observation_ingest(stored, f"{work}/documents", f"{work}/rejects", f"{work}/checkpoints", ONCE))
     return spark.read.parquet(f"{work}/documents")
 
 
