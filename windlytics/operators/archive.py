@@ -23,6 +23,7 @@ WBAN_ALIASES = ["WBAN", "Wban Number", "wban"]
 DATE_ALIASES = ["Date", "YearMonthDay"]
 TIME_ALIASES = ["Time"]
 WIND_ALIASES = ["WindSpeed", "Wind Speed (kt)"]
+DIRECTION_ALIASES = ["WindDirection", "Wind Direction"]
 
 LAYOUT_COLUMNS = ["file_name", "header_sep", "wban_pos", "date_pos", "time_pos", "wind_pos"]
 READING_COLUMNS = ["file_name", "line_no", "wban", "date", "time", "wind"]
@@ -44,9 +45,11 @@ def is_header_line(line: Column | str) -> Column:
     return F.substring_index(line, ",", 1).isin(HEADER_FIRST_FIELDS)
 
 
-def archive_layouts(lines: DataFrame) -> DataFrame:
+def archive_layouts(lines: DataFrame, with_direction: bool = False) -> DataFrame:
     """One row per object: the separator of its header and the 1-based column positions.
 
+    ``with_direction`` adds ``direction_pos``, null for an object without a wind direction column.
+
     The header (line 1) splits on ``", "`` if that gives more than five fields, else on
     ``","`` if that does; names are trimmed. The job fails on an object without a line 1 and
     on a header that splits neither way or lacks an id, date, time or wind column. Every
@@ -70,6 +73,7 @@ def archive_layouts(lines: DataFrame) -> DataFrame:
         _required(first_position(F.col("names"), DATE_ALIASES), "a date column").alias("date_pos"),
         _required(first_position(F.col("names"), TIME_ALIASES), "a time column").alias("time_pos"),
         _required(first_position(F.col("names"), WIND_ALIASES), "a wind column").alias("wind_pos"),
+        *([first_position(F.col("names"), DIRECTION_ALIASES).alias("direction_pos")] if with_direction else []),
     )
 
 
@@ -99,11 +103,11 @@ def bind_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     return joined.select(
         "file_name", "line_no", "line", "header_sep",
         F.when(F.col("wban_pos").isNull(), F.raise_error(missing)).otherwise(fields).alias("fields"),
-        "wban_pos", "date_pos", "time_pos", "wind_pos",
+        "wban_pos", "date_pos", "time_pos", "wind_pos", *[c for c in layouts.columns if c == "direction_pos"],
     ).withColumn("complete", F.size("fields") >= widest)
 
 
-def _readings_from_bound(bound: DataFrame, keep_raw: bool = False) -> DataFrame:
+def _readings_from_bound(bound: DataFrame, keep_raw: bool = False, keep_direction: bool = False) -> DataFrame:
     f = F.col("fields")
     cols = [
         "file_name", "line_no",
@@ -114,16 +118,20 @@ def _readings_from_bound(bound: DataFrame, keep_raw: bool = False) -> DataFrame:
     ]
     if keep_raw:
         cols.append(_field(f, "wind_pos").alias("wind_raw"))
+    if keep_direction:
+        cols.append(_field(f, "direction_pos").alias("direction_raw"))
     return bound.filter("complete").select(*cols)
 
 
-def hourly_readings(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
+def hourly_readings(lines: DataFrame, keep_raw: bool = False, keep_direction: bool = False) -> DataFrame:
     """Typed readings ``file_name, line_no, wban, date, time, wind`` of every data line.
 
     Fields are taken at the object's positions as untrimmed text; ``wind`` is an integer or
-    null (``M``, empty, ``12.0``). ``keep_raw`` adds the wind field text as ``wind_raw``.
+    null (``M``, empty, ``12.0``). ``keep_raw`` adds the wind field text as ``wind_raw`` and
+    ``keep_direction`` that of the direction as ``direction_raw``, null where the line has none.
     """
-    return _readings_from_bound(bind_lines(lines), keep_raw)
+    layouts = archive_layouts(lines, with_direction=True) if keep_direction else None
+    return _readings_from_bound(bind_lines(lines, layouts), keep_raw, keep_direction)
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:

@@ -20,6 +20,14 @@ from windlytics.sinks.paths import total_bytes
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and read back from a new folder under the shared one."""
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``df`` computed once, marked for broadcast when it is stored in at most ``max_bytes``."""
     spark = df.sparkSession

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windlytics.functions import clean_wind
-from windlytics.operators import archive, daily, stations
+from windlytics.functions import clean_wind, instant_from_text
+from windlytics.operators import archive, daily, hourly, stations
 from windlytics.operators.dimensions import bounded_broadcast
 from windlytics.operators.scoring import wind_moments, with_stoke
+from windlytics.operators.wind_rose import monthly_wind_rose
 from windlytics.plans import jobs
 from windlytics.session import new_work_path
-from windlytics.sinks.documents import merge_daily_documents, read_daily_documents, read_documents
+from windlytics.sinks.documents import merge_daily_documents, read_daily_documents, read_documents, write_daily_documents
 from windlytics.sources.tables import HOURLY_LINES, STATION_LINES, TEXT_OBJECTS, read_table
 
 EIGHT_DIGITS = r"^[0-9]{8}$"
@@ -30,6 +31,11 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.build_catalog(read_table(spark, tables_dir, STATION_LINES))
 
 
+def _archive_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly archive's text objects, without the station snapshots stored beside them."""
+    return read_table(spark, tables_dir, TEXT_OBJECTS).where(~F.col("file_name").rlike(stations.SNAPSHOT_FILE))
+
+
 def located_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive readings of catalog stations with the catalog's coordinates."""
     readings = archive.hourly_readings(_hourly(spark, tables_dir))
@@ -132,7 +138,7 @@ def archive_daily_summary_asof(spark: SparkSession, tables_dir: str) -> DataFram
 
 def archive_text_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive's readings from its raw text objects, each compared with that of the landed line table."""
-    objects = read_table(spark, tables_dir, TEXT_OBJECTS).where(~F.col("file_name").rlike(stations.SNAPSHOT_FILE))
+    objects = _archive_objects(spark, tables_dir)
     return archive.compare_readings(archive.hourly_readings(archive.object_lines(objects)), archive.hourly_readings(_hourly(spark, tables_dir)))
 
 
@@ -147,6 +153,26 @@ def daily_document_store_rerun(spark: SparkSession, tables_dir: str) -> DataFram
     return read_daily_documents(spark, jobs.roll_up_archive(spark, tables_dir, out)["daily"])
 
 
+def corrected_archive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location-days of the daily document store that change when archive objects are uploaded again with corrections."""
+    store = new_work_path(spark, "daily-documents")
+    write_daily_documents(archive_daily_summary(spark, tables_dir), store)
+    return jobs.refresh_archive_documents(_hourly(spark, tables_dir), _archive_objects(spark, tables_dir), _catalog(spark, tables_dir), store)
+
+
+def gap_free_hourly_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A regular hourly wind series per place, gaps of up to six hours filled."""
+    readings = located_readings(spark, tables_dir)
+    at = F.when(F.col("time").rlike("^[0-9]{4}$"), instant_from_text("date", F.concat("time", F.lit("00"))))
+    return hourly.fill_short_gaps(hourly.hourly_means(readings.withColumn("at", at), "at"))
+
+
+def seasonal_wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From which directions the wind blows at each place in each calendar month, how often and how strongly."""
+    readings = archive.hourly_readings(_hourly(spark, tables_dir), keep_direction=True).where(F.col("date").rlike(EIGHT_DIGITS))
+    return monthly_wind_rose(archive.attach_coordinates(readings, _catalog(spark, tables_dir)))
+
+
 def archive_duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-times reported more than once, with all their winds in ascending order.
 

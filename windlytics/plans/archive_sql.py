@@ -306,3 +306,47 @@ SELECT file_name, line_no, if(t.file_name IS NULL, l.wban, t.wban) AS wban, if(t
        CASE WHEN t.file_name IS NULL THEN 'landed_only' WHEN l.file_name IS NULL THEN 'text_only'
             WHEN (t.wban, t.date, t.time, t.wind) IS NOT DISTINCT FROM (l.wban, l.date, l.time, l.wind) THEN 'same' ELSE 'changed' END AS status
 FROM text t FULL OUTER JOIN landed l USING (file_name, line_no)"""
+
+# The archive's lines after its text objects have taken the place of landed objects of the same name.
+_LINES_IN_FORCE = """WITH lines_in_force AS (
+  SELECT file_name, line_no, line FROM hourly_lines WHERE file_name NOT IN (SELECT file_name FROM text_objects)
+  UNION ALL SELECT file_name, unnest(range(1, len(lines) + 1))::INT, unnest(lines)
+  FROM (SELECT file_name, string_split(regexp_replace(content, '\\n$', ''), chr(10)) AS lines FROM text_objects
+        WHERE content <> '' AND NOT regexp_full_match(file_name, '[0-9]{6}station.txt'))
+)"""
+
+CORRECTED_ARCHIVE_REFRESH_SQL = f"""WITH old AS ({ARCHIVE_DAILY_SUMMARY_SQL})
+, new AS ({_LINES_IN_FORCE}, {ARCHIVE_DAILY_SUMMARY_SQL.removeprefix("WITH").replace("hourly_lines", "lines_in_force")})
+SELECT location, date, CASE WHEN o.times IS NULL THEN 'added' WHEN n.times IS NULL THEN 'removed' ELSE 'changed' END AS status,
+       o.maxWS AS old_max, n.maxWS AS new_max, coalesce(len(o.times), 0) AS n_old, coalesce(len(n.times), 0) AS n_new
+FROM old o FULL OUTER JOIN new n USING (location, date)
+WHERE o.times IS DISTINCT FROM n.times OR o.winds IS DISTINCT FROM n.winds"""
+
+GAP_FREE_HOURLY_WIND_SQL = "WITH" + STATION_CTES + "," + READING_CTES + """
+, timed AS (
+  SELECT lon, lat, wind, try_strptime(date || time, '%Y%m%d%H%M') AS instant FROM readings JOIN catalog USING (wban)
+  WHERE wind IS NOT NULL AND regexp_full_match(date, '[0-9]{8}') AND regexp_full_match(time, '[0-9]{4}')
+), hours AS (
+  SELECT lon, lat, date_trunc('hour', instant) AS hour, count(*) AS n, avg(wind) AS wind FROM timed WHERE instant IS NOT NULL GROUP BY ALL
+), ahead AS (
+  SELECT *, lead(wind) OVER w AS next_wind, date_diff('hour', hour, lead(hour) OVER w) AS steps FROM hours
+  WINDOW w AS (PARTITION BY lon, lat ORDER BY hour)
+)
+SELECT lon, lat, hour AS hour_start, n AS n_readings, wind FROM ahead
+UNION ALL SELECT lon, lat, hour + to_hours(k::INT), 0, wind + (next_wind - wind) * k / steps FROM ahead JOIN range(1, 7) r(k) ON k < steps AND steps <= 7"""
+
+SEASONAL_WIND_ROSE_SQL = "WITH" + STATION_CTES + "," + READING_CTES + r"""
+, located AS (
+  SELECT lon, lat, substr(date, 5, 2) AS month, wind, nullif(list_position(names, 'WindDirection'), 0) AS p, nullif(list_position(names, 'Wind Direction'), 0) AS q,
+         fields[coalesce(p, q)] AS raw
+  FROM readings JOIN hourly_body USING (file_name, line_no) JOIN hourly_names USING (file_name) JOIN catalog ON catalog.wban = readings.wban
+  WHERE wind IS NOT NULL AND regexp_full_match(date, '[0-9]{8}')
+), directed AS (
+  SELECT lon, lat, month, wind, CASE WHEN regexp_full_match(raw, '\s*[0-9]+\s*') THEN TRY_CAST(trim(raw) AS INTEGER) END AS degrees,
+         CASE WHEN wind = 0 THEN 'calm' WHEN degrees <= 360 THEN
+           string_split('N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW N', ' ')[CAST(round(degrees / 22.5) AS INTEGER) + 1] ELSE 'unknown' END AS direction
+  FROM located
+)
+SELECT lon, lat, month, direction, count(*) AS n, avg(wind) AS mean_wind, max(wind) AS max_wind,
+       count(*) / sum(count(*)) OVER (PARTITION BY lon, lat, month) AS share
+FROM directed GROUP BY lon, lat, month, direction"""

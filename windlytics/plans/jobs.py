@@ -4,13 +4,14 @@ message publishing. Each reads a folder of landed tables and writes under ``out_
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlytics.operators import archive, catalog, daily, observations, responses, stations
+from windlytics.operators.dimensions import bounded_broadcast, stored_once
 from windlytics.session import new_work_path
 from windlytics.sinks.catalog import write_catalog
-from windlytics.sinks.documents import write_daily_documents
+from windlytics.sinks.documents import compare_documents, read_daily_documents, write_daily_documents
 from windlytics.sinks.topic import publish_messages
 from windlytics.sources.tables import (
     API_RESPONSES, CATALOG_FILES, HOURLY_LINES, OBSERVATION_HITS, STATION_LINES, read_table)
@@ -106,3 +107,29 @@ def roll_up_archive_objects(spark: SparkSession, archive_path: str, stations_pat
     dated = daily.keep_dated(readings)
     write_daily_documents(daily.daily_documents(archive.attach_coordinates(dated, built)), f"{out_dir}/daily", dated)
     return {"daily": f"{out_dir}/daily"}
+
+
+def refresh_archive_documents(landed: DataFrame, objects: DataFrame, catalog: DataFrame, store: str) -> DataFrame:
+    """Bring the daily documents at ``store`` up to date after archive objects were uploaded again with corrections.
+
+    Each of ``objects`` (``file_name, content``) takes the place of the landed object of that name, or is new.
+    Only dates on which readings came or went are built anew, and only those with a changed document are
+    written, so that applying the same objects again writes nothing. Returns the changed documents, see
+    :func:`windlytics.sinks.documents.compare_documents`.
+    """
+    located = lambda lines: archive.attach_coordinates(daily.keep_dated(archive.hourly_readings(lines)), catalog)
+    names = bounded_broadcast(objects.select("file_name").distinct().withColumn("replaced", F.lit(True)))
+    before = located(landed).join(names, "file_name", "left")
+    after = located(archive.object_lines(objects))
+    reading = ["lon", "lat", "date", "time", "wind"]
+    moved = (before.where("replaced").select(*reading, F.lit(-1).alias("n")).unionByName(after.select(*reading, F.lit(1).alias("n")))
+             .groupBy(*reading).agg(F.sum("n").alias("n")).where("n != 0"))
+    dates = bounded_broadcast(moved.select("date").distinct())
+    in_force = before.where("replaced is null").select(*reading).unionByName(after.select(*reading))
+    docs = stored_once(daily.daily_documents(in_force.join(dates, "date", "left_semi")), "refreshed-documents")
+    stored = read_daily_documents(landed.sparkSession, store).join(dates, "date", "left_semi")
+    changes = stored_once(compare_documents(stored, docs), "document-changes")
+    changed_dates = changes.select("date").distinct()
+    if not changes.isEmpty():
+        write_daily_documents(docs.join(changed_dates, "date", "left_semi"), store, changed_dates)
+    return changes

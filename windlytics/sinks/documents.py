@@ -55,6 +55,16 @@ def read_daily_documents(spark: SparkSession, path: str) -> DataFrame:
             .select("location", "date", "maxWS", "times", "winds"))
 
 
+def compare_documents(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Location-days whose documents differ: ``added``, ``removed`` or ``changed``, with peaks and numbers of readings."""
+    side = lambda docs, name: docs.select("location", "date", F.struct("maxWS", "times", "winds").alias(name))
+    both = side(old, "old").join(side(new, "new"), ["location", "date"], "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    status = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    readings = lambda name: F.when(F.col(name).isNull(), 0).otherwise(F.size(f"{name}.times")).cast("bigint")
+    return both.select("location", "date", status.alias("status"), F.col("old.maxWS").alias("old_max"), F.col("new.maxWS").alias("new_max"),
+                       readings("old").alias("n_old"), readings("new").alias("n_new"))
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The merged store's raw rows (see :data:`STORE_COLUMNS`)."""
     if not exists(spark, path):
