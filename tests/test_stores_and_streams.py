@@ -197,11 +197,11 @@ def test_event_time_scores_over_several_micro_batches(spark, medium_tables, scra
         if hi is not None:
             part = part.filter(F.col("offset") <= hi)
         part.coalesce(1).write.mode("append").parquet(source)
-    q = live_jobs.start_scores(stream_topic(spark, source, max_files_per_trigger=1), f"{scratch}/log",
-                               f"{scratch}/latest", f"{scratch}/ck", {"availableNow": True},
-                               ts="event_time", watermark=None, max_delay_s=600)
+    q = live_jobs.start_event_scores(stream_topic(spark, source, max_files_per_trigger=1), f"{scratch}/log", f"{scratch}/ck", {"availableNow": True})
     live_jobs.run_until_done([q])
-    got = read_scores(spark, f"{scratch}/log")
+    kept = q.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert kept < spark.read.parquet(f"{scratch}/log").select("lon", "lat", "window_start", "arrived").distinct().count() / 2
+    got = live_jobs.read_event_scores(spark, f"{scratch}/log")
     obs = messages.with_delay(message_jobs.message_parse(spark, medium_tables)).filter(F.col("delay_s") <= 600)
     want = scoring.sliding_stoke(obs, "event_time")
     _same(got.select(*want.columns), want)

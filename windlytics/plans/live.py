@@ -43,10 +43,10 @@ def live_observation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/documents")
 
 
-def _scores(spark: SparkSession, tables_dir: str, **score_args) -> tuple[str, str]:
+def _scores(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     work = new_work_path(spark, "scores")
     q = live.start_scores(_topic(spark, tables_dir), f"{work}/log", f"{work}/latest",
-                          f"{work}/checkpoints", ONCE, **score_args)
+                          f"{work}/checkpoints", ONCE)
     live.run_until_done([q])
     return f"{work}/log", f"{work}/latest"
 
@@ -74,9 +74,9 @@ def stoke_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_time_stoke(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding stoke by the readings' own event time, messages over ten minutes late dropped."""
-    log, _ = _scores(spark, tables_dir, ts="event_time", watermark=None, max_delay_s=600)
-    return live.read_scores(spark, log) \
-        .select("lon", "lat", "window_start", "window_end", "n", "mean_wind", "sd_wind", "stoke")
+    work = new_work_path(spark, "event_scores")
+    live.run_until_done([live.start_event_scores(_topic(spark, tables_dir), f"{work}/parts", f"{work}/checkpoint", ONCE)])
+    return live.read_event_scores(spark, f"{work}/parts")
 
 
 def live_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ restart resumes where the last committed micro-batch ended:
 * :func:`start_scores` keeps sliding-window statistics in the state store (watermarked on
   the window's time column, so state stays bounded), and per micro-batch writes the updated
   windows to a log and the newest scored window per location to the latest-score table.
+* :func:`start_event_scores` keeps such windows by the readings' own time, with state bounded by arrival.
 * :func:`start_daily_upkeep` merges each micro-batch into the daily document store; a late
   message updates its day, however late it is.
 * :func:`start_windowed_log` runs any windowed aggregate in update mode into a log.
@@ -27,8 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windlytics.functions import epoch_window_start
 from windlytics.operators import messages
-from windlytics.operators.scoring import sliding_stoke
+from windlytics.operators.scoring import SCORE_COLUMNS, sliding_stoke, with_stoke
 from windlytics.sinks.documents import merge_daily_documents
 from windlytics.sinks.keyed import append_batch, read_newest
 from windlytics.sinks.paths import make_folder
@@ -44,6 +46,8 @@ ARRIVAL_WATERMARK = "10 minutes"
 
 SCORE_DDL = ("lon double, lat double, window_start timestamp, window_end timestamp, n bigint, "
              "mean_wind double, sd_wind double, stoke double")
+EVENT_PART_DDL = ("lon double, lat double, window_start timestamp, window_end timestamp, arrived timestamp, n bigint, "
+                  "sum_wind bigint, sum_square decimal(38,0)")
 LATEST_DDL = "lon double, lat double, window_start timestamp, window_end timestamp, stoke double"
 
 
@@ -77,21 +81,10 @@ def start_observation_ingest(topic: DataFrame, docs_path: str, rejects_path: str
     return [q_docs, q_rej]
 
 
-def score_stream(topic: DataFrame, ts: str = "broker_time", watermark: str | None = ARRIVAL_WATERMARK,
-                 length_s: int = 600, slide_s: int = 300, max_delay_s: int | None = None) -> DataFrame:
-    """Sliding stoke scores of valid messages over ``ts``.
-
-    ``max_delay_s`` drops messages that arrived more than that many seconds after their event
-    time, before any windowing, so which messages count never depends on batch boundaries.
-
-    ``ts`` set by the senders' clocks needs ``watermark=None``: one clock far ahead would else
-    close the windows of all other messages. The windows' state is then kept for good.
-    """
-    obs = messages.parse_messages(topic)
-    if max_delay_s is not None:
-        obs = messages.with_delay(obs).filter(F.col("delay_s") <= max_delay_s)
-    if watermark:
-        obs = obs.withWatermark(ts, watermark)
+def score_stream(topic: DataFrame, ts: str = "broker_time", watermark: str = ARRIVAL_WATERMARK,
+                 length_s: int = 600, slide_s: int = 300) -> DataFrame:
+    """Sliding stoke scores of valid messages over ``ts``, which the topic sets, not the senders' clocks."""
+    obs = messages.parse_messages(topic).withWatermark(ts, watermark)
     return sliding_stoke(obs, ts, ["lon", "lat"], length_s, slide_s)
 
 
@@ -129,6 +122,37 @@ def read_latest_scores(spark: SparkSession, latest_table: str) -> DataFrame:
     return read_newest(spark, latest_table, ["lon", "lat"], LATEST_DDL, order=("window_start",))
 
 
+def start_event_scores(topic: DataFrame, parts_log: str, checkpoint: str, trigger: dict | None = None, max_delay_s: int = 600,
+                       length_s: int = 600, slide_s: int = 300) -> StreamingQuery:
+    """Sliding wind sums by the readings' own event time, for :func:`read_event_scores`.
+
+    Messages that arrived more than ``max_delay_s`` after their event time are left out. A sender's clock
+    can't close the windows of others: each window is kept in parts by arrival time, which the topic sets.
+    A part leaves the state once arrivals have passed it, so the state stays small however long the stream runs.
+    """
+    obs = messages.with_delay(messages.parse_messages(topic)).where(F.col("delay_s") <= max_delay_s).withWatermark("broker_time", ARRIVAL_WATERMARK)
+    first = F.unix_seconds(epoch_window_start("event_time", slide_s))
+    starts = F.array(*[F.timestamp_seconds(first - shift) for shift in range(0, length_s, slide_s)])
+    wind = F.col("wind").cast("bigint")
+    parts = (obs.select("lon", "lat", "wind", "broker_time", F.explode(starts).alias("window_start"))
+             .groupBy(F.window("broker_time", f"{length_s} seconds").alias("arrived"), "lon", "lat", "window_start")
+             .agg(F.count("wind").alias("n"), F.sum("wind").alias("sum_wind"), F.sum((wind * wind).cast("decimal(19,0)")).cast("decimal(38,0)").alias("sum_square"))
+             .select("lon", "lat", "window_start", (F.col("window_start") + F.make_dt_interval(secs=F.lit(length_s))).alias("window_end"),
+                     F.col("arrived.start").alias("arrived"), "n", "sum_wind", "sum_square"))
+    return start_windowed_log(parts, parts_log, checkpoint, trigger or SCORE_TRIGGER)
+
+
+def read_event_scores(spark: SparkSession, parts_log: str) -> DataFrame:
+    """The newest score of every window and location, from the parts that :func:`start_event_scores` keeps."""
+    parts = read_newest(spark, parts_log, ["lon", "lat", "window_start", "arrived"], EVENT_PART_DDL)
+    sums = parts.groupBy("lon", "lat", "window_start", "window_end").agg(*[F.sum(c).alias(c) for c in ("n", "sum_wind", "sum_square")])
+    n, total = F.col("n"), F.col("sum_wind").cast("decimal(19,0)")
+    # Exact until the division, so that strong winds don't cost the deviation its digits.
+    spread = (n.cast("decimal(19,0)") * F.col("sum_square") - total * total).cast("double")
+    moments = sums.withColumns({"mean_wind": F.when(n > 0, F.col("sum_wind") / n), "sd_wind": F.when(n > 1, F.sqrt(spread / (n * (n - 1))))})
+    return with_stoke(moments).select(*SCORE_COLUMNS)
+
+
 def start_windowed_log(aggregated: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Any watermarked windowed aggregate, its updated rows appended per micro-batch."""
     return (_writer(aggregated, checkpoint, trigger, "update")
