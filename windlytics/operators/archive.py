@@ -107,15 +107,20 @@ def bind_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     ).withColumn("complete", F.size("fields") >= widest)
 
 
-def _readings_from_bound(bound: DataFrame, keep_raw: bool = False, keep_direction: bool = False) -> DataFrame:
+def _typed_columns() -> list[Column | str]:
     f = F.col("fields")
-    cols = [
+    return [
         "file_name", "line_no",
         _field(f, "wban_pos").alias("wban"),
         _field(f, "date_pos").alias("date"),
         _field(f, "time_pos").alias("time"),
         clean_wind(_field(f, "wind_pos")).alias("wind"),
     ]
+
+
+def _readings_from_bound(bound: DataFrame, keep_raw: bool = False, keep_direction: bool = False) -> DataFrame:
+    f = F.col("fields")
+    cols = _typed_columns()
     if keep_raw:
         cols.append(_field(f, "wind_pos").alias("wind_raw"))
     if keep_direction:
@@ -139,6 +144,16 @@ def line_rejects(lines: DataFrame) -> DataFrame:
     return bind_lines(lines).filter(~F.col("complete")).select("file_name", "line_no", "line")
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every data line once: typed as by :func:`hourly_readings`, with its text where it is not ``complete``."""
+    return bind_lines(lines).select(*_typed_columns(), "complete", F.when(~F.col("complete"), F.col("line")).alias("line"))
+
+
+def short_lines(classified: DataFrame) -> DataFrame:
+    """The :func:`line_rejects` among the rows of :func:`classify_lines`."""
+    return classified.where("not complete").select("file_name", "line_no", "line")
+
+
 def object_inventory(lines: DataFrame) -> DataFrame:
     """Per object: separator, and counts of lines, headers, readings, rejects and CRLF ends.
 

@@ -49,12 +49,16 @@ def roll_up_archive(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     One pass over all objects; short lines go to ``line_rejects/`` and readings of stations
     missing from the catalog to ``unknown_station_readings/``. A rerun replaces all dates of the archive as a whole.
     """
-    lines = read_table(spark, tables_dir, HOURLY_LINES)
     built = stations.build_catalog(read_table(spark, tables_dir, STATION_LINES))
-    readings = archive.hourly_readings(lines)
-    archive.line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/line_rejects")
-    archive.unknown_station_readings(readings, built).write.mode("overwrite").parquet(
-        f"{out_dir}/unknown_station_readings")
+    return _roll_up_lines(read_table(spark, tables_dir, HOURLY_LINES), built, out_dir)
+
+
+def _roll_up_lines(lines: DataFrame, built: DataFrame, out_dir: str) -> dict:
+    # The text is parsed once; all outputs come from the stored, typed rows.
+    parsed = stored_once(archive.classify_lines(lines), "archive-lines")
+    archive.short_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/line_rejects")
+    readings = parsed.where("complete").select(*archive.READING_COLUMNS)
+    archive.unknown_station_readings(readings, built).write.mode("overwrite").parquet(f"{out_dir}/unknown_station_readings")
     dated = daily.keep_dated(readings)
     write_daily_documents(daily.daily_documents(archive.attach_coordinates(dated, built)), f"{out_dir}/daily", dated)
     return {"daily": f"{out_dir}/daily"}
@@ -98,15 +102,8 @@ def roll_up_archive_objects(spark: SparkSession, archive_path: str, stations_pat
     ``YYYYMMstation.txt`` snapshot files (any Hadoop URI); lines are numbered per file by a
     distributed count, so the same operators apply.
     """
-    lines = scan_text_lines(spark, archive_path)
     built = stations.build_catalog(scan_text_lines(spark, stations_path))
-    readings = archive.hourly_readings(lines)
-    archive.line_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/line_rejects")
-    archive.unknown_station_readings(readings, built).write.mode("overwrite").parquet(
-        f"{out_dir}/unknown_station_readings")
-    dated = daily.keep_dated(readings)
-    write_daily_documents(daily.daily_documents(archive.attach_coordinates(dated, built)), f"{out_dir}/daily", dated)
-    return {"daily": f"{out_dir}/daily"}
+    return _roll_up_lines(scan_text_lines(spark, archive_path), built, out_dir)
 
 
 def refresh_archive_documents(landed: DataFrame, objects: DataFrame, catalog: DataFrame, store: str) -> DataFrame:
