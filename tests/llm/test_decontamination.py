@@ -42,7 +42,7 @@ def check(spark, items, texts):
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     docs = spark.createDataFrame(list(enumerate(texts)), "spans bigint, text string").withColumnRenamed("spans", "doc_id")
     found = find_contamination(docs, benchmark)
-    rows = found.collect()
+    rows = sorted(found.collect(), key=lambda r: r["doc_id"])
     assert len(rows) == len(texts)
     for r in rows:
         n, hit, names = plain(r["text"], items)
@@ -60,7 +60,11 @@ def test_equals_plain_search(spark):
 
 def test_benchmark_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
-    check(spark, *made_up_rows(np.random.default_rng(5)))
+    items, texts = made_up_rows(np.random.default_rng(5))
+    check(spark, items, texts)
+    tables = [spark.createDataFrame(rows, "id bigint, text string") for rows in (list(enumerate(texts)), items)]
+    plan = find_contamination(tables[0], tables[1].withColumnRenamed("id", "item_id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # the other blocks are done by then
 
 
 def test_empty_tables(spark):

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windlytics.llm.tables import map_columns, read_corpus_table
+from windlytics.llm.tables import map_columns, read_corpus_table, stored
 
 SHARD_WORDS = 1 << 20  # words indexed at once
 BLOCK_BYTES = 16 << 20  # benchmark text searched in one pass over the documents
@@ -179,11 +179,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     Added are ``n_words``, ``spans`` (merged ranges of word numbers inside a passage) and
     ``items`` (ids, as sorted strings, of the items with a passage here); input columns of these names
     are replaced. Null texts have no words; null item ids are searched but not listed. The
-    benchmark is read in blocks of bounded size, each searched in one pass over all documents.
+    benchmark is read in blocks of bounded size, each searched in one pass over all documents. What
+    a pass found is written before the next one, so that workers hold one block at a time.
     """
     columns = "n_words bigint, spans array<struct<start: bigint, end: bigint>>, items array<string>"
     result = None
     for block in _blocks(benchmark):
+        if result is not None:
+            result, _ = stored(result, "contamination")
         search = _searcher(Phrases(block, window), earlier=result is not None)
         result = map_columns(docs if result is None else result, search, columns)
     return map_columns(docs, _searcher(Phrases([], window), False), columns) if result is None else result
