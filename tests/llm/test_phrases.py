@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from windlytics.llm import phrases
 from windlytics.llm.phrases import find_collocations
 
@@ -52,6 +54,21 @@ def test_equal_to_plain_counts(spark, monkeypatch):
     assert sorted(map(tuple, find_collocations(docs, top=50, shards=3).collect())) == want
 
 
+def test_a_block_is_counted_in_parts(monkeypatch):
+    monkeypatch.setattr(phrases, "COUNTED_PLACES", 1000)
+    numbers = np.random.default_rng(0).integers(1, 31, 20_000).astype(np.int32)
+    words, every = [b"%d" % i for i in range(1, 31)], np.full(phrases.BITS // 8, 255, np.uint8)
+    got, most = Counter(), 0
+    for length, some, counts in phrases._count_block("en", words, numbers, [2, 3], {1: every, 2: every}, {1: every, 2: every}):
+        part = {(length, p): n for p, n in zip(some.to_pylist(), counts.tolist(), strict=True)}
+        assert not part.keys() & got.keys()
+        got.update(part)
+        most = max(most, sum(part.values()))
+    spelled = [str(n) for n in numbers]
+    assert got == Counter((k, " ".join(spelled[i:i + k])) for k in (2, 3) for i in range(len(spelled) - k + 1))
+    assert most < 3000
+
+
 def test_no_texts(spark):
     assert find_collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert find_collocations(spark.createDataFrame([(None, None)], "text string, lang string")).count() == 0

@@ -28,6 +28,7 @@ from windlytics.llm.tables import read_corpus_table, stored
 UNKNOWN_LANGUAGE = "und"
 BITS = 1 << 26  # 8 MB for each length
 BLOCK_WORDS = 1 << 21  # words of a block, which holds at least one text
+COUNTED_PLACES = 1 << 18  # places of a block whose phrases are counted at once, about
 _TURN = 17  # bits by which a phrase's hash is turned before the next word's is added
 _BREAKS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 
@@ -81,7 +82,7 @@ def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _count_block(lang: str, words: list[bytes], numbers: np.ndarray, lengths: list[int], reached: dict, fresh: dict):
-    """``length, phrases, counts`` for each of ``lengths`` in one block."""
+    """``length, phrases, counts`` for each of ``lengths`` in one block, in parts that each hold other phrases."""
     names = pa.array([b""] + words, pa.binary()).cast(pa.string())
     start = f"{lang}\0".encode()
     hashed = np.array([0] + [xxhash.xxh64_intdigest(start + word, 42) for word in words], np.uint64)
@@ -98,14 +99,19 @@ def _count_block(lang: str, words: list[bytes], numbers: np.ndarray, lengths: li
         if length not in lengths:
             continue
         places = np.flatnonzero(wanted & inside)
-        codes = numbers[places].astype(np.int64)
-        for more in range(1, length):
-            if more > 1:
-                codes = np.unique(codes, return_inverse=True)[1]
-            codes = codes * len(hashed) + numbers[places + more]
-        _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-        some = [names.take(pa.array(numbers[places[first] + i])) for i in range(length)]
-        yield length, pc.binary_join_element_wise(*some, " ") if length > 1 else some[0], counts
+        # Equal phrases have equal hashes, so each part holds all occurrences of its phrases.
+        parts = places.size // COUNTED_PLACES + 1
+        part_of = (hashes[places] % np.uint64(parts)).astype(np.uint16)
+        for part in range(parts):
+            some = places[part_of == part]
+            codes = numbers[some].astype(np.int64)
+            for more in range(1, length):
+                if more > 1:
+                    codes = np.unique(codes, return_inverse=True)[1]
+                codes = codes * len(hashed) + numbers[some + more]
+            _, first, counts = np.unique(codes, return_index=True, return_counts=True)
+            phrase = [names.take(pa.array(numbers[some[first] + i])) for i in range(length)]
+            yield length, pc.binary_join_element_wise(*phrase, " ") if length > 1 else phrase[0], counts
 
 
 def _scan(blocks: DataFrame, lengths: list[int], reached: dict, fresh: dict) -> DataFrame:
