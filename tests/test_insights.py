@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, normalise, spark_rows
 from windlytics.functions import decimal_or_null
-from windlytics.operators import archive, forecast, messages
+from windlytics.operators import archive, forecast, messages, neighbours
 from windlytics.operators.neighbours import nearest_of_same_day
 from windlytics.operators.sites import station_sites
 from windlytics.plans import archive as archive_jobs
@@ -55,6 +55,14 @@ def test_nearest_everywhere_on_the_globe(spark):
     assert normalise(spark_rows(got), 5) == normalise(want, 5)
 
 
+def test_neighbours_are_joined_without_a_broadcast(spark, monkeypatch):
+    plans, store = [], neighbours.stored_once
+    monkeypatch.setattr(neighbours, "stored_once", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df, name))
+    rows = [(float(i), 1.0, "a", 2.0) for i in range(5)]
+    assert nearest_of_same_day(spark.createDataFrame(rows, "lon double, lat double, date string, wind double")).count() == 5
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_sites_join_through_long_chains(spark):
     rng = random.Random(2)
     rows = [(f"{i:03}", float(i // 2), 1.0) for i in range(1, 60)] + [(f"{i + 1:03}", float(i // 2), 1.0) for i in range(1, 59)]
