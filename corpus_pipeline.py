@@ -20,9 +20,13 @@ from windlytics.llm.simhash import keep_one_of_each_group
 from windlytics.llm.tables import map_columns, read_corpus_table, stored
 
 
-def _carried(docs: DataFrame, *read: str) -> DataFrame:
-    """The columns that a stage reads beside whole rows in ``document``, so that no name can clash with its own."""
-    return docs.select(*read, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+def _carried(docs: DataFrame, *read: str, new_text: bool = False) -> DataFrame:
+    """The columns that a stage reads beside whole rows in ``document``, so that no name can clash with its own.
+
+    With ``new_text`` the rows are without their text, which the stage replaces, so that each text is held only once.
+    """
+    names = [c for c in docs.columns if not new_text or c != "text"]
+    return docs.select(*read, F.struct(*[F.col(f"`{c}`") for c in names]).alias("document"))
 
 
 def _given_back(rows: DataFrame, docs: DataFrame, new_text: bool = False) -> DataFrame:
@@ -61,7 +65,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     as a passage. All columns but the text and its length come back as they were.
     """
     decode = lambda batch: [[kept.decode("utf-8", "ignore") for kept in batch["kept"].to_pylist()]]
-    cut = map_columns(remove_repeated_text(_carried(docs, "doc_id", "text")), decode, "text string", drop=("kept",))
+    cut = map_columns(remove_repeated_text(_carried(docs, "doc_id", "text", new_text=True)), decode, "text string", drop=("kept",))
     return _given_back(cut, docs, new_text=True)
 
 
@@ -71,7 +75,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
     No row is dropped, repeated rows are treated alike and null texts stay null. All columns but the text
     and its length come back as they were.
     """
-    found = find_contamination(_carried(docs, "text"), read_corpus_table(spark, tables_dir, "benchmark"))
+    found = find_contamination(_carried(docs, "text", new_text=True), read_corpus_table(spark, tables_dir, "benchmark"))
     return _given_back(remove_contamination(found), docs, new_text=True)
 
 

@@ -36,6 +36,17 @@ def test_stages_take_effect(spark, tmp_path):
     assert {r["doc_id"] for r in packed} == {2, 5, 6, 7, 8} and len({r["sequence_id"] for r in packed}) == 1
 
 
+@pytest.mark.parametrize("stage,operator", [("cut_repeated_passages", "remove_repeated_text"), ("cut_benchmark_passages", "find_contamination")])
+def test_replaced_texts_are_carried_once(spark, tmp_path, monkeypatch, stage, operator):
+    spark.createDataFrame([(1, "a question")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Some words", "en", 10), (2, None, None, None)], "doc_id bigint, text string, lang string, n_chars bigint")
+    seen, run = [], getattr(corpus_pipeline, operator)
+    monkeypatch.setattr(corpus_pipeline, operator, lambda rows, *args: seen.append(rows.schema) or run(rows, *args))
+    kept = getattr(corpus_pipeline, stage)(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {(r["doc_id"], r["text"] or None, r["lang"]) for r in kept.collect()} == {(1, "Some words", "en"), (2, None, None)}
+    assert seen[0]["document"].dataType.names == ["doc_id", "lang", "n_chars"]
+
+
 def test_texts_without_labels_stay(spark, tmp_path):
     texts = [None, "", "12 !", "a", "Some words", "日本"]
     for lang, ids in ((None, range(6)), ("en", [i for i in range(200) if zlib.crc32(str(i).encode()) % 5 == 0][:6])):
