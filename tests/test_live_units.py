@@ -140,6 +140,13 @@ def test_grid_expand_covers_the_square(spark):
     assert stats[6] == stats[7] == 7
 
 
+def test_grid_expand_works_out_a_column_of_cells_once(spark):
+    obs = spark.createDataFrame([(0, 0, -93.0, 34.0, 7)], "partition int, offset bigint, lon double, lat double, wind int")
+    plan = grid.expand_to_grid(obs)._jdf.queryExecution().optimizedPlan().toString()
+    along_y, column, _ = plan.split("Generate explode")
+    assert "AS cell_lat" in along_y and "AS cell_lon" not in along_y and "AS cell_lon" in column
+
+
 def test_grid_cell_stoke_equals_brute_force(spark):
     rows = [(-93.0, 34.0, 10, "2017-02-01 12:00:00"), (-93.05, 34.0, 20, "2017-02-01 12:01:00"),
             (-92.0, 34.5, 30, "2017-02-01 12:02:00"), (-93.0, 34.0, None, "2017-02-01 12:03:00"),
