@@ -19,6 +19,9 @@ from windlytics.llm.repeated_text import remove_repeated_text
 from windlytics.llm.simhash import keep_one_of_each_group
 from windlytics.llm.tables import map_columns, read_corpus_table, stored
 
+#: Bytes of a passage that is cut where it repeats: shorter than fifty words of prose.
+PASSAGE_BYTES = 200
+
 
 def _carried(docs: DataFrame, *read: str, new_text: bool = False) -> DataFrame:
     """The columns that a stage reads beside whole rows in ``document``, so that no name can clash with its own.
@@ -59,13 +62,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that repeat in the corpus out of the texts; a character cut in half goes too.
+    """Cut passages of :data:`PASSAGE_BYTES` or more that repeat in the corpus out of the texts.
+
+    A character cut in half goes too.
 
     No row is dropped. A null text becomes empty, as does that of rows repeated in full, if it is as long
     as a passage. All columns but the text and its length come back as they were.
     """
     decode = lambda batch: [[kept.decode("utf-8", "ignore") for kept in batch["kept"].to_pylist()]]
-    cut = map_columns(remove_repeated_text(_carried(docs, "doc_id", "text", new_text=True)), decode, "text string", drop=("kept",))
+    cut = map_columns(remove_repeated_text(_carried(docs, "doc_id", "text", new_text=True), PASSAGE_BYTES), decode, "text string", drop=("kept",))
     return _given_back(cut, docs, new_text=True)
 
 

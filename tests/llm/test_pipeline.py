@@ -47,6 +47,17 @@ def test_replaced_texts_are_carried_once(spark, tmp_path, monkeypatch, stage, op
     assert seen[0]["document"].dataType.names == ["doc_id", "lang", "n_chars"]
 
 
+def test_passages_of_fifty_words_are_cut(spark, tmp_path):
+    """The passage is made up for the test; it has 51 words in 305 bytes."""
+    rng = np.random.default_rng(2)
+    say = lambda n: " ".join("".join(rng.choice(list("abcdefghijklmno"), 5)) for _ in range(n))
+    passage = say(51)
+    texts = [f"{say(30)} {passage} {say(30)}", f"{say(40)} {passage}", say(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = dict(map(tuple, corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()))
+    assert kept == {i: text.replace(f" {passage}", "") for i, text in enumerate(texts)}
+
+
 def test_texts_without_labels_stay(spark, tmp_path):
     texts = [None, "", "12 !", "a", "Some words", "日本"]
     for lang, ids in ((None, range(6)), ("en", [i for i in range(200) if zlib.crc32(str(i).encode()) % 5 == 0][:6])):
