@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from windlytics.llm.packing import best_fit, local_search, pack_documents, tokenised_pieces
-from windlytics.llm.tokens import text_ids
+from windlytics.llm.tokens import WordIds, text_ids
 
 # Made-up texts with white space, marks and letters in unusual places.
 ODD = ["", " ", "a  b", "a   b", "a \n b", "a\n\nb\n", "it's. isn't, 12.5 x!!?\n", "a  ", " \té. Ok;\n\n\nx", "x\ty \t z", "¿Qué?  ",
@@ -32,6 +32,16 @@ def test_ids_equal_encoding_at_once(tokenizer):
         assert np.frombuffer(text_ids(text, tokenizer), "<u4").tolist() == whole(tokenizer, text), text
 
 
+def test_held_words_outlast_a_full_table(tokenizer, monkeypatch):
+    monkeypatch.setattr(WordIds, "MAX_WORDS", 4)
+    words, merged = WordIds(tokenizer), []
+    merge = words.merge
+    monkeypatch.setattr(words, "merge", lambda word: merged.append(word) or merge(word))
+    for piece in [" often", " Straße", " one", " two", " three", " often", " four", " five", " often", " Straße***"]:
+        assert np.frombuffer(words[piece], "<u4").tolist() == whole(tokenizer, piece)
+    assert sum("often" in word for word in merged) == 1
+
+
 def test_every_piece_has_its_place(spark, tokenizer):
     texts = [*ODD, None, "word " * 5000, "many more words " * 4096] + [f"number {i} " * (i % 300) for i in range(400)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
