@@ -69,9 +69,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     No row is dropped. A null text becomes empty, as does that of rows repeated in full, if it is as long
     as a passage. All columns but the text and its length come back as they were.
     """
-    decode = lambda batch: [[kept.decode("utf-8", "ignore") for kept in batch["kept"].to_pylist()]]
-    cut = map_columns(remove_repeated_text(_carried(docs, "doc_id", "text", new_text=True), PASSAGE_BYTES), decode, "text string", drop=("kept",))
-    return _given_back(cut, docs, new_text=True)
+    return _given_back(remove_repeated_text(_carried(docs, "doc_id", "text", new_text=True), PASSAGE_BYTES, True), docs, new_text=True)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -81,6 +79,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
     and its length come back as they were.
     """
     found = find_contamination(_carried(docs, "text", new_text=True), read_corpus_table(spark, tables_dir, "benchmark"))
+    # Written before it is cut: each Python step of a task has a process of its own, which stays in memory.
+    found, _ = stored(found, "benchmark-passages")
     return _given_back(remove_contamination(found), docs, new_text=True)
 
 

@@ -47,6 +47,15 @@ def test_replaced_texts_are_carried_once(spark, tmp_path, monkeypatch, stage, op
     assert seen[0]["document"].dataType.names == ["doc_id", "lang", "n_chars"]
 
 
+@pytest.mark.parametrize("stage", ["cut_repeated_passages", "cut_benchmark_passages"])
+def test_a_task_has_one_python_step(spark, tmp_path, stage):
+    """Each Python step of a task runs in a process of its own, whose memory adds up over the cores."""
+    spark.createDataFrame([(1, "a question")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Some words"), (2, None)], "doc_id bigint, text string")
+    kept = getattr(corpus_pipeline, stage)(spark, docs, str(tmp_path))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_passages_of_fifty_words_are_cut(spark, tmp_path):
     """The passage is made up for the test; it has 51 words in 305 bytes."""
     rng = np.random.default_rng(2)
